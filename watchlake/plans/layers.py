@@ -1,0 +1,95 @@
+"""The stored tables: their keys, partitioning and ids, and the folders that hold them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from watchlake.session import configure
+from watchlake.silver.advertising import AD_KEY, IMPRESSION_DAY
+from watchlake.silver.playback import SESSION_DAY, SESSION_KEY
+from watchlake.sources.files import Folder
+from watchlake.sources.inputs import ARRIVAL_TIME, RAW_TABLES, serial_id
+from watchlake.sources.scratch import scratch_folder
+from watchlake.sources.tables import Layout, Table
+
+_ARRIVAL_DAY = f"CAST({ARRIVAL_TIME} AS DATE)"
+
+# Only tables that grow with events are partitioned. A table that is not listed needs no layout.
+LAYOUTS = {
+    # Bronze
+    "user_registrations": Layout(("raw_id",)),
+    "raw_catalog_data": Layout(("raw_catalog_id",)),
+    "raw_streaming_logs": Layout(("raw_log_id",), _ARRIVAL_DAY),
+    "raw_ad_impressions": Layout(("raw_impression_id",), _ARRIVAL_DAY),
+    "raw_subscription_data": Layout(("raw_subscription_id",)),
+    # Silver, each table with the name and first value of its id
+    "countries": Layout(("country_name",), None, "country_id", 1),
+    "subscription_plans": Layout(("plan_name",), None, "plan_id", 1),
+    "users": Layout(("email",), None, "user_id", 1001),
+    "subscriptions": Layout(("raw_subscription_id", "user_key"), None, "subscription_id", 2001),
+    "content": Layout(("content_key",), None, "content_id", 3001),
+    "genres": Layout(("genre_name",), None, "genre_id", 4001),
+    "artists_directors": Layout(("artist_name",), None, "artist_id", 5001),
+    "content_genres": Layout(("content_key", "genre_name"), None, "content_genre_id", 6001),
+    "content_artists": Layout(
+        ("content_key", "artist_name", "role_description"), None, "content_artist_id", 7001
+    ),
+    "devices": Layout(("device_type",), None, "device_id", 8001),
+    "streaming_sessions": Layout(SESSION_KEY, SESSION_DAY, "session_id", 9001),
+    "ad_campaigns": Layout(("advertiser",), None, "campaign_id", 12001),
+    "ads": Layout(AD_KEY, None, "ad_id", 13001),
+    "ad_impressions": Layout(
+        ("raw_impression_id", *AD_KEY, *SESSION_KEY), IMPRESSION_DAY, "ad_impression_id", 14001
+    ),
+    "typed_impressions": Layout(("raw_impression_id",), IMPRESSION_DAY),
+    **{f"quarantined_{name}": Layout((serial_id(name),)) for name in RAW_TABLES},
+    # Gold
+    "dim_date": Layout(("full_date",)),
+    "dim_time_of_day": Layout(("hour",)),
+    "dim_users": Layout(("user_key",)),
+    "dim_content": Layout(("content_key",)),
+    "dim_devices": Layout(("device_type",)),
+    "dim_genres": Layout(("genre_name",)),
+    "fact_user_activity": Layout(day="activity_date"),
+    "fact_content_popularity": Layout(day="activity_date"),
+    "fact_ad_performance": Layout(day="impression_date"),
+    # Aggregates
+    "monthly_user_activity": Layout(("user_key", "activity_month"), "activity_month"),
+    "content_popularity_by_genre": Layout(("genre_name", "content_type")),
+    "ad_performance_metrics": Layout(AD_KEY),
+    "daily_platform_metrics": Layout(("metric_date",), "metric_date"),
+    "daily_viewer_summaries": Layout(("day",), "day"),
+    "genre_viewer_summaries": Layout(("day", "genre_name"), "day"),
+}
+
+
+class Layer:
+    """A folder of tables: `layer["users"]`. A table is opened once, on first use."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = configure(spark)
+        self.path = path.rstrip("/")
+        self._opened: dict[str, Table] = {}
+
+    @classmethod
+    def scratch(cls, spark: SparkSession, label: str) -> Layer:
+        """A new, empty layer in the cluster's shared working folder."""
+        return cls(spark, scratch_folder(spark, label))
+
+    def __getitem__(self, name: str) -> Table:
+        if name not in self._opened:
+            table = Table(self.spark, f"{self.path}/{name}", LAYOUTS.get(name, Layout()))
+            self._opened.setdefault(name, table)
+        return self._opened[name]
+
+    def tables(self) -> dict[str, Table]:
+        """The tables that have been written."""
+        names = Folder(self.spark, self.path).names("*")
+        return {name: self[name] for name in names if self[name].exists}
+
+    def read(self, *names: str) -> dict[str, DataFrame]:
+        return {name: self[name].read() for name in names}
+
+    def quarantine(self, raw_table: str) -> Table:
+        """Where the rejected rows of a raw table go."""
+        return self[f"quarantined_{raw_table}"]

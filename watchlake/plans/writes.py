@@ -1,0 +1,92 @@
+"""The ways in which rows enter a stored table. Repeating any of them adds no rows.
+
+`created_run` and `updated_run` name the version of the table that wrote a row.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from watchlake.operators.constraints import require_unique
+from watchlake.operators.joins import null_safe_join
+from watchlake.operators.merge import merged_rows, missing_rows
+from watchlake.sources.tables import Check, Days, Progress, Table
+
+_CREATED = ("created_at", "created_run")
+_UPDATED = ("updated_at", "updated_run")
+
+
+def stamped(rows: DataFrame, table: Table, event: str = "created") -> DataFrame:
+    """Add the time and the run of the table's next write."""
+    return rows.selectExpr(
+        "*", f"current_timestamp() AS {event}_at", f"{table.version + 1} AS {event}_run"
+    )
+
+
+def plain_rows(table: Table) -> DataFrame:
+    """A table's rows without the id and the stamps that loading adds."""
+    ids = [table.layout.id_column] if table.layout.id_column else []
+    return table.read().drop(*ids, *_CREATED, *_UPDATED)
+
+
+def insert_missing(
+    table: Table,
+    rows: DataFrame,
+    progress: Progress = None,
+    check: Check = None,
+    serial_ids: DataFrame | None = None,
+) -> None:
+    """Append the rows whose key isn't stored; stored rows never change.
+
+    Where the key is a serial id, pass the batch's `serial_ids`. Only stored rows from the lowest
+    of them upwards are then compared, and Parquet statistics skip the files of older history.
+    """
+    if table.exists:
+        stored, key = table.read(), table.layout.key
+        if serial_ids is not None:
+            (lowest,) = serial_ids.toDF("id").selectExpr("min(id)").first()
+            stored = stored.where(F.col(key[0]) >= lowest)
+        rows = missing_rows(stored, rows, key)
+    table.append(rows, progress, check)
+
+
+def upsert(table: Table, rows: DataFrame, overwrite: Collection[str] | None = None) -> None:
+    """Insert new keys, and set the `overwrite` columns, by default all, of stored ones.
+
+    Every row of the batch gets a new `updated_at`, changed or not; `created_at` stays.
+    """
+    overwrite = rows.columns if overwrite is None else overwrite
+    rows = stamped(stamped(rows, table), table, "updated")
+    if table.exists:
+        rows = merged_rows(table.read(), rows, table.layout.key, {*overwrite, *_UPDATED})
+    table.replace(rows)
+
+
+def synchronize(
+    table: Table, rows: DataFrame, days: Days, progress: Progress = None, check: Check = None
+) -> None:
+    """Make the table, or some days of it, hold just these rows. Rows that stay keep their ids."""
+    columns, rows = rows.columns, stamped(rows, table)
+    if table.exists:
+        key, id_column = table.layout.key, table.layout.id_column
+        earlier = table.read(days).selectExpr(
+            *key, id_column, *(f"{name} AS earlier_{name}" for name in _CREATED)
+        )
+        rows = null_safe_join(rows, earlier, key, "left").selectExpr(
+            *columns,
+            *(f"coalesce(earlier_{name}, {name}) AS {name}" for name in _CREATED),
+            id_column,
+        )
+    table.replace(rows, days, progress, check)
+
+
+def publish(table: Table, rows: DataFrame, days: Days = None, progress: Progress = None) -> None:
+    """Replace the table, or some days of it, unless that would repeat a key."""
+
+    def check(written: DataFrame) -> None:
+        require_unique(written, table.layout.key, table.name)
+
+    table.replace(rows, days, progress, check)

@@ -1,0 +1,41 @@
+"""The few direct file operations that tables need, through Spark's own Hadoop client."""
+
+from __future__ import annotations
+
+from contextlib import closing
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a local disk, HDFS or an object store. All names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._new_path(path)
+        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self, pattern: str) -> list[str]:
+        """The last path parts of everything that matches a glob pattern, in order."""
+        return [status.getPath().getName() for status in self._matching(pattern)]
+
+    def read_last(self, pattern: str) -> str | None:
+        """The text of the last file by name that matches a glob pattern, if there is one."""
+        found = self._matching(pattern)
+        if not found:
+            return None
+        with closing(self._fs.open(found[-1].getPath())) as stream:
+            return stream.readAllBytes().decode()
+
+    def create(self, name: str, text: str) -> None:
+        """Make a file appear whole or not at all; raise `FileExistsError` if the name is taken."""
+        target = self._new_path(self._root, name)
+        draft = self._new_path(target.getParent(), f"draft-{uuid4().hex}")
+        with closing(self._fs.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise FileExistsError(target.toString())
+
+    def _matching(self, pattern: str):
+        return self._fs.globStatus(self._new_path(self._root, pattern)) or []

@@ -1,0 +1,31 @@
+"""Working folders on the storage that the cluster names in `spark.checkpoint.dir`."""
+
+from __future__ import annotations
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The path of a new folder that every executor can reach."""
+    return f"{_shared_root(spark).rstrip('/')}/watchlake/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute the rows once and cut their lineage, in a way that survives lost executors."""
+    path = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="watchlake-"))
+    return context.getCheckpointDir()
