@@ -27,6 +27,8 @@ class AuditedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, entity: Entity):
+        self.spark = spark
+        self.path = path
         self.entity = entity
         self.starting = Table(spark, f"{path}/starting", Layout((entity.key,)))
         self.journal = Table(spark, f"{path}/journal")
@@ -64,7 +66,7 @@ class AuditedTable:
     def history(self) -> DataFrame:
         """One row per edit that applied, with the JSON images `old_data` and `new_data`."""
         nothing = empty_frame(
-            self.journal.spark,
+            self.spark,
             f"""edit_id bigint, {self.entity.key} bigint, operation_type string,
                 old_data string, new_data string, changed_by string, changed_at timestamp""",
         )

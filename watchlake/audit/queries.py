@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchlake.audit.audited_table import AuditedTable
 from watchlake.audit.entities import CONTENT, SUBSCRIPTIONS, USERS, Entity
+from watchlake.audit.feeds import edited_table, unedited_table
+from watchlake.audit.overlay import with_edits
 from watchlake.audit.snapshots import SnapshotHistory
 from watchlake.defaults import CUT
 from watchlake.model import Model
+from watchlake.session import run_together
 from watchlake.sources.scratch import scratch_folder
 
 
@@ -19,6 +22,23 @@ def apply_user_edits(spark: SparkSession, input_dir: str) -> DataFrame:
     return edited_table(Model(spark, input_dir), USERS).rows()
 
 
+def apply_subscription_edits(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The subscriptions after all their edits, each with the time of the last one."""
+    return edited_table(Model(spark, input_dir), SUBSCRIPTIONS).rows()
+
+
+def apply_content_edits(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The contents after all their edits, each with the time of the last one."""
+    return edited_table(Model(spark, input_dir), CONTENT).rows()
+
+
+def edited_user_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The user profiles as they read after all edits to users and subscriptions."""
+    model = Model(spark, input_dir)
+    jobs = [partial(edited_table, model, entity) for entity in (USERS, SUBSCRIPTIONS)]
+    return with_edits(model, *run_together(spark, jobs))["view_user_profile"]
+
+
 def audit_user_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every change to a user, with the values before and after."""
     return _typed_history(spark, input_dir, USERS)
@@ -37,7 +57,7 @@ def audit_content_history(spark: SparkSession, input_dir: str) -> DataFrame:
 def diff_user_snapshots(spark: SparkSession, input_dir: str, cut: date = CUT) -> DataFrame:
     """How the users after all edits differ from the users at the cut."""
     model = Model(spark, input_dir)
-    users = _unedited_table(model, USERS)
+    users = unedited_table(model, USERS)
     snapshots = SnapshotHistory(spark, scratch_folder(spark, "snapshots"), USERS)
     for side in ("<", ">="):
         users.apply(model[USERS.feed].where(f"changed_at {side} TIMESTAMP '{cut}'"))
@@ -45,25 +65,5 @@ def diff_user_snapshots(spark: SparkSession, input_dir: str, cut: date = CUT) ->
     return USERS.with_typed_images(snapshots.history().drop("snapshot_no"))
 
 
-def edited_table(model: Model, entity: Entity) -> AuditedTable:
-    """An audited table in a new working folder, with the model's whole edit feed applied."""
-    table = _unedited_table(model, entity)
-    table.apply(model[entity.feed])
-    return table
-
-
-def recorded_history(model: Model, entity: Entity) -> DataFrame:
-    """The stored history of the model's whole edit feed, for jobs that need no current rows."""
-    table = _unedited_table(model, entity)
-    table.record(model[entity.feed])
-    return table.history()
-
-
-def _unedited_table(model: Model, entity: Entity) -> AuditedTable:
-    table = AuditedTable(model.spark, scratch_folder(model.spark, "audit"), entity)
-    table.load(model[entity.name])
-    return table
-
-
 def _typed_history(spark: SparkSession, input_dir: str, entity: Entity) -> DataFrame:
     return entity.with_typed_images(edited_table(Model(spark, input_dir), entity).history())

@@ -2,34 +2,22 @@
 
 from __future__ import annotations
 
+from watchlake.functions import strict_json
 from watchlake.functions.readings import is_number
 
-_ENVELOPE = (
-    "fields STRUCT<advertiser: STRING, ad_duration_sec: VARIANT>, complete BOOLEAN, broken STRING"
-)
-_STRICT_JSON = """map(
-    'allowSingleQuotes', 'false',
-    'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', 'broken')"""
-
 
 def parse(metadata: str) -> str:
-    """Parse the text for the functions below, which find no fields in malformed JSON.
-
-    The parser stops after the first value and would overlook junk behind it. So the text goes
-    into an envelope whose last member is reached only if there is none.
-    """
-    envelope = f"""concat('{{"fields":', {metadata}, ',"complete":true}}')"""
-    return f"from_json({envelope}, '{_ENVELOPE}', {_STRICT_JSON})"
+    """Parse the text for the functions below, which find no fields in malformed JSON."""
+    return strict_json.parse(metadata, "advertiser STRING, ad_duration_sec VARIANT")
 
 
 def advertiser(parsed: str) -> str:
-    return _field(parsed, "advertiser")
+    return strict_json.field(parsed, "advertiser")
 
 
 def duration_seconds(parsed: str) -> str:
     """The ad's length, given as a JSON number or as a string that holds one; otherwise null."""
-    value = _field(parsed, "ad_duration_sec")
+    value = strict_json.field(parsed, "ad_duration_sec")
     text = f"CAST({value} AS STRING)"
     is_numeric = f"schema_of_variant({value}) != 'STRING' OR {is_number(text)}"
     return f"IF({is_numeric}, try_cast({text} AS DECIMAL(10, 2)), NULL)"
@@ -37,7 +25,7 @@ def duration_seconds(parsed: str) -> str:
 
 def has_bad_duration(parsed: str) -> str:
     """True if a length is given but can't be read or is too large."""
-    is_given = f"CAST({_field(parsed, 'ad_duration_sec')} AS STRING) IS NOT NULL"
+    is_given = f"CAST({strict_json.field(parsed, 'ad_duration_sec')} AS STRING) IS NOT NULL"
     return f"({is_given} AND {duration_seconds(parsed)} IS NULL)"
 
 
@@ -49,8 +37,5 @@ def text_has_bad_duration(metadata: str) -> str:
     """
     unusual_value = r'"ad_duration_sec"(?!: ?\d{1,7}[,}])'
     is_doubtful = rf"{metadata} RLIKE r'{unusual_value}' OR contains({metadata}, r'\u')"
-    return f"IF({is_doubtful}, {has_bad_duration(parse(metadata))}, false)"
-
-
-def _field(parsed: str, name: str) -> str:
-    return f"IF({parsed}.complete AND {parsed}.broken IS NULL, {parsed}.fields.{name}, NULL)"
+    parsed_once = f"exists(array({parse(metadata)}), parsed -> {has_bad_duration('parsed')})"
+    return f"IF({is_doubtful}, {parsed_once}, false)"

@@ -7,10 +7,13 @@ def rounded_ratio(numerator: str, denominator: str | int, precision: int = 18) -
     """The rounded quotient of two integers or decimals; null if the denominator is zero.
 
     Decimal division would round once by itself and so could push a value over a half. Cutting
-    off after the third decimal keeps exactly the digit that decides.
+    off after the third decimal keeps exactly the digit that decides. That is done on longs, which
+    is several times faster, unless the numerator is too large for them.
     """
     divisor = denominator if isinstance(denominator, int) else f"nullif({denominator}, 0)"
-    return f"CAST((({numerator}) * 1000L div {divisor}) * 0.001 AS DECIMAL({precision}, 2))"
+    scaled = f"({numerator}) * 1000L"
+    thousandths = f"coalesce(try_cast({scaled} AS BIGINT) div {divisor}, {scaled} div {divisor})"
+    return f"CAST({thousandths} * 0.001 AS DECIMAL({precision}, 2))"
 
 
 def percent(part: str, whole: str) -> str:

@@ -98,9 +98,9 @@ def percentage(text: str) -> Reading:
         "DECIMAL(5, 2)",
         (
             Case("blank", is_blank(text), "0"),
+            Case("percent", matches(number, rf"(?!{_ABOVE_ZERO_UP_TO_ONE}\z){_NUMBER}"), number),
             # The exponent scales by 100 before the one rounding, however long the text is.
-            Case("fraction", matches(number, _ABOVE_ZERO_UP_TO_ONE), f"trim({number}) || 'E2'"),
-            Case("percent", is_number(number), number),
+            Case("fraction", is_number(number), f"trim({number}) || 'E2'"),
             Case("fallback", "true", "0"),
         ),
     )

@@ -11,7 +11,7 @@ from watchlake.functions.text import matches
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _ZONE = r"(?:Z|[+-](?:0\d|1[0-5]):[0-5]\d)"
-_READABLE = rf"{_DATE}(?:[ T]{_CLOCK}{_ZONE}?)?"
+_READABLE = rf" *{_DATE}(?:[ T]{_CLOCK}{_ZONE}?)? *"
 
 _DATE_LENGTH = len("2024-01-01")
 _SHORTEST_WITH_OFFSET = len("2024-01-01 00:00:00+00:00")
@@ -19,8 +19,7 @@ _SHORTEST_WITH_OFFSET = len("2024-01-01 00:00:00+00:00")
 
 def instant(text: str) -> str:
     """The instant that the text names, in UTC unless it has an offset; null if unreadable."""
-    trimmed = f"trim({text})"
-    return f"IF({matches(trimmed, _READABLE)}, try_cast({trimmed} AS TIMESTAMP), NULL)"
+    return f"IF({matches(text, _READABLE)}, try_cast({text} AS TIMESTAMP), NULL)"
 
 
 def written_date(text: str) -> str:

@@ -11,8 +11,8 @@ from watchlake.operators.frames import exprs, first_per_key
 from watchlake.silver import accounts
 from watchlake.silver.playback import SESSION_DAY
 
-CALENDAR_START = date(2024, 1, 1)
-CALENDAR_END = date(2026, 12, 31)
+# The first and last day of the calendar, unless a load is given others.
+CALENDAR = (date(2024, 1, 1), date(2026, 12, 31))
 
 # Month and day names are padded with spaces to this length.
 NAME_WIDTH = 9
@@ -31,9 +31,7 @@ DEVICE_CATEGORIES = {
 }
 
 
-def dim_date(
-    spark: SparkSession, first: date = CALENDAR_START, last: date = CALENDAR_END
-) -> DataFrame:
+def dim_date(spark: SparkSession, first: date = CALENDAR[0], last: date = CALENDAR[1]) -> DataFrame:
     """One row per day. Weeks are ISO weeks, and `day_of_week` counts from Sunday as 0."""
     days = spark.range((last - first).days + 1, numPartitions=1).selectExpr(
         f"date_add(DATE '{first}', CAST(id AS INT)) AS full_date"

@@ -10,8 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.audit.entities import CONTENT, USERS
+from watchlake.audit.feeds import edited_table
 from watchlake.audit.overlay import with_edits
-from watchlake.audit.queries import edited_table
 from watchlake.defaults import CUT
 from watchlake.gold.facts import date_coverage
 from watchlake.model import Model
@@ -67,10 +67,10 @@ def upsert_dim_users(spark: SparkSession, input_dir: str, cut: date = CUT) -> Da
     """Store the user dimension with the logs up to the cut, then merge in the edited users."""
     model, gold = Model(spark, input_dir), Layer.scratch(spark, "gold")
     load_gold(model.arrived_before(cut, "raw_streaming_logs"), gold, ["dim_users"])
-    # Sessions belong to the users as they were loaded, whatever happened to these since.
-    played = model.using(streaming_sessions=model["streaming_sessions"])
-    merged = load_gold(with_edits(played, edited_table(model, USERS)), gold, ["dim_users"])
-    return merged["dim_users"].drop("source_user_id", "registration_date", "created_at", "updated_at")
+    merged = load_gold(with_edits(model, edited_table(model, USERS)), gold, ["dim_users"])
+    return merged["dim_users"].drop(
+        "source_user_id", "registration_date", "created_at", "updated_at"
+    )
 
 
 def upsert_dim_content(spark: SparkSession, input_dir: str, cut: date = CUT) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.audit.entities import USERS
-from watchlake.audit.queries import recorded_history
+from watchlake.audit.feeds import recorded_history
 from watchlake.insights import accounts, engagement, genres, sketches
 from watchlake.model import Model
 from watchlake.plans.layers import Layer

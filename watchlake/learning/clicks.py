@@ -12,12 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from watchlake.functions import readings
 from watchlake.functions.text import folded
-from watchlake.functions.times import instant
-from watchlake.operators.frames import compute_once, exprs, first_per_key
+from watchlake.operators.frames import exprs
 from watchlake.operators.joins import lookup, null_safe_join
-from watchlake.silver.advertising import with_metadata_fields
+from watchlake.silver.advertising import timed_impressions
 from watchlake.sources.scratch import materialize
 
 FACTORS = (("placement", "content_type", "plan_name"), ("advertiser",), ("ad_id",))
@@ -29,25 +27,24 @@ PRIOR_CLICKS = 4
 _MARGIN = 1e-9
 
 
-def click_examples(raw_impressions: DataFrame, users: DataFrame, content: DataFrame) -> DataFrame:
-    """One row per impression with an ad and a readable time: its features and `clicked`."""
-    timed = compute_once(
-        raw_impressions.where("ad_id IS NOT NULL"), {"impression_ts": instant("impression_time")}
-    )
-    shown = with_metadata_fields(timed.where("impression_ts IS NOT NULL")).selectExpr(
-        "raw_impression_id",
-        "ad_id",
-        "advertiser",
-        "impression_ts",
-        "user_id",
-        "content_id",
-        f"{folded('ad_placement')} AS placement",
-        f"{readings.flag('clicked').value} AS clicked",
-    )
-    plans = users.selectExpr("source_user_id AS user_id", "user_key", "plan_name")
-    types = content.selectExpr("source_content_id AS content_id", "content_key", "content_type")
-    shown = lookup(shown, first_per_key(plans, ["user_id"], "user_key"), ["user_id"], "left")
-    return lookup(shown, first_per_key(types, ["content_id"], "content_key"), ["content_id"], "left")
+def click_examples(
+    raw_impressions: DataFrame, ads: DataFrame, users: DataFrame, content: DataFrame
+) -> DataFrame:
+    """One row per impression with an ad and a readable time: its features and `clicked`.
+
+    Where several ads, users or contents share a source id, the first speaks for all.
+    """
+    examples = timed_impressions(raw_impressions, f"{folded('ad_placement')} AS placement")
+    for table, source_id, first, feature in (
+        (users, "user_id", "user_key", "plan_name"),
+        (content, "content_id", "content_key", "content_type"),
+        (ads, "ad_id", "advertiser", "advertiser"),
+    ):
+        features = table.groupBy(*exprs(f"source_{source_id} AS {source_id}")).agg(
+            *exprs(f"min_by({feature}, {first}) AS {feature}")
+        )
+        examples = lookup(examples, features, [source_id], "left")
+    return examples
 
 
 @dataclass(frozen=True)

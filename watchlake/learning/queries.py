@@ -16,7 +16,9 @@ from watchlake.plans.layers import Layer
 def learn_ad_click_probability(spark: SparkSession, input_dir: str, cut: date = CUT) -> DataFrame:
     """Learn from the impressions before the cut and score all others."""
     model = Model(spark, input_dir)
-    examples = click_examples(model["raw_ad_impressions"], model["users"], model["content"])
+    examples = click_examples(
+        model["raw_ad_impressions"], model["ads"], model["users"], model["content"]
+    )
     fitted = ClickModel.fit(examples.where(f"impression_ts < TIMESTAMP '{cut}'"))
     scores = fitted.score(examples.where(f"impression_ts >= TIMESTAMP '{cut}'"))
     return _stored(scores, "click_probabilities")

@@ -148,7 +148,7 @@ class Model:
         self,
         spark: SparkSession,
         input_dir: str | None = None,
-        given: Mapping[str, DataFrame | Table] | None = None,
+        given: Mapping[str, DataFrame | Table | Model] | None = None,
     ):
         self.spark = configure(spark)
         self._input_dir = input_dir
@@ -170,10 +170,14 @@ class Model:
         table = self._given.get(name)
         return table if isinstance(table, Table) else None
 
-    def using(self, **tables: DataFrame | Table) -> Model:
+    def using(self, **tables: DataFrame | Table | Model) -> Model:
         """A model in which these tables are given too, and what depends on them follows suit."""
         return Model(self.spark, self._input_dir, {**self._given, **tables})
 
+    def keeping(self, *names: str) -> Model:
+        """A model in which these tables stay as they are here, whatever is given later."""
+        return self.using(**{name: self._given.get(name, self) for name in names})
+
     def arrived_before(self, day: date, *raw_tables: str) -> Model:
         """A model that sees only the rows of these raw tables that had arrived by a day's start."""
         is_early = f"{ARRIVAL_TIME} < TIMESTAMP '{day}'"
@@ -193,8 +197,10 @@ class Model:
 
     def _resolve(self, name: str) -> DataFrame:
         if name in self._given:
-            table = self._given[name]
-            return table.read() if isinstance(table, Table) else table
+            given = self._given[name]
+            if isinstance(given, Model):
+                return given[name]
+            return given.read() if isinstance(given, Table) else given
         if name in DEFINITIONS:
             return self.compute(name)
         if name in INPUTS and self._input_dir is not None:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchlake.operators.frames import exprs
+from watchlake.operators.joins import lookup
 from watchlake.sources.scratch import materialize
 
 
@@ -67,23 +68,36 @@ def as_of_join(
     """Add `name`: the last change of the row's key at or before `at`, as a struct; else null.
 
     `order` sorts the changes: first their time, then columns that break ties. The struct holds
-    the remaining columns of `changes`.
+    the remaining columns of `changes`. Only rows that lie between their key's first and last
+    change are sorted in among the changes; a lookup settles all others.
     """
     time, *tie_breakers = order
-    values = [column for column in changes.columns if column not in (key, *order)]
-    timeline = rows.selectExpr("*", f"{at} AS _time", "true AS _is_row").unionByName(
-        changes.selectExpr(
-            key,
-            f"{time} AS _time",
-            "false AS _is_row",
-            *tie_breakers,
-            f"struct({', '.join(values)}) AS _change",
-        ),
-        allowMissingColumns=True,
+    change = f"struct({', '.join(c for c in changes.columns if c not in (key, *order))})"
+    spans = changes.groupBy(key).agg(
+        *exprs(
+            f"min({time}) AS _earliest",
+            f"max({time}) AS _latest",
+            f"max_by({change}, struct({', '.join(order)})) AS _final",
+        )
+    )
+    looked_up = lookup(rows, spans, [key], "left").selectExpr(
+        *rows.columns,
+        f"IF({at} >= _latest, _final, NULL) AS {name}",
+        f"({at} >= _earliest AND {at} < _latest) IS TRUE AS _between",
+    )
+    looked_up = materialize(looked_up, "as_of")
+
+    undecided = looked_up.where("_between").selectExpr(
+        *rows.columns, f"{at} AS _time", "true AS _is_row"
+    )
+    marks = changes.selectExpr(
+        key, f"{time} AS _time", "false AS _is_row", *tie_breakers, f"{change} AS _change"
     )
     along = ["_time", "_is_row", *tie_breakers]
-    filled = with_previous(sliced(timeline, [key, *along]), key, along, "_change", name)
-    return filled.where("_is_row").select(*rows.columns, name)
+    timeline = sliced(undecided.unionByName(marks, allowMissingColumns=True), [key, *along])
+    decided = with_previous(timeline, key, along, "_change", name).where("_is_row")
+    settled = looked_up.where("NOT _between")
+    return settled.select(*rows.columns, name).union(decided.select(*rows.columns, name))
 
 
 def numbered(rows: DataFrame, order: Sequence[Column], name: str, first: int = 1) -> DataFrame:

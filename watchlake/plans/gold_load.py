@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from watchlake.gold.dimensions import CALENDAR, dim_date
 from watchlake.model import GOLD, Model
 from watchlake.operators.constraints import require_parents
 from watchlake.plans import writes
@@ -41,33 +43,34 @@ FACT_DIMENSIONS = {
 
 
 def load_gold(
-    silver: Model, gold: Layer, tables: Collection[str] = tuple(GOLD), overwrite_all: bool = False
+    silver: Model,
+    gold: Layer,
+    tables: Collection[str] = tuple(GOLD),
+    overwrite_all: bool = False,
+    calendar: tuple[date, date] = CALENDAR,
 ) -> Model:
     """Bring dimensions and then facts up to date, and return a model that reads them.
 
     Facts are recomputed for the days that changed, and are checked against the stored dimensions
     before they become visible. With `overwrite_all` every column of a dimension follows silver,
-    not just those in `OVERWRITTEN`. To extend the calendar, give the model a longer `dim_date`.
+    not just those in `OVERWRITTEN`. The date dimension gains the days of `calendar` that it lacks.
     """
+
+    def load_dimension(name: str) -> None:
+        rows = dim_date(silver.spark, *calendar) if name == "dim_date" else silver.compute(name)
+        if name in OVERWRITTEN:
+            writes.upsert(gold[name], rows, None if overwrite_all else OVERWRITTEN[name])
+        else:
+            writes.insert_missing(gold[name], writes.stamped(rows, gold[name]))
+
     dimensions = [name for name in tables if name not in FACT_DIMENSIONS]
     facts = [name for name in tables if name in FACT_DIMENSIONS]
-    run_together(
-        silver.spark,
-        [partial(_load_dimension, silver, gold, name, overwrite_all) for name in dimensions],
-    )
+    run_together(silver.spark, [partial(load_dimension, name) for name in dimensions])
     with_dimensions = silver.using(**gold.tables())
     run_together(silver.spark, [partial(_load_fact, with_dimensions, gold, name) for name in facts])
     return silver.using(**gold.tables())
 
 
-def _load_dimension(silver: Model, gold: Layer, name: str, overwrite_all: bool) -> None:
-    table = gold[name]
-    if name in OVERWRITTEN:
-        writes.upsert(table, silver.compute(name), None if overwrite_all else OVERWRITTEN[name])
-    else:
-        writes.insert_missing(table, writes.stamped(silver[name], table))
-
-
 def _load_fact(model: Model, gold: Layer, name: str) -> None:
     gold[name].replace(*pending_rows(model, gold[name]), check=partial(_check_keys, gold, name))
 

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.audit.entities import SUBSCRIPTIONS, USERS
-from watchlake.audit.queries import recorded_history
+from watchlake.audit.feeds import recorded_history
 from watchlake.defaults import AS_OF
 from watchlake.model import Model
 from watchlake.plans.layers import Layer

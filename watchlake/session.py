@@ -21,6 +21,15 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# These can be set only when a session starts.
+STARTUP_SETTINGS = {
+    "spark.app.name": "watchlake",
+    # Noting the Python line of every column expression makes planning several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load or stream batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Put the session in UTC, in which all days and hours are defined, and fill in defaults."""
@@ -33,11 +42,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a configured session; master and sizing come from `settings` or spark-submit."""
-    builder = (
-        SparkSession.builder.appName("watchlake")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
     return configure(builder.getOrCreate())
 
 

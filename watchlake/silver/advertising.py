@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from watchlake.functions import ad_metadata, readings
+from watchlake.functions.times import instant
 from watchlake.operators.frames import compute_once
 from watchlake.operators.intervals import interval_join
 from watchlake.silver import screens
@@ -81,6 +82,22 @@ def typed_impressions(raw_impressions: DataFrame) -> DataFrame:
     )
 
 
+def timed_impressions(raw_impressions: DataFrame, *more_columns: str) -> DataFrame:
+    """Every impression with an ad id and a readable time, for jobs that ignore its metadata."""
+    timed = compute_once(
+        raw_impressions.where("ad_id IS NOT NULL"), {"impression_ts": instant("impression_time")}
+    )
+    return timed.where("impression_ts IS NOT NULL").selectExpr(
+        "raw_impression_id",
+        "ad_id",
+        "user_id",
+        "content_id",
+        "impression_ts",
+        f"{readings.flag('clicked').value} AS clicked",
+        *more_columns,
+    )
+
+
 def impressions(
     typed: DataFrame, ads: DataFrame, users: DataFrame, content: DataFrame, sessions: DataFrame
 ) -> DataFrame:

@@ -12,6 +12,7 @@ class Folder:
     """A folder on a local disk, HDFS or an object store. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())

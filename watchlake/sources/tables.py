@@ -20,9 +20,8 @@ from pyspark.sql.types import StructType
 from watchlake.operators.frames import empty_frame
 from watchlake.sources.files import Folder
 
-# The span of time in one partition. A table keeps the unit that it was first written with.
+# The time in one partition: 'month', the default, or 'day'. A table keeps the unit it began with.
 PARTITION_UNIT_SETTING = "spark.watchlake.partitionUnit"
-_PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 # Days in ISO form, such as '2024-09-30'. None stands for all days.
 Days = Collection[str] | None
@@ -138,9 +137,13 @@ class Table:
             rows.write.parquet(f"{self.path}/{folder}")
             return [Part(folder, version, "")], rows.schema
 
-        # Rebalancing gathers a small period in one task and spreads a large one over many.
-        period = F.expr(f"date_format({self.layout.day}, '{_PERIOD_FORMATS[self._unit]}')")
-        rows = self._with_ids(rows.withColumn("period", period).hint("rebalance", "period"))
+        if self._unit == "day":
+            # Every task would write a file for every day. Rebalancing gathers a small day in one
+            # task and spreads a large one over many. Months are few enough to save that shuffle.
+            rows = rows.selectExpr("*", f"{self.layout.day} AS period").hint("rebalance", "period")
+        else:
+            rows = rows.selectExpr("*", f"trunc({self.layout.day}, 'month') AS period")
+        rows = self._with_ids(rows)
         rows.write.partitionBy("period").parquet(f"{self.path}/{folder}")
         parts = [
             Part(f"{folder}/{name}", version, name.removeprefix("period="))
@@ -179,7 +182,7 @@ class Table:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{p.folder}" for p in parts))
 
     def _parts_holding(self, days: Collection[str]) -> list[Part]:
-        periods = {*days, *(day.rpartition("-")[0] for day in days)}
+        periods = {day if self._unit == "day" else f"{day[:-2]}01" for day in days}
         return [part for part in self.parts if part.period in periods]
 
     def _is_on(self, days: Collection[str]) -> str:

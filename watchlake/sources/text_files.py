@@ -11,16 +11,20 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchlake.functions import strict_json
+from watchlake.operators.frames import compute_once
 from watchlake.session import configure
 from watchlake.sources.inputs import INPUTS, schema_of, serial_id
 
 _MICROSECOND_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_SOURCE_FILE = "_metadata.file_path AS source_file"
 
 # RFC 4180 quoting. An unquoted empty field is null and a quoted one is the empty string. Naming
 # the line separator stops the parser from rewriting line breaks inside values.
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -55,28 +59,24 @@ def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
         # No field equals this, so a quoted empty string is not taken for null.
         nullValue=uuid4().hex,
     ).csv(path)
-    rewritten = f"to_csv(struct({', '.join(INPUTS[name])}), map('escape', '\"'))"
-    return _marked(records.selectExpr("*", "_metadata.file_path AS source_file"), name, rewritten)
+    as_text = f"""to_csv(struct({", ".join(INPUTS[name])}), map('escape', '"'))"""
+    return records.selectExpr(
+        *INPUTS[name],
+        _SOURCE_FILE,
+        f"coalesce(malformed_text, IF({serial_id(name)} IS NULL, {as_text}, NULL)) AS malformed_text",
+    )
 
 
 def read_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read files with one JSON object per line; blank lines are not records."""
-    lines = configure(spark).read.text(path).where("trim(value) != ''")
-    record = F.from_json(
-        "value",
-        f"{schema_of(name)}, malformed_text string",
-        {"columnNameOfCorruptRecord": "malformed_text", "allowSingleQuotes": "false"},
-    )
-    records = lines.select(
-        F.inline(F.array(record)), "value", F.col("_metadata.file_path").alias("source_file")
+    lines = configure(spark).read.text(path).selectExpr("value", _SOURCE_FILE)
+    records = compute_once(
+        lines.where("trim(value) != ''"), {"parsed": strict_json.parse("value", schema_of(name))}
     )
-    return _marked(records, name, "value")
-
-
-def _marked(records: DataFrame, name: str, text: str) -> DataFrame:
-    without_id = f"IF({serial_id(name)} IS NULL, {text}, NULL)"
     return records.selectExpr(
-        *INPUTS[name], "source_file", f"coalesce(malformed_text, {without_id}) AS malformed_text"
+        "parsed.fields.*",
+        "source_file",
+        f"IF({strict_json.field('parsed', serial_id(name))} IS NULL, value, NULL) AS malformed_text",
     )
 
 

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchlake.functions import readings
 from watchlake.functions.numbers import percent
 from watchlake.functions.times import instant
 from watchlake.operators.frames import compute_once, exprs
 from watchlake.operators.intervals import interval_join
 from watchlake.plans.backlog import days_of
 from watchlake.quality.checks import LONGEST_SESSION_SECONDS
-from watchlake.silver.advertising import IMPRESSION_DAY
+from watchlake.silver.advertising import IMPRESSION_DAY, timed_impressions
 from watchlake.silver.playback import SESSION_DAY
 from watchlake.sources.scratch import materialize
 from watchlake.sources.tables import Layout, Table
@@ -28,7 +27,7 @@ class HourlyCtrStream(StreamJob):
         self.hours = Table(spark, f"{self.path}/hourly_ad_ctr", Layout(day="date(hour_start)"))
 
     def prepare(self, raw_impressions: DataFrame) -> DataFrame:
-        return _timed_impressions(raw_impressions).selectExpr(
+        return timed_impressions(raw_impressions).selectExpr(
             "ad_id",
             "date_trunc('hour', impression_ts) AS hour_start",
             "1L AS total_impressions",
@@ -67,7 +66,7 @@ class AttributionStream(StreamJob):
         self.unmatched = Table(spark, f"{self.path}/unmatched", Layout(day=IMPRESSION_DAY))
 
     def prepare(self, raw_impressions: DataFrame, logs: DataFrame) -> DataFrame:
-        impressions = _timed_impressions(raw_impressions).selectExpr("struct(*) AS impression")
+        impressions = timed_impressions(raw_impressions).selectExpr("struct(*) AS impression")
         playbacks = _timed_playbacks(logs).selectExpr("struct(*) AS playback")
         return impressions.unionByName(playbacks, allowMissingColumns=True)
 
@@ -110,20 +109,6 @@ class AttributionStream(StreamJob):
         )
 
 
-def _timed_impressions(raw_impressions: DataFrame) -> DataFrame:
-    timed = compute_once(
-        raw_impressions.where("ad_id IS NOT NULL"), {"impression_ts": instant("impression_time")}
-    )
-    return timed.where("impression_ts IS NOT NULL").selectExpr(
-        "raw_impression_id",
-        "ad_id",
-        "user_id",
-        "content_id",
-        "impression_ts",
-        f"{readings.flag('clicked').value} AS clicked",
-    )
-
-
 def _timed_playbacks(logs: DataFrame) -> DataFrame:
     """Logs with readable times. None covers more than the longest plausible session."""
     timed = compute_once(

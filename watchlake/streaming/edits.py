@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from watchlake.audit.audited_table import AuditedTable
-from watchlake.audit.entities import Entity
 from watchlake.streaming.runner import StreamJob
 
 
 class EditStream(StreamJob):
-    """Keeps an audited table and its history current. It needs no batch numbers, since the table
-    itself knows every edit that it has seen."""
-
-    def __init__(self, spark: SparkSession, path: str, entity: Entity, silver_rows: DataFrame):
-        super().__init__(spark, path)
-        self.inputs = (entity.feed,)
-        self.audited = AuditedTable(spark, self.path, entity)
-        self.audited.load(silver_rows)
+    """Keeps an audited table and its history current, on top of the given silver rows.
+
+    It needs no batch numbers, since the table itself knows every edit that it has seen.
+    """
+
+    def __init__(self, audited: AuditedTable, silver_rows: DataFrame):
+        super().__init__(audited.spark, audited.path)
+        self.inputs = (audited.entity.feed,)
+        self.audited = audited
+        audited.load(silver_rows)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         self.audited.apply(batch)

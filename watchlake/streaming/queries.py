@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from watchlake.audit.audited_table import AuditedTable
 from watchlake.audit.entities import USERS
 from watchlake.model import Model
 from watchlake.sources.scratch import scratch_folder
@@ -39,5 +40,5 @@ def stream_impression_attribution(spark: SparkSession, input_dir: str) -> DataFr
 
 def stream_user_edits(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every user after the change feed, deleted ones included."""
-    users = Model(spark, input_dir)["users"]
-    return replay(EditStream(spark, scratch_folder(spark, "stream"), USERS, users), input_dir)
+    audited = AuditedTable(spark, scratch_folder(spark, "stream"), USERS)
+    return replay(EditStream(audited, Model(spark, input_dir)["users"]), input_dir)
