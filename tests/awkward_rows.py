@@ -51,7 +51,10 @@ METADATA = [
     None,
 ]
 ARRIVALS = [utc("2024-08-01"), utc("2024-08-31 23:59:59.999999"), utc("2024-09-01"), None]
-DAYS = [datetime(2024, *day) for day in [(2, 29), (3, 1), (8, 31), (9, 1), (9, 2), (9, 23), (9, 30)]]
+DAYS = [
+    datetime(2024, month, day)
+    for month, day in [(2, 29), (3, 1), (8, 31), (9, 1), (9, 2), (9, 23), (9, 30)]
+]
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:

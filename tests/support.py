@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from watchlake.sources.files import Folder
+from watchlake.files import Folder
 from watchlake.sources.inputs import INPUTS
 
 _ARROW_TYPES = {

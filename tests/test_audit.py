@@ -44,7 +44,7 @@ def edits(spark):
     return build
 
 
-def test_shuffled_repeated_and_stopped_deliveries_give_the_same_result(spark, tmp_path, awkward_dir):
+def test_shuffled_repeated_and_stopped_deliveries_change_nothing(spark, tmp_path, awkward_dir):
     def reopened() -> AuditedTable:
         return AuditedTable(spark, str(tmp_path), USERS)
 

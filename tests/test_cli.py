@@ -8,7 +8,7 @@ from tests.awkward_rows import awkward_tables
 from tests.support import assert_same_rows, land, run_duckdb
 from watchlake.cli import main
 from watchlake.expected import expected_sql
-from watchlake.plans.layers import Layer
+from watchlake.layers import Layer
 
 
 def test_build_edit_ingest_report_and_query(spark, awkward_dir, tmp_path, capsys):

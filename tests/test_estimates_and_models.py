@@ -113,7 +113,8 @@ def test_recommendations_equal_scoring_every_pair(spark, many_slices):
 
 def test_recommendations_beat_plain_popularity_on_later_sessions(spark, data_dir):
     input_dir = f"{data_dir}/sf0.1"
-    pairs = f"SELECT user_key, content_key, start_ts < '{CUT}' FROM ({expected_sql('silver_sessions')})"
+    sessions = expected_sql("silver_sessions")
+    pairs = f"SELECT user_key, content_key, start_ts < '{CUT}' FROM ({sessions})"
     before, after, proposed = defaultdict(set), defaultdict(set), defaultdict(set)
     for user, content, is_training in rows_of(run_duckdb(input_dir, pairs)):
         (before if is_training else after)[user].add(content)

@@ -113,7 +113,11 @@ UNREADABLE_TIMES = [
 
 @pytest.mark.parametrize(
     "read, cases",
-    [(readings.duration, DURATIONS), (readings.percentage, PERCENTAGES), (readings.amount, AMOUNTS)],
+    [
+        (readings.duration, DURATIONS),
+        (readings.percentage, PERCENTAGES),
+        (readings.amount, AMOUNTS),
+    ],
 )
 def test_numbers_are_read_by_the_first_rule_that_applies(spark, read, cases):
     found = evaluate(spark, list(cases), read("text").outcome, read("text").value)
@@ -131,7 +135,8 @@ def test_percentages_agree_with_exact_arithmetic_on_all_short_texts(spark):
         return value if abs(value) < 1000 else None
 
     texts = ["".join(letters) for letters in itertools.product("015.-+% ", repeat=4)]
-    assert evaluate(spark, texts, readings.percentage("text").value) == [(by_hand(t),) for t in texts]
+    found = evaluate(spark, texts, readings.percentage("text").value)
+    assert found == [(by_hand(text),) for text in texts]
 
 
 def test_flags_are_never_null(spark):
@@ -189,7 +194,8 @@ def test_malformed_metadata_names_no_advertiser(spark):
 
 
 def test_ad_durations_are_numbers_or_numeric_strings(spark):
-    good = {"15": 15, "15.0": 15, '" 15"': 15, "1.5e1": 15, "-0.005": Decimal("-0.01"), "null": None}
+    good = {"15": 15, "15.0": 15, '" 15"': 15, "1.5e1": 15}
+    good |= {"-0.005": Decimal("-0.01"), "null": None}
     bad = ['"15s"', '"1.5e1"', '""', '"null"', "true", "[15]", "100000000", "1e400"]
     texts = [f'{{"ad_duration_sec": {value}}}' for value in [*good, *bad]]
     texts += ['{"ad_duration_sec": 1, "ad_duration_sec": "x"}', '{"ad_duration_\\u0073ec": "x"}']
@@ -221,7 +227,8 @@ def test_ratios_are_rounded_once_and_half_away_from_zero(spark):
 
 
 def test_nothing_is_divided_by_zero(spark):
-    assert evaluate(spark, [""], rounded_ratio("1", "length(text)"), percent("0", "0")) == [(None, 0)]
+    found = evaluate(spark, [""], rounded_ratio("1", "length(text)"), percent("0", "0"))
+    assert found == [(None, 0)]
 
 
 def half_away(number: Fraction) -> Decimal:

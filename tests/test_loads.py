@@ -10,10 +10,10 @@ from datetime import date
 import pytest
 
 from tests.support import input_frame, rows_of, settings
+from watchlake.layers import Layer
 from watchlake.model import Model
 from watchlake.operators.constraints import ConstraintViolation
 from watchlake.plans.gold_load import load_gold
-from watchlake.plans.layers import Layer
 from watchlake.plans.refresh import refresh_aggregate
 from watchlake.plans.silver_load import load_silver
 from watchlake.sources.inputs import serial_id
@@ -71,7 +71,9 @@ def test_only_the_days_that_new_rows_concern_are_rewritten(spark, layer):
         "user_registrations": [user("late"), user("late", email="second@example.org")],
         "raw_catalog_data": [title("late"), title("late")],
         "raw_streaming_logs": [log(days[4], "v", end=None)],
-        "raw_ad_impressions": [impression("", "gets a variant", metadata_raw='{"advertiser": "x"}')],
+        "raw_ad_impressions": [
+            impression("", "gets a variant", metadata_raw='{"advertiser": "x"}')
+        ],
     }
     tables = ["users", "content", "streaming_sessions", "ads", "ad_impressions"]
     with settings(spark, {PARTITION_UNIT_SETTING: "day"}):

@@ -126,11 +126,9 @@ def test_edits_replay_as_if_run_one_after_the_other(spark, chance, many_slices):
             wanted.append((edit_id, True, old, table[key]))
         else:
             wanted.append((edit_id, False, None, None))
+    feed = "changed_at int, edit_id int, key int, operation_type string, value int"
     found = replay_edits(
-        frame(spark, "key int, value int", starting),
-        frame(spark, "changed_at int, edit_id int, key int, operation_type string, value int", edits),
-        "key",
-        ["value"],
+        frame(spark, "key int, value int", starting), frame(spark, feed, edits), "key", ["value"]
     )
     assert rows_of(found.select("edit_id", "applied", "old_row", "new_row")) == in_order(wanted)
 

@@ -23,7 +23,8 @@ from watchlake.serving.queries import view_playback_history, view_user_profile
     ],
 )
 def test_looking_up_one_user_gives_their_rows_of_the_whole(spark, awkward_dir, query):
-    (user_key,) = Model(spark, awkward_dir)["streaming_sessions"].selectExpr("min(user_key)").first()
+    sessions = Model(spark, awkward_dir)["streaming_sessions"]
+    (user_key,) = sessions.selectExpr("min(user_key)").first()
     one = query(spark, awkward_dir, user_key=user_key)
     assert_same_rows(one, query(spark, awkward_dir).where(f"user_key = {user_key}"))
     assert not one.isEmpty()

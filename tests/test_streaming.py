@@ -46,7 +46,7 @@ def open_job(spark, model, tmp_path):
         ("stream_user_edits", ["current"]),
     ],
 )
-def test_shuffled_deliveries_with_stops_inside_a_batch(open_job, tmp_path, awkward_dir, name, stops):
+def test_shuffled_deliveries_with_stops_in_a_batch(open_job, tmp_path, awkward_dir, name, stops):
     landing, tables = tmp_path / "landing", awkward_tables()
     inputs = open_job(name).inputs
     for table in inputs:

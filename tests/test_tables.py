@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.support import frame, rows_of, settings, stopped_before_publishing
 from watchlake.operators.constraints import ConstraintViolation
-from watchlake.plans import writes
-from watchlake.plans.backlog import days_of
-from watchlake.sources.scratch import scratch_folder
-from watchlake.sources.tables import PARTITION_UNIT_SETTING, Layout, Table
+from watchlake.scratch import materialize, scratch_folder, temporary_scratch
+from watchlake.sources import writes
+from watchlake.sources.tables import PARTITION_UNIT_SETTING, Layout, Table, days_of
 
 DATED = Layout(key=("name",), day="day")
 JANUARY = [("a", date(2024, 1, 1)), ("b", date(2024, 1, 31))]
@@ -112,10 +113,31 @@ def test_an_upsert_stamps_the_merged_rows_only(spark, path, dated):
     table = Table(spark, path, Layout(("name",)))
     writes.upsert(table, dated(JANUARY))
     writes.upsert(table, dated([*JANUARY[1:], *FEBRUARY]))
-    stamps = table.read().selectExpr("name", "created_run", "updated_run", "updated_at > created_at")
+    stamps = table.read().selectExpr(
+        "name", "created_run", "updated_run", "updated_at > created_at"
+    )
     assert rows_of(stamps) == [("a", 1, 1, False), ("b", 1, 2, True), ("c", 2, 2, False)]
 
 
+def test_unused_folders_are_listed_but_stay(spark, path, dated):
+    table = Table(spark, path, DATED)
+    table.append(dated(JANUARY + FEBRUARY))
+    first_version = Table(spark, path)
+    table.replace(dated([]), ["2024-02-01"])
+    with stopped_before_publishing("a table"):
+        table.append(dated(FEBRUARY))
+    assert table.unused_folders() == [f"{path}/{first_version.parts[1].folder}"]
+    assert first_version.read().count() == 3
+
+
+def test_only_what_a_block_materialized_is_removed_after_it(spark):
+    outside = materialize(spark.range(3), "outside")
+    with temporary_scratch():
+        inside = materialize(outside, "inside").inputFiles()
+    assert inside and not any(Path(urlparse(file).path).exists() for file in inside)
+    assert outside.count() == 3
+
+
 def test_working_folders_on_a_cluster_need_the_shared_setting():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)

@@ -1,7 +1,7 @@
 """A bronze, silver and gold warehouse on Spark for a video and music streaming platform."""
 
+from watchlake.layers import Layer
 from watchlake.model import Model
-from watchlake.plans.layers import Layer
 from watchlake.plans.warehouse import Warehouse
 from watchlake.session import build_session
 

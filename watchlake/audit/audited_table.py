@@ -9,7 +9,8 @@ from watchlake.operators.changes import EDIT_ORDER, replay_edits
 from watchlake.operators.frames import empty_frame, exprs, first_per_key
 from watchlake.operators.joins import lookup
 from watchlake.operators.merge import missing_rows
-from watchlake.plans import writes
+from watchlake.scratch import temporary_scratch
+from watchlake.sources import writes
 from watchlake.sources.tables import Layout, Table
 
 
@@ -43,6 +44,7 @@ class AuditedTable:
         self.record(edits)
         self._merge_journal()
 
+    @temporary_scratch()
     def record(self, edits: DataFrame) -> None:
         """Add a delivery to the journal, replaying only its keys and those newly loaded."""
         key, values = self.entity.key, list(self.entity.values)

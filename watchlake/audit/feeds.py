@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from watchlake.audit.audited_table import AuditedTable
 from watchlake.audit.entities import Entity
 from watchlake.model import Model
-from watchlake.sources.scratch import scratch_folder
+from watchlake.scratch import scratch_folder
 
 
 def unedited_table(model: Model, entity: Entity) -> AuditedTable:

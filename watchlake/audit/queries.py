@@ -13,8 +13,8 @@ from watchlake.audit.overlay import with_edits
 from watchlake.audit.snapshots import SnapshotHistory
 from watchlake.defaults import CUT
 from watchlake.model import Model
+from watchlake.scratch import scratch_folder
 from watchlake.session import run_together
-from watchlake.sources.scratch import scratch_folder
 
 
 def apply_user_edits(spark: SparkSession, input_dir: str) -> DataFrame:

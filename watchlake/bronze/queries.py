@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.bronze.ingest import arrivals_by_day, ingest
 from watchlake.defaults import CUT
+from watchlake.layers import Layer
 from watchlake.model import Model
-from watchlake.plans.layers import Layer
 from watchlake.sources.inputs import RAW_TABLES, read_deliveries
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchlake.audit.entities import ENTITIES
 from watchlake.bronze.ingest import ingest_text, text_profile
 from watchlake.gold.dimensions import CALENDAR
-from watchlake.plans.layers import Layer
+from watchlake.layers import Layer
 from watchlake.plans.warehouse import STAGES, Warehouse
 from watchlake.ready_made import ready_made_queries
 from watchlake.reports.pack import save_reports

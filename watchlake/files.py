@@ -1,4 +1,4 @@
-"""The few direct file operations that tables need, through Spark's own Hadoop client."""
+"""The few direct file operations that the library needs, through Spark's own Hadoop client."""
 
 from __future__ import annotations
 
@@ -38,5 +38,9 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def remove(self) -> None:
+        """Remove the folder. Only for working folders that the same run has created."""
+        self._fs.delete(self._root, True)
+
     def _matching(self, pattern: str):
         return self._fs.globStatus(self._new_path(self._root, pattern)) or []

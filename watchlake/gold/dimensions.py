@@ -125,7 +125,9 @@ def tree_entries(genre_tree: DataFrame) -> DataFrame:
 
 def dim_genres(genres: DataFrame, genre_tree: DataFrame) -> DataFrame:
     """One row per genre of the catalog, with its parent in the tree and the path of the two."""
-    parents = genre_tree.selectExpr("genre_id AS parent_genre_id", "genre_name AS parent_genre_name")
+    parents = genre_tree.selectExpr(
+        "genre_id AS parent_genre_id", "genre_name AS parent_genre_name"
+    )
     with_parent = tree_entries(genre_tree).join(parents, "parent_genre_id")
     return (
         genres.select("genre_name")

@@ -14,11 +14,11 @@ from watchlake.audit.feeds import edited_table
 from watchlake.audit.overlay import with_edits
 from watchlake.defaults import CUT
 from watchlake.gold.facts import date_coverage
+from watchlake.layers import Layer
 from watchlake.model import Model
 from watchlake.plans.gold_load import load_gold
-from watchlake.plans.layers import Layer
 from watchlake.plans.silver_load import load_silver
-from watchlake.plans.writes import plain_rows
+from watchlake.sources.writes import plain_rows
 
 
 def dim_date_coverage(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from watchlake.functions.text import folded
 from watchlake.operators.components import connected_components
 from watchlake.operators.frames import exprs
 from watchlake.operators.joins import lookup
-from watchlake.sources.scratch import materialize
+from watchlake.scratch import materialize
 
 
 def linked_account_groups(registrations: DataFrame) -> DataFrame:

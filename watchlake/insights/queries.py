@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from watchlake.audit.entities import USERS
 from watchlake.audit.feeds import recorded_history
 from watchlake.insights import accounts, engagement, genres, sketches
+from watchlake.layers import Layer
 from watchlake.model import Model
-from watchlake.plans.layers import Layer
 from watchlake.plans.refresh import refresh_aggregate
 
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from watchlake.files import Folder
+from watchlake.scratch import scratch_folder
 from watchlake.session import configure
 from watchlake.silver.advertising import AD_KEY, IMPRESSION_DAY
 from watchlake.silver.playback import SESSION_DAY, SESSION_KEY
-from watchlake.sources.files import Folder
 from watchlake.sources.inputs import ARRIVAL_TIME, RAW_TABLES, serial_id
-from watchlake.sources.scratch import scratch_folder
 from watchlake.sources.tables import Layout, Table
 
 _ARRIVAL_DAY = f"CAST({ARRIVAL_TIME} AS DATE)"

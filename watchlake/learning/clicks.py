@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from watchlake.functions.text import folded
 from watchlake.operators.frames import exprs
 from watchlake.operators.joins import lookup, null_safe_join
+from watchlake.scratch import materialize
 from watchlake.silver.advertising import timed_impressions
-from watchlake.sources.scratch import materialize
 
 FACTORS = (("placement", "content_type", "plan_name"), ("advertiser",), ("ad_id",))
 
@@ -63,10 +63,8 @@ class ClickModel:
         (rate,) = cells.selectExpr("coalesce((sum(clicks) + 1) / (sum(shown) + 2), 0.5D)").first()
 
         prior_misses = PRIOR_CLICKS * (1 - rate) / rate
-        clicks = f"(sum(clicks) + {PRIOR_CLICKS}) / (sum(shown * chance) + {PRIOR_CLICKS})"
-        misses = (
-            f"(sum(shown - clicks) + {prior_misses}D) / (sum(shown * (1 - chance)) + {prior_misses}D)"
-        )
+        clicks = _seen_over_expected("clicks", "chance", PRIOR_CLICKS)
+        misses = _seen_over_expected("shown - clicks", "1 - chance", prior_misses)
         model = cls(rate, ())
         for columns in FACTORS:
             expected = model._with_chance(cells).groupBy(*columns)
@@ -90,3 +88,7 @@ class ClickModel:
             rows = null_safe_join(rows, factor.withColumnRenamed("factor", name), columns, "left")
             odds += f" * coalesce({name}, 1)"
         return rows.selectExpr("*", f"{odds} / (1 + {odds}) AS chance")
+
+
+def _seen_over_expected(seen: str, chance: str, prior: float) -> str:
+    return f"(sum({seen}) + {prior}D) / (sum(shown * ({chance})) + {prior}D)"

@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.defaults import CUT
+from watchlake.layers import Layer
 from watchlake.learning.clicks import ClickModel, click_examples
 from watchlake.learning.recommendations import recommend
 from watchlake.model import Model
-from watchlake.plans.layers import Layer
 
 
 def learn_ad_click_probability(spark: SparkSession, input_dir: str, cut: date = CUT) -> DataFrame:

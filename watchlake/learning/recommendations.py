@@ -21,7 +21,7 @@ from watchlake.operators.frames import exprs
 from watchlake.operators.joins import lookup
 from watchlake.operators.ordering import numbered
 from watchlake.operators.ranking import top_per_group
-from watchlake.sources.scratch import materialize
+from watchlake.scratch import materialize
 
 # A viewer counts half as much for a content's popularity after this many days.
 HALF_LIFE_DAYS = 30
@@ -91,12 +91,13 @@ def _likings(played: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
         .agg(*exprs("count(*) AS played_here"))
     )
     per_user = played.groupBy("user_key").agg(*exprs("count(*) AS played_in_all"))
+    prior = f"{LIKING_PRIOR}D"
     return (
         lookup(lookup(per_shelf, extents, ["shelf"]), per_user, ["user_key"])
         .selectExpr(
             "user_key",
             "shelf",
-            f"(played_here + {LIKING_PRIOR}D) / (played_in_all * share + {LIKING_PRIOR}D) AS liking",
+            f"(played_here + {prior}) / (played_in_all * share + {prior}) AS liking",
             "first_place",
             f"least(first_place + played_here + {count - 1}, end_of_shelf) AS last_place",
         )

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.gold import dimensions, facts
 from watchlake.insights import sketches
+from watchlake.scratch import materialize
 from watchlake.serving import aggregates, views
 from watchlake.session import configure, run_together
 from watchlake.silver import accounts, advertising, catalog, playback
 from watchlake.sources.inputs import ARRIVAL_TIME, INPUTS, read_input
-from watchlake.sources.scratch import materialize
 from watchlake.sources.tables import Table
 
 # Each table's function, followed by the tables that it takes. One that takes none gets the session.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from watchlake.operators.frames import exprs
 from watchlake.operators.joins import lookup
-from watchlake.sources.scratch import materialize
+from watchlake.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from watchlake.sources.scratch import materialize
+from watchlake.scratch import materialize
 
 _IS_OPEN = "next IS NOT NULL AND NOT array_contains(chain, next)"
 

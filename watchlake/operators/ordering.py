@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from watchlake.operators.frames import exprs
 from watchlake.operators.joins import lookup
-from watchlake.sources.scratch import materialize
+from watchlake.scratch import materialize
 
 
 def sliced(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
@@ -50,12 +50,10 @@ def _carried_over(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     edges = rows.groupBy("_slice").agg(
         *exprs(f"min({key}) AS head", f"max_by(struct({key}, _value), {place}) AS tail")
     )
+    tail_and_head = f"stack(2, true, tail.{key}, tail._value, false, head, NULL)"
     so_far = f"last(_value, true) OVER (PARTITION BY {key} ORDER BY _slice, is_tail)"
     return (
-        edges.selectExpr(
-            "_slice",
-            f"stack(2, true, tail.{key}, tail._value, false, head, NULL) AS (is_tail, {key}, _value)",
-        )
+        edges.selectExpr("_slice", f"{tail_and_head} AS (is_tail, {key}, _value)")
         .selectExpr("_slice", key, "is_tail", f"{so_far} AS _carried")
         .where("NOT is_tail")
         .drop("is_tail")

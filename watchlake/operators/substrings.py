@@ -32,9 +32,15 @@ def names_found_in(names: DataFrame, texts: DataFrame) -> DataFrame:
     places = (
         hashed.selectExpr("id", "text", "length(text) AS text_length")
         .selectExpr("*", "explode(sequence(1, text_length)) AS place")
-        .selectExpr("id", "text_length", "place", f"substr(text, place, {_OPENING_WIDTHS[-1]}) AS ahead")
+        .selectExpr(
+            "id",
+            "place",
+            "text_length - place + 1 AS room",
+            f"substr(text, place, {_OPENING_WIDTHS[-1]}) AS ahead",
+        )
         .selectExpr("*", f"explode({widths}) AS width")
-        .selectExpr("id", "place", "text_length - place + 1 AS room", "left(ahead, width) AS opening")
+        .where("width <= room")
+        .selectExpr("id", "place", "room", "left(ahead, width) AS opening")
     )
     stretches = (
         places.join(openings, "opening")

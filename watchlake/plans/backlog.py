@@ -8,8 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from watchlake.model import Model, sources_of
-from watchlake.operators.frames import union_all
-from watchlake.sources.tables import Days, Progress, Table
+from watchlake.sources.tables import Days, Progress, Table, days_of
 
 _EVENT_TIMES = {"streaming_sessions": "start_ts", "ad_impressions": "impression_ts"}
 
@@ -37,7 +36,9 @@ class Backlog:
         self._model = model
         self._tables = {name: model.stored(name) for name in sources}
         self._absorbed = {name: target.progress.get(name, 0) for name in self._tables}
-        self.progress = {name: table.version if table else 0 for name, table in self._tables.items()}
+        self.progress = {
+            name: table.version if table else 0 for name, table in self._tables.items()
+        }
         self.is_known = bool(self._tables) and all(
             0 < self._absorbed[name] <= version for name, version in self.progress.items()
         )
@@ -60,12 +61,6 @@ class Backlog:
         return self._tables[name].written_up_to(self._absorbed[name])
 
 
-def days_of(*moments: DataFrame) -> list[str]:
-    """The distinct days in one-column frames of dates or times; the calendar bounds their number."""
-    days = union_all(frame.toDF("day").selectExpr("CAST(day AS DATE)") for frame in moments)
-    return sorted(day for (day,) in days.distinct().selectExpr("CAST(day AS STRING)").collect())
-
-
 def on_days(model: Model, days: Days, *names: str) -> Model:
     """A model that sees only some days of these stored tables."""
     if days is None:

@@ -9,12 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from watchlake.gold.dimensions import CALENDAR, dim_date
+from watchlake.layers import Layer
 from watchlake.model import GOLD, Model
 from watchlake.operators.constraints import require_parents
-from watchlake.plans import writes
 from watchlake.plans.backlog import pending_rows
-from watchlake.plans.layers import Layer
 from watchlake.session import run_together
+from watchlake.sources import writes
 
 # The columns of a stored dimension row that a load overwrites; the others keep their first value.
 OVERWRITTEN = {

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from watchlake.layers import Layer
 from watchlake.model import GOLD, SILVER, Model, upstream_of
 from watchlake.operators.frames import row_counts
 from watchlake.plans.gold_load import load_gold
-from watchlake.plans.layers import Layer
 from watchlake.plans.silver_load import load_silver
 from watchlake.plans.warehouse import Warehouse
-from watchlake.sources.scratch import scratch_folder
+from watchlake.scratch import scratch_folder
 
 
 def load_silver_layer(

@@ -8,17 +8,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchlake.layers import Layer
 from watchlake.model import SILVER, Model, sources_of
 from watchlake.operators.constraints import require_parents, require_unique
 from watchlake.operators.frames import exprs, union_all
 from watchlake.operators.joins import lookup
-from watchlake.plans import writes
-from watchlake.plans.backlog import Backlog, days_of, on_days
-from watchlake.plans.layers import Layer
+from watchlake.plans.backlog import Backlog, on_days
 from watchlake.session import run_together
 from watchlake.silver import playback
 from watchlake.silver.advertising import AD_KEY
 from watchlake.silver.screens import SCREENS
+from watchlake.sources import writes
+from watchlake.sources.inputs import serial_id
+from watchlake.sources.tables import Check, Table, days_of
 
 # Tables load side by side within a wave, and after all that they point to.
 WAVES = (
@@ -71,9 +73,10 @@ REJECTS_FROM = {
 def load_silver(raw: Model, silver: Layer, tables: Collection[str] = tuple(SILVER)) -> Model:
     """Bring silver tables up to date with the raw ones, and return a model that reads them.
 
-    Faulty rows go to quarantine tables. New rows get ids, which later runs keep, and are checked
-    against the stored tables that they point to before they become visible. If the raw tables are
-    bronze tables, a later run works from what has arrived since.
+    The raw tables are whole, not just the latest delivery. Faulty rows go to quarantine tables.
+    New rows get ids, which later runs keep, and are checked against the stored tables that they
+    point to before they become visible. If the raw tables are bronze tables, a later run works
+    from what has arrived since.
     """
     wanted = {*tables, "typed_impressions"} if "ad_impressions" in tables else set(tables)
     screened = sorted({REJECTS_FROM[name] for name in wanted if name in REJECTS_FROM})
@@ -103,30 +106,46 @@ def store_typed_inputs(silver: Layer, deliveries: Mapping[str, DataFrame]) -> No
 
 
 def _load_table(model: Model, silver: Layer, name: str) -> None:
-    table, sources = silver[name], sources_of(name)
-    backlog = Backlog(table, model, sources)
-    if backlog.is_empty:
-        return
-    check = partial(_check_new_rows, silver, name)
-
-    if name == "artists_directors":
-        # A new video can turn a stored artist into a director.
-        writes.upsert(table, model.compute(name))
-    elif name == "ad_impressions":
-        # A late session, user or content replaces a row that had null in its place.
-        days = _stale_impression_days(model, backlog) if backlog.is_known else None
-        rows = on_days(model, days, "typed_impressions").compute(name)
-        writes.synchronize(table, rows, days, backlog.progress, check)
-    elif name == "streaming_sessions" and backlog.is_known:
+    special = {
+        "artists_directors": _load_artists,
+        "streaming_sessions": _load_sessions,
+        "ad_impressions": _load_impressions,
+    }
+    backlog = Backlog(silver[name], model, sources_of(name))
+    if not backlog.is_empty:
+        load = special.get(name, _load_missing_rows)
+        load(model, silver[name], backlog, partial(_check_new_rows, silver, name))
+
+
+def _load_missing_rows(model: Model, table: Table, backlog: Backlog, check: Check) -> None:
+    """A table that is made from one raw table alone needs only the new rows of that."""
+    sources, serial_ids = sources_of(table.name), None
+    if len(sources) == 1:
+        (raw_table,) = sources
+        model = model.using(**{raw_table: backlog.new(raw_table)})
+        if table.layout.key == (serial_id(raw_table),):
+            serial_ids = model[raw_table].select(serial_id(raw_table))
+    rows = writes.stamped(model.compute(table.name), table)
+    writes.insert_missing(table, rows, backlog.progress, check, serial_ids)
+
+
+def _load_artists(model: Model, table: Table, backlog: Backlog, check: Check) -> None:
+    """A new video can turn a stored artist into a director, so all roles are worked out again."""
+    writes.synchronize(table, model.compute(table.name), None, backlog.progress, check)
+
+
+def _load_sessions(model: Model, table: Table, backlog: Backlog, check: Check) -> None:
+    if backlog.is_known:
         table.append(writes.stamped(_new_sessions(model, backlog), table), backlog.progress, check)
     else:
-        serial_ids = None
-        if len(sources) == 1:
-            model = model.using(**{sources[0]: backlog.new(sources[0])})
-        if name == "typed_impressions":
-            serial_ids = model["raw_ad_impressions"].select("raw_impression_id")
-        rows = writes.stamped(model.compute(name), table)
-        writes.insert_missing(table, rows, backlog.progress, check, serial_ids)
+        _load_missing_rows(model, table, backlog, check)
+
+
+def _load_impressions(model: Model, table: Table, backlog: Backlog, check: Check) -> None:
+    """A late session, user or content replaces a row that had null in its place."""
+    days = _stale_impression_days(model, backlog) if backlog.is_known else None
+    rows = on_days(model, days, "typed_impressions").compute(table.name)
+    writes.synchronize(table, rows, days, backlog.progress, check)
 
 
 def _new_sessions(model: Model, backlog: Backlog) -> DataFrame:

@@ -10,9 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.functions import readings
+from watchlake.layers import Layer
 from watchlake.model import Model
 from watchlake.operators.frames import union_all
-from watchlake.plans.layers import Layer
 from watchlake.plans.silver_load import quarantine
 from watchlake.quality import checks, profiles, reconciliation
 from watchlake.session import run_together
@@ -68,7 +68,8 @@ def quarantine_bad_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Set the faulty rows of all raw tables aside, and list each fault."""
     model, silver = Model(spark, input_dir), Layer.scratch(spark, "silver")
     run_together(spark, [partial(quarantine, model, silver, name) for name in RAW_TABLES])
-    return reconciliation.faulty_values({name: silver.quarantine(name).read() for name in RAW_TABLES})
+    rejected = {name: silver.quarantine(name).read() for name in RAW_TABLES}
+    return reconciliation.faulty_values(rejected)
 
 
 def check_dropped_rows(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -34,11 +34,18 @@ def row_outcomes(model: Model) -> DataFrame:
     content = model["content"].selectExpr("source_content_id AS content_id")
     calendar = model["dim_date"]
     session_days = _calendar_outcomes(model["streaming_sessions"], SESSION_DAY, calendar)
+    impression_days = _calendar_outcomes(model["ad_impressions"], IMPRESSION_DAY, calendar)
+    logs_by_content = (
+        _marked(raw["raw_streaming_logs"], users)
+        .groupBy("screened_out", "user_id_known", "content_id")
+        .count()
+    )
     by_load = {
         "users": _registration_outcomes(raw["user_registrations"]),
         "content": _outcomes(raw["raw_catalog_data"]),
         "sessions": _outcomes(
-            _marked(_marked(raw["raw_streaming_logs"], users), content),
+            _marked(logs_by_content, content),
+            weight="count",
             unknown_user="user_id_known IS NULL",
             unknown_content="content_id_known IS NULL",
         ),
@@ -50,7 +57,7 @@ def row_outcomes(model: Model) -> DataFrame:
         "ad_impressions": _outcomes(raw["raw_ad_impressions"]),
         "fact_user_activity": session_days,
         "fact_content_popularity": session_days,
-        "fact_ad_performance": _calendar_outcomes(model["ad_impressions"], IMPRESSION_DAY, calendar),
+        "fact_ad_performance": impression_days,
     }
     return union_all(
         counts.selectExpr(f"'{name}' AS load_name", "*") for name, counts in by_load.items()
@@ -64,10 +71,10 @@ def _marked(rows: DataFrame, known: DataFrame) -> DataFrame:
     return lookup(rows, marks, [column], "left")
 
 
-def _outcomes(labelled: DataFrame, **losses: str) -> DataFrame:
+def _outcomes(labelled: DataFrame, weight: str = "1", **losses: str) -> DataFrame:
     reasons = [f"IF({condition}, '{reason}', NULL)" for reason, condition in losses.items()]
     outcome = f"coalesce({', '.join(['screened_out', *reasons])}, 'loaded') AS outcome"
-    return labelled.groupBy(*exprs(outcome)).agg(*exprs("count(*) AS row_count"))
+    return labelled.groupBy(*exprs(outcome)).agg(*exprs(f"sum({weight}) AS row_count"))
 
 
 def _registration_outcomes(labelled: DataFrame) -> DataFrame:

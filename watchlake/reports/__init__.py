@@ -1,5 +1,6 @@
 """Business and audit reports.
 
 Reports about "now" take an as-of day and never read the clock. They have no upper limit, so rows
-dated after that day show up too. Every ranking ends in columns that break all ties.
+dated after that day show up too. Every ranking ends in columns that break all ties. Summaries come
+sorted for reading; reports with rows per user or per session do not.
 """

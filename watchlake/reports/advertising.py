@@ -48,4 +48,5 @@ def ad_ctr_by_genre(ad_fact: DataFrame, dim_content: DataFrame) -> DataFrame:
                 f"count(DISTINCT struct({', '.join(AD_KEY)})) AS distinct_ads",
             )
         )
+        .orderBy(F.desc("ctr_percentage"), F.desc("total_impressions"), "primary_genre")
     )

@@ -38,13 +38,14 @@ def user_plays_by_type(playback_history: DataFrame) -> DataFrame:
 
 def device_usage(sessions: DataFrame) -> DataFrame:
     """Users, sessions and completion per device."""
-    return sessions.groupBy("device_type").agg(
+    by_device = sessions.groupBy("device_type").agg(
         *exprs(
             "count(DISTINCT user_key) AS unique_users",
             "count(*) AS total_sessions",
             f"{percent_mean('watched_pct')} AS avg_completion_rate",
         )
     )
+    return by_device.orderBy(F.desc("total_sessions"), "device_type")
 
 
 def most_active_users(monthly: DataFrame, as_of: date, count: int = 10) -> DataFrame:
@@ -75,7 +76,7 @@ def activity_by_hour(activity: DataFrame, dim_time_of_day: DataFrame) -> DataFra
         )
     )
     clock = dim_time_of_day.selectExpr("hour AS activity_hour", "time_period", "is_business_hours")
-    return clock.join(hourly, "activity_hour")
+    return clock.join(hourly, "activity_hour").orderBy("activity_hour")
 
 
 def weekend_versus_weekday(activity: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -94,6 +95,7 @@ def weekend_versus_weekday(activity: DataFrame, dim_date: DataFrame) -> DataFram
                 f"{percent_mean('avg_completion_rate')} AS avg_completion_rate",
             )
         )
+        .orderBy("is_weekend")
     )
 
 
@@ -120,4 +122,5 @@ def plan_comparison(dim_users: DataFrame, activity: DataFrame) -> DataFrame:
                 f"{rounded_ratio('sum(rates)', 'sum(facts)', precision=5)} AS avg_completion_rate",
             )
         )
+        .orderBy(F.desc_nulls_first("avg_hours"), "current_plan_name")
     )

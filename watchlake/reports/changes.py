@@ -29,7 +29,8 @@ def latest_user_changes(user_history: DataFrame, count: int = 10) -> DataFrame:
 
 def recent_subscription_changes(subscription_history: DataFrame, as_of: date) -> DataFrame:
     """Subscription changes since the as-of day began, with the status before and after."""
-    return subscription_history.where(f"changed_at >= TIMESTAMP '{as_of}'").selectExpr(
+    recent = subscription_history.where(f"changed_at >= TIMESTAMP '{as_of}'")
+    return recent.orderBy(F.desc("changed_at"), F.desc("edit_id")).selectExpr(
         "edit_id",
         "subscription_key",
         "operation_type",

@@ -69,7 +69,7 @@ def genres_by_type(popularity: DataFrame) -> DataFrame:
 
 def video_versus_music(popularity: DataFrame) -> DataFrame:
     """Content types side by side. Genres are added up, so a viewer counts once per genre."""
-    return popularity.groupBy("content_type").agg(
+    by_type = popularity.groupBy("content_type").agg(
         *exprs(
             "sum(total_content_items) AS total_items",
             "sum(total_views) AS total_views",
@@ -78,12 +78,13 @@ def video_versus_music(popularity: DataFrame) -> DataFrame:
             f"{percent_mean('avg_completion_rate')} AS avg_completion",
         )
     )
+    return by_type.orderBy(F.desc("total_views"), "content_type")
 
 
 def quarterly_popularity(popularity_fact: DataFrame) -> DataFrame:
     """Contents, views and hours per quarter. A session counts once per genre of its content."""
     quarter = exprs("year(activity_date) AS year", "quarter(activity_date) AS quarter")
-    return popularity_fact.groupBy(*quarter).agg(
+    by_quarter = popularity_fact.groupBy(*quarter).agg(
         *exprs(
             "count(DISTINCT content_key) AS contents_played",
             "sum(total_views) AS total_views",
@@ -91,6 +92,7 @@ def quarterly_popularity(popularity_fact: DataFrame) -> DataFrame:
             f"{rounded_ratio('sum(total_watch_time_minutes)', 60)} AS total_hours",
         )
     )
+    return by_quarter.orderBy(F.desc("year"), F.desc("quarter"))
 
 
 def longest_playlists(playlist_details: DataFrame, count: int = 10) -> DataFrame:

@@ -7,9 +7,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from watchlake.layers import Layer
 from watchlake.model import Model
 from watchlake.operators.frames import row_counts
-from watchlake.plans.layers import Layer
 from watchlake.quality import checks
 from watchlake.reports import advertising, audience, changes, content, platform
 from watchlake.session import run_together
@@ -78,5 +78,5 @@ def save_reports(model: Model, as_of: date, output: Layer) -> DataFrame:
     All reports are planned before the first runs, so they read the same versions of the tables.
     """
     planned = {name: report(model, name, as_of) for name in REPORTS}
-    run_together(model.spark, [partial(output[name].replace, rows) for name, rows in planned.items()])
+    run_together(model.spark, [partial(output[name].replace, planned[name]) for name in REPORTS])
     return row_counts(output.read(*REPORTS), "report_name")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from watchlake.functions.numbers import percent, rounded_ratio
 from watchlake.operators.frames import exprs, row_counts
@@ -12,7 +13,8 @@ from watchlake.operators.frames import exprs, row_counts
 
 def last_week_kpis(daily: DataFrame, as_of: date, days: int = 7) -> DataFrame:
     """The daily figures from `days` before the as-of day, with each day's click-through rate."""
-    return daily.where(f"metric_date >= DATE '{as_of - timedelta(days=days)}'").selectExpr(
+    recent = daily.where(f"metric_date >= DATE '{as_of - timedelta(days=days)}'")
+    return recent.orderBy(F.desc("metric_date")).selectExpr(
         "metric_date",
         "daily_active_users",
         "total_sessions",
@@ -38,6 +40,7 @@ def weekly_trend(daily: DataFrame, as_of: date, weeks: int = 4) -> DataFrame:
                 f"{rounded_ratio('sum(total_seconds)', 3600)} AS total_hours",
             )
         )
+        .orderBy(F.desc("week_start"))
     )
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from watchlake.audit.entities import SUBSCRIPTIONS, USERS
 from watchlake.audit.feeds import recorded_history
 from watchlake.defaults import AS_OF
+from watchlake.layers import Layer
 from watchlake.model import Model
-from watchlake.plans.layers import Layer
 from watchlake.reports import changes
 from watchlake.reports.pack import report, save_reports
 from watchlake.session import run_together
@@ -149,7 +149,5 @@ def run_report_pack(
 
 def _with_events_shared(model: Model) -> Model:
     """Compute once what several reports read."""
-    return (
-        model.sharing("streaming_sessions", "typed_impressions", "ads", "content_genres")
-        .sharing("ad_impressions", "fact_user_activity", "content_popularity_by_genre")
-    )
+    silver = model.sharing("streaming_sessions", "typed_impressions", "ads", "content_genres")
+    return silver.sharing("ad_impressions", "fact_user_activity", "content_popularity_by_genre")

@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from watchlake.files import Folder
+
+_made_in_block: ContextVar[list[Folder]] = ContextVar("made_in_block")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder that every executor can reach."""
@@ -15,9 +22,28 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and cut their lineage, in a way that survives lost executors."""
-    path = scratch_folder(rows.sparkSession, label)
+    spark = rows.sparkSession
+    path = scratch_folder(spark, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if (made := _made_in_block.get(None)) is not None:
+        made.append(Folder(spark, path))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """On leaving, remove the folders that `materialize` itself created inside the block.
+
+    For steps that store their result elsewhere and repeat without end, as in a stream.
+    """
+    made: list[Folder] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -11,8 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.defaults import CUT
+from watchlake.layers import Layer
 from watchlake.model import Model, upstream_of
-from watchlake.plans.layers import Layer
 from watchlake.plans.refresh import refresh_aggregate, refresh_aggregates
 from watchlake.plans.silver_load import load_silver
 from watchlake.sources.tables import Table
@@ -20,7 +20,9 @@ from watchlake.sources.tables import Table
 _EVENT_INPUTS = ("raw_streaming_logs", "raw_ad_impressions")
 
 
-def view_user_profile(spark: SparkSession, input_dir: str, user_key: int | None = None) -> DataFrame:
+def view_user_profile(
+    spark: SparkSession, input_dir: str, user_key: int | None = None
+) -> DataFrame:
     """The profile of every user, or of one."""
     return Model(spark, input_dir).of_user(user_key)["view_user_profile"]
 

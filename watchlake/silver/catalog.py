@@ -48,8 +48,8 @@ def artists(catalog: DataFrame) -> DataFrame:
     )
     enclosed = names_found_in(
         names.where("NOT directs").drop("directs"), names.where("directs").drop("directs")
-    )
-    return names.join(enclosed.selectExpr("*", "true AS enclosed"), "artist_name", "left").selectExpr(
+    ).selectExpr("artist_name", "true AS enclosed")
+    return names.join(enclosed, "artist_name", "left").selectExpr(
         "artist_name", "IF(directs OR enclosed, 'director', 'artista') AS role_type"
     )
 

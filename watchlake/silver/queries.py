@@ -10,11 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.defaults import CUT
+from watchlake.layers import Layer
 from watchlake.model import Model
-from watchlake.plans.layers import Layer
 from watchlake.plans.silver_load import load_silver
-from watchlake.plans.writes import plain_rows
 from watchlake.silver.playback import SESSION_KEY
+from watchlake.sources.writes import plain_rows
 
 
 def silver_countries(spark: SparkSession, input_dir: str) -> DataFrame:

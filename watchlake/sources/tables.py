@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from watchlake.operators.frames import empty_frame
-from watchlake.sources.files import Folder
+from watchlake.files import Folder
+from watchlake.operators.frames import empty_frame, union_all
 
 # The time in one partition: 'month', the default, or 'day'. A table keeps the unit it began with.
 PARTITION_UNIT_SETTING = "spark.watchlake.partitionUnit"
@@ -33,6 +33,12 @@ Progress = Mapping[str, int] | None
 Check = Callable[[DataFrame], None] | None
 
 
+def days_of(*moments: DataFrame) -> list[str]:
+    """The distinct days in one-column frames of dates or times. The calendar bounds them."""
+    days = union_all(frame.toDF("day").selectExpr("CAST(day AS DATE)") for frame in moments)
+    return sorted(day for (day,) in days.distinct().selectExpr("CAST(day AS STRING)").collect())
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are identified and arranged.
@@ -94,6 +100,17 @@ class Table:
         """The rows of the latest write."""
         return self.written_after(self.version - 1)
 
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced versions and stopped writes, for a retention job to remove."""
+        used = {part.folder for part in self.parts}
+        unused = []
+        for folder in self._folder.names("v*-*"):
+            may_be_running = int(folder[1:].partition("-")[0]) > self.version
+            leaves = [f"{folder}/{name}" for name in self._folder.names(f"{folder}/period=*")]
+            if not may_be_running:
+                unused += [leaf for leaf in leaves or [folder] if leaf not in used]
+        return [f"{self.path}/{folder}" for folder in unused]
+
     def append(self, rows: DataFrame, progress: Progress = None, check: Check = None) -> None:
         """Add rows, leaving all stored files as they are."""
         if self.exists:

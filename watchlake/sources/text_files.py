@@ -60,10 +60,9 @@ def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
         nullValue=uuid4().hex,
     ).csv(path)
     as_text = f"""to_csv(struct({", ".join(INPUTS[name])}), map('escape', '"'))"""
+    without_id = f"IF({serial_id(name)} IS NULL, {as_text}, NULL)"
     return records.selectExpr(
-        *INPUTS[name],
-        _SOURCE_FILE,
-        f"coalesce(malformed_text, IF({serial_id(name)} IS NULL, {as_text}, NULL)) AS malformed_text",
+        *INPUTS[name], _SOURCE_FILE, f"coalesce(malformed_text, {without_id}) AS malformed_text"
     )
 
 
@@ -73,10 +72,9 @@ def read_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
     records = compute_once(
         lines.where("trim(value) != ''"), {"parsed": strict_json.parse("value", schema_of(name))}
     )
+    sound_id = strict_json.field("parsed", serial_id(name))
     return records.selectExpr(
-        "parsed.fields.*",
-        "source_file",
-        f"IF({strict_json.field('parsed', serial_id(name))} IS NULL, value, NULL) AS malformed_text",
+        "parsed.fields.*", "source_file", f"IF({sound_id} IS NULL, value, NULL) AS malformed_text"
     )
 
 

@@ -8,12 +8,11 @@ from watchlake.functions.numbers import percent
 from watchlake.functions.times import instant
 from watchlake.operators.frames import compute_once, exprs
 from watchlake.operators.intervals import interval_join
-from watchlake.plans.backlog import days_of
 from watchlake.quality.checks import LONGEST_SESSION_SECONDS
+from watchlake.scratch import materialize, temporary_scratch
 from watchlake.silver.advertising import IMPRESSION_DAY, timed_impressions
 from watchlake.silver.playback import SESSION_DAY
-from watchlake.sources.scratch import materialize
-from watchlake.sources.tables import Layout, Table
+from watchlake.sources.tables import Layout, Table, days_of
 from watchlake.streaming.runner import StreamJob, lacks
 
 
@@ -34,6 +33,7 @@ class HourlyCtrStream(StreamJob):
             "IF(clicked, 1L, 0L) AS total_clicks",
         )
 
+    @temporary_scratch()
     def absorb(self, batch: DataFrame, number: int) -> None:
         if not lacks(self.hours, number):
             return

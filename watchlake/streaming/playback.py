@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.functions.numbers import hours, percent_sum, rounded_ratio
+from watchlake.layers import Layer
 from watchlake.operators.frames import exprs
-from watchlake.plans import writes
-from watchlake.plans.backlog import days_of
-from watchlake.plans.layers import Layer
 from watchlake.silver import playback, screens
-from watchlake.sources.tables import Layout, Table
+from watchlake.sources import writes
+from watchlake.sources.tables import Layout, Table, days_of
 from watchlake.streaming.runner import StreamJob, lacks
 
 

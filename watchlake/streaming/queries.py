@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchlake.audit.audited_table import AuditedTable
 from watchlake.audit.entities import USERS
 from watchlake.model import Model
-from watchlake.sources.scratch import scratch_folder
+from watchlake.scratch import scratch_folder
 from watchlake.streaming.advertising import AttributionStream, HourlyCtrStream
 from watchlake.streaming.edits import EditStream
 from watchlake.streaming.playback import DailyMetricsStream, SessionStream
