@@ -160,6 +160,11 @@ def test_readings_are_offered_to_sql(spark):
     assert row == (Decimal("4.25"), Decimal(50), True, Decimal("4.99"), "2024-01-01 08:00:00")
 
 
+def test_readings_are_offered_as_columns(spark):
+    rows = frame(spark, "share string", [("0.5",)])
+    assert rows.select(readings.percentage("share").column).first() == (Decimal(50),)
+
+
 def test_times_are_read_strictly(spark):
     cases = TIMES | dict.fromkeys(UNREADABLE_TIMES, ("unreadable", None))
     instant = times.instant("text")

@@ -93,6 +93,22 @@ def test_only_the_days_that_new_rows_concern_are_rewritten(spark, layer):
     ]
 
 
+def test_other_days_of_a_rewritten_month_keep_their_rows_and_ids(spark, layer):
+    days, loaded = ["2024-05-01", "2024-05-20"], []
+    for seen in (days[:1], days):
+        raw = raw_model(
+            spark,
+            user_registrations=[user("u")],
+            raw_catalog_data=[title("c")],
+            raw_streaming_logs=[log(day) for day in seen],
+            raw_ad_impressions=[impression(day) for day in seen],
+        )
+        tables = ["users", "content", "streaming_sessions", "ads", "ad_impressions"]
+        loaded.append(rows_of(load_silver(raw, layer("silver"), tables)["ad_impressions"]))
+    first, second = loaded
+    assert len(second) == 2 and second[:1] == first
+
+
 def test_a_stored_user_is_not_displaced_by_an_earlier_registration(spark, layer):
     stored, earlier = user("stored", raw_id=9), user("earlier", email=" STORED@example.org")
     for rows in ([stored], [earlier, stored]):

@@ -109,6 +109,15 @@ def test_ids_are_unique_kept_and_rising(spark, path, many_slices):
     assert min(final[key] for key in final.keys() - first.keys()) > max(first.values())
 
 
+def test_the_id_of_a_removed_row_is_not_given_again(spark, path):
+    table = Table(spark, path, Layout(("id",), id_column="serial"))
+    serials = []
+    for rows in (spark.range(1), spark.range(0), spark.range(1)):
+        writes.synchronize(table, rows, days=None)
+        serials += [row.serial for row in table.read().collect()]
+    assert serials[0] < serials[1]
+
+
 def test_an_upsert_stamps_the_merged_rows_only(spark, path, dated):
     table = Table(spark, path, Layout(("name",)))
     writes.upsert(table, dated(JANUARY))
@@ -126,7 +135,8 @@ def test_unused_folders_are_listed_but_stay(spark, path, dated):
     table.replace(dated([]), ["2024-02-01"])
     with stopped_before_publishing("a table"):
         table.append(dated(FEBRUARY))
-    assert table.unused_folders() == [f"{path}/{first_version.parts[1].folder}"]
+    (empty_write,) = Path(path).glob("v2-*")
+    assert table.unused_folders() == [f"{path}/{first_version.parts[1].folder}", str(empty_write)]
     assert first_version.read().count() == 3
 
 

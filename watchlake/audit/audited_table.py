@@ -132,6 +132,7 @@ class AuditedTable:
             entries = lookup(entries, keys, [self.entity.key], "left_semi")
         if self.journal.version == 1:
             return entries
+        # An edit has one time; naming it here lets a filter on time reach the files.
         return first_per_key(entries, ["edit_id", "changed_at"], "-revision")
 
     def _loaded_since(self, follower: Table) -> DataFrame:

@@ -28,11 +28,11 @@ _PLAYBACK_STREAMS = {"sessions": SessionStream, "daily_metrics": DailyMetricsStr
 _FEEDS = {entity.feed: entity for entity in ENTITIES.values()}
 
 
-def build(spark: SparkSession, args: Namespace) -> DataFrame | None:
+def build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Carry a folder of deliveries through all layers, or resume a build that stopped."""
     warehouse = Warehouse(spark, args.warehouse, tuple(args.calendar))
     warehouse.build(args.input_dir, args.stop_after)
-    return None if args.stop_after else warehouse.inventory()
+    return warehouse.inventory()
 
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:

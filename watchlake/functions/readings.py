@@ -9,7 +9,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from watchlake.functions.text import folded, is_blank, is_one_of, matches
 from watchlake.functions.times import instant
@@ -41,6 +42,11 @@ class Reading:
     def value(self) -> str:
         return self._first_match([self._typed(case) for case in self.cases])
 
+    @property
+    def column(self) -> Column:
+        """The value for the DataFrame API: `rows.select(percentage("share").column)`."""
+        return F.expr(self.value)
+
     @property
     def outcome(self) -> str:
         return self._first_match([self._named(case) for case in self.cases])

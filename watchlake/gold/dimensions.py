@@ -31,8 +31,15 @@ DEVICE_CATEGORIES = {
 }
 
 
-def dim_date(spark: SparkSession, first: date = CALENDAR[0], last: date = CALENDAR[1]) -> DataFrame:
+def dim_date(
+    spark: SparkSession, first: date = CALENDAR[0], last: date = CALENDAR[1], padded: bool = True
+) -> DataFrame:
     """One row per day. Weeks are ISO weeks, and `day_of_week` counts from Sunday as 0."""
+
+    def name(pattern: str) -> str:
+        text = f"date_format(full_date, '{pattern}')"
+        return f"rpad({text}, {NAME_WIDTH})" if padded else text
+
     days = spark.range((last - first).days + 1, numPartitions=1).selectExpr(
         f"date_add(DATE '{first}', CAST(id AS INT)) AS full_date"
     )
@@ -41,11 +48,11 @@ def dim_date(spark: SparkSession, first: date = CALENDAR[0], last: date = CALEND
         "year(full_date) AS year",
         "quarter(full_date) AS quarter",
         "month(full_date) AS month",
-        f"rpad(date_format(full_date, 'MMMM'), {NAME_WIDTH}) AS month_name",
+        f"{name('MMMM')} AS month_name",
         "weekofyear(full_date) AS week",
         "day(full_date) AS day_of_month",
         "dayofweek(full_date) - 1 AS day_of_week",
-        f"rpad(date_format(full_date, 'EEEE'), {NAME_WIDTH}) AS day_name",
+        f"{name('EEEE')} AS day_name",
         "weekday(full_date) >= 5 AS is_weekend",
         "false AS is_holiday",
     )
@@ -83,17 +90,26 @@ def dim_users(users: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def dim_content(
-    content: DataFrame, content_genres: DataFrame, content_artists: DataFrame
+    content: DataFrame,
+    content_genres: DataFrame,
+    content_artists: DataFrame,
+    collation: str = "UTF8_BINARY",
 ) -> DataFrame:
-    """One row per content with its sorted genres and artists; the first of each is the primary."""
-    genres = content_genres.groupBy("content_key").agg(
-        *exprs(f"{sorted_list('genre_name')} AS genres_list", "min(genre_name) AS primary_genre")
-    )
-    artists = content_artists.groupBy("content_key").agg(
-        *exprs(
-            f"{sorted_list('artist_name')} AS artists_list", "min(artist_name) AS primary_artist"
+    """One row per content with its sorted genres and artists; the first of each is the primary.
+
+    Names sort by code point. With the collation 'UNICODE' they sort as in a dictionary.
+    """
+
+    def listed(links: DataFrame, kind: str) -> DataFrame:
+        name = f"collate({kind}_name, '{collation}')"
+        return links.groupBy("content_key").agg(
+            *exprs(
+                f"collate({sorted_list(name)}, 'UTF8_BINARY') AS {kind}s_list",
+                f"collate(min({name}), 'UTF8_BINARY') AS primary_{kind}",
+            )
         )
-    )
+
+    genres, artists = listed(content_genres, "genre"), listed(content_artists, "artist")
     described = content.selectExpr(
         "content_key",
         "source_content_id",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchlake.functions.numbers import percent
 from watchlake.gold.dimensions import tree_entries
-from watchlake.operators.frames import exprs
+from watchlake.operators.frames import exprs, fence
 from watchlake.operators.hierarchy import ancestor_chains
 from watchlake.operators.joins import lookup, null_safe_join
 from watchlake.operators.ranking import top_per_group
@@ -18,6 +18,8 @@ def top_genres_by_country(
 ) -> DataFrame:
     """Each country's most viewed genres, with their share of all the country's sessions."""
     located = viewings.join(users.selectExpr("user_key", "country_name"), "user_key")
+    # Without a filter of its own pushed into it, each branch below reads the same shuffle.
+    located = fence(located, ["content_key"])
     totals = located.groupBy("country_name").agg(*exprs("sum(views) AS country_views"))
     by_genre = (
         located.join(content_genres.selectExpr("content_key", "genre_name"), "content_key")

@@ -36,15 +36,15 @@ def active_users(daily_summaries: DataFrame) -> DataFrame:
 
 
 def genre_summaries(
-    sessions: DataFrame, content_genres: DataFrame, dim_date: DataFrame
+    sessions: DataFrame, content: DataFrame, content_genres: DataFrame, dim_date: DataFrame
 ) -> DataFrame:
     """One summary per calendar day and genre, and one with a null genre for the whole day."""
-    genres = content_genres.groupBy("content_key").agg(*exprs("collect_list(genre_name) AS genres"))
+    each_genre_and_all = content_genres.select("content_key", "genre_name").unionByName(
+        content.select("content_key"), allowMissingColumns=True
+    )
     on_calendar = in_calendar(sessions, SESSION_DAY, "day", dim_date)
-    each_genre_and_all = "explode(array_append(coalesce(genres, array()), NULL)) AS genre_name"
     return (
-        lookup(on_calendar, genres, ["content_key"], "left")
-        .selectExpr("day", "user_key", each_genre_and_all)
+        lookup(on_calendar, each_genre_and_all, ["content_key"])
         .groupBy("day", "genre_name")
         .agg(*exprs(*_SUMMARY))
     )

@@ -105,6 +105,7 @@ SUMMARIES = {
     "genre_viewer_summaries": (
         sketches.genre_summaries,
         "streaming_sessions",
+        "content",
         "content_genres",
         "dim_date",
     ),
@@ -183,8 +184,13 @@ class Model:
         is_early = f"{ARRIVAL_TIME} < TIMESTAMP '{day}'"
         return self.using(**{name: self[name].where(is_early) for name in raw_tables})
 
+    def arrived_since(self, day: date, *raw_tables: str) -> Model:
+        """The rows that `arrived_before` leaves out, those without an arrival time included."""
+        is_late = f"({ARRIVAL_TIME} < TIMESTAMP '{day}') IS NOT TRUE"
+        return self.using(**{name: self[name].where(is_late) for name in raw_tables})
+
     def of_user(self, user_key: int | None) -> Model:
-        """A model with only one user, for looking them up; with None, the same model."""
+        """A model in which all that is computed from `users` covers one user; all if None."""
         if user_key is None:
             return self
         return self.using(users=self["users"].where(f"user_key = {user_key:d}"))

@@ -20,7 +20,7 @@ from watchlake.silver.advertising import AD_KEY
 from watchlake.silver.screens import SCREENS
 from watchlake.sources import writes
 from watchlake.sources.inputs import serial_id
-from watchlake.sources.tables import Check, Table, days_of
+from watchlake.sources.tables import Check, Table, days_of, is_on
 
 # Tables load side by side within a wave, and after all that they point to.
 WAVES = (
@@ -70,21 +70,24 @@ REJECTS_FROM = {
 }
 
 
-def load_silver(raw: Model, silver: Layer, tables: Collection[str] = tuple(SILVER)) -> Model:
+def load_silver(
+    raw: Model, silver: Layer, tables: Collection[str] = tuple(SILVER), keep_rejects: bool = True
+) -> Model:
     """Bring silver tables up to date with the raw ones, and return a model that reads them.
 
-    The raw tables are whole, not just the latest delivery. Faulty rows go to quarantine tables.
     New rows get ids, which later runs keep, and are checked against the stored tables that they
-    point to before they become visible. If the raw tables are bronze tables, a later run works
-    from what has arrived since.
+    point to before they become visible. Faulty rows go to quarantine tables if `keep_rejects`.
+
+    Given bronze tables, a later run finds by itself what has arrived since. Logs and impressions
+    may also be just the latest ones, but an old log then misses a user or content that comes late.
     """
     wanted = {*tables, "typed_impressions"} if "ad_impressions" in tables else set(tables)
     screened = sorted({REJECTS_FROM[name] for name in wanted if name in REJECTS_FROM})
     waves = [names for wave in WAVES if (names := [name for name in wave if name in wanted])]
     for wave in waves:
         model = raw.using(**silver.tables())
-        jobs = [partial(_load_table, model, silver, name) for name in wave]
-        if wave is waves[-1]:
+        jobs = [partial(_load_table, model, silver[name]) for name in wave]
+        if keep_rejects and wave is waves[-1]:
             jobs += [partial(quarantine, raw, silver, name) for name in screened]
         run_together(raw.spark, jobs)
     return raw.using(**silver.tables())
@@ -105,19 +108,18 @@ def store_typed_inputs(silver: Layer, deliveries: Mapping[str, DataFrame]) -> No
     run_together(silver.spark, jobs)
 
 
-def _load_table(model: Model, silver: Layer, name: str) -> None:
+def _load_table(model: Model, table: Table) -> None:
     special = {
         "artists_directors": _load_artists,
         "streaming_sessions": _load_sessions,
         "ad_impressions": _load_impressions,
     }
-    backlog = Backlog(silver[name], model, sources_of(name))
+    backlog = Backlog(table, model, sources_of(table.name))
     if not backlog.is_empty:
-        load = special.get(name, _load_missing_rows)
-        load(model, silver[name], backlog, partial(_check_new_rows, silver, name))
+        special.get(table.name, _load_missing_rows)(model, table, backlog)
 
 
-def _load_missing_rows(model: Model, table: Table, backlog: Backlog, check: Check) -> None:
+def _load_missing_rows(model: Model, table: Table, backlog: Backlog) -> None:
     """A table that is made from one raw table alone needs only the new rows of that."""
     sources, serial_ids = sources_of(table.name), None
     if len(sources) == 1:
@@ -126,26 +128,32 @@ def _load_missing_rows(model: Model, table: Table, backlog: Backlog, check: Chec
         if table.layout.key == (serial_id(raw_table),):
             serial_ids = model[raw_table].select(serial_id(raw_table))
     rows = writes.stamped(model.compute(table.name), table)
-    writes.insert_missing(table, rows, backlog.progress, check, serial_ids)
+    writes.insert_missing(table, rows, backlog.progress, _check_for(table, model), serial_ids)
 
 
-def _load_artists(model: Model, table: Table, backlog: Backlog, check: Check) -> None:
+def _load_artists(model: Model, table: Table, backlog: Backlog) -> None:
     """A new video can turn a stored artist into a director, so all roles are worked out again."""
-    writes.synchronize(table, model.compute(table.name), None, backlog.progress, check)
+    writes.synchronize(table, model.compute(table.name), None, backlog.progress)
 
 
-def _load_sessions(model: Model, table: Table, backlog: Backlog, check: Check) -> None:
+def _load_sessions(model: Model, table: Table, backlog: Backlog) -> None:
     if backlog.is_known:
-        table.append(writes.stamped(_new_sessions(model, backlog), table), backlog.progress, check)
+        rows = writes.stamped(_new_sessions(model, backlog), table)
+        table.append(rows, backlog.progress, _check_for(table, model))
     else:
-        _load_missing_rows(model, table, backlog, check)
+        _load_missing_rows(model, table, backlog)
 
 
-def _load_impressions(model: Model, table: Table, backlog: Backlog, check: Check) -> None:
+def _load_impressions(model: Model, table: Table, backlog: Backlog) -> None:
     """A late session, user or content replaces a row that had null in its place."""
-    days = _stale_impression_days(model, backlog) if backlog.is_known else None
-    rows = on_days(model, days, "typed_impressions").compute(table.name)
-    writes.synchronize(table, rows, days, backlog.progress, check)
+    days, sessions = None, model["streaming_sessions"]
+    if backlog.is_known:
+        days = _stale_impression_days(model, backlog)
+        may_reach_other_days = f"NOT date(end_ts) <=> {playback.SESSION_DAY}"
+        sessions = sessions.where(f"{is_on(playback.SESSION_DAY, days)} OR {may_reach_other_days}")
+    narrowed = on_days(model, days, "typed_impressions").using(streaming_sessions=sessions)
+    check = _check_for(table, model, streaming_sessions=sessions)
+    writes.synchronize(table, narrowed.compute(table.name), days, backlog.progress, check)
 
 
 def _new_sessions(model: Model, backlog: Backlog) -> DataFrame:
@@ -193,14 +201,18 @@ def _stale_impression_days(model: Model, backlog: Backlog) -> list[str]:
     return days_of(*(rows.select("impression_ts") for rows in concerned))
 
 
-def _check_new_rows(silver: Layer, name: str, written: DataFrame) -> None:
-    table = silver[name]
-    if name == "users":
-        emails = written.unionByName(table.read()) if table.exists else written
-        require_unique(emails, ["email"], name)
+def _check_for(table: Table, model: Model, **relevant_rows: DataFrame) -> Check:
+    """The check of new rows against each stored parent, or against its `relevant_rows`."""
     parents = {
-        parent: (silver[parent].read(), key)
-        for parent, key in LINKS.get(name, {}).items()
-        if silver[parent].exists
+        parent: (relevant_rows.get(parent, model[parent]), key)
+        for parent, key in LINKS.get(table.name, {}).items()
+        if model.stored(parent)
     }
-    require_parents(written, parents, name)
+
+    def check(written: DataFrame) -> None:
+        require_parents(written, parents, table.name)
+        if table.name == "users":
+            all_users = written.unionByName(table.read()) if table.exists else written
+            require_unique(all_users, ["email"], table.name)
+
+    return check

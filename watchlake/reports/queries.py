@@ -12,8 +12,9 @@ from watchlake.audit.feeds import recorded_history
 from watchlake.defaults import AS_OF
 from watchlake.layers import Layer
 from watchlake.model import Model
-from watchlake.reports import changes
+from watchlake.reports import changes, platform
 from watchlake.reports.pack import report, save_reports
+from watchlake.serving.aggregates import daily_playback
 from watchlake.session import run_together
 
 
@@ -108,7 +109,8 @@ def report_last_week_kpis(spark: SparkSession, input_dir: str, as_of: date = AS_
 
 def report_weekly_trend(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Active users, sessions and hours per week since four weeks before the as-of day."""
-    return report(Model(spark, input_dir), "report_weekly_trend", as_of)
+    sessions = Model(spark, input_dir)["streaming_sessions"]
+    return platform.weekly_trend(daily_playback(sessions), as_of)
 
 
 def report_platform_totals(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ Aggregates are published to a new working folder and returned from there.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,8 +82,7 @@ def refresh_daily_metrics_incremental(
     spark: SparkSession, input_dir: str, cut: date = CUT
 ) -> DataFrame:
     """The daily figures after a refresh of only the changed days, beside their earlier counts."""
-    tables = ["users", "content", "streaming_sessions", "ads", "ad_impressions"]
-    before, daily = _refreshed_twice(Model(spark, input_dir), cut, tables, "daily_platform_metrics")
+    before, daily = _refreshed_twice(Model(spark, input_dir), cut, "daily_platform_metrics")
     earlier_counts = before.selectExpr(
         "metric_date",
         "total_sessions AS sessions_before",
@@ -97,8 +95,7 @@ def refresh_monthly_activity_incremental(
     spark: SparkSession, input_dir: str, cut: date = CUT
 ) -> DataFrame:
     """Monthly activity after a refresh of only the changed months, which are marked."""
-    tables = ["users", "streaming_sessions"]
-    _, monthly = _refreshed_twice(Model(spark, input_dir), cut, tables, "monthly_user_activity")
+    _, monthly = _refreshed_twice(Model(spark, input_dir), cut, "monthly_user_activity")
     kept = monthly.written_up_to(1).selectExpr("*", "false AS month_refreshed")
     rewritten = monthly.written_after(1).selectExpr("*", "true AS month_refreshed")
     return kept.unionByName(rewritten).drop(
@@ -112,14 +109,19 @@ def _published(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return aggregates[name].read().drop("total_seconds")
 
 
-def _refreshed_twice(
-    model: Model, cut: date, silver_tables: Sequence[str], name: str
-) -> tuple[DataFrame, Table]:
-    """An aggregate's rows with the events up to the cut, and its table after all have arrived."""
+def _refreshed_twice(model: Model, cut: date, name: str) -> tuple[DataFrame, Table]:
+    """An aggregate's rows with the events up to the cut, and its table after the rest came in."""
     silver = Layer.scratch(model.spark, "silver")
     aggregates = Layer.scratch(model.spark, "aggregates")
-    early = model.arrived_before(cut, *upstream_of(name).intersection(_EVENT_INPUTS))
-    refresh_aggregate(load_silver(early, silver, silver_tables), aggregates, name)
-    before = aggregates[name].read()
-    refresh_aggregate(load_silver(model, silver, silver_tables), aggregates, name)
+    model = load_silver(model, silver, ["users", "content"], keep_rejects=False)
+    inputs = upstream_of(name).intersection(_EVENT_INPUTS)
+    tables = upstream_of(name).intersection(["streaming_sessions", "ads", "ad_impressions"])
+
+    def take_in(delivery: Model) -> DataFrame:
+        loaded = load_silver(delivery, silver, tables, keep_rejects=False)
+        refresh_aggregate(loaded, aggregates, name)
+        return aggregates[name].read()
+
+    before = take_in(model.arrived_before(cut, *inputs))
+    take_in(model.arrived_since(cut, *inputs))
     return before, aggregates[name]

@@ -91,7 +91,7 @@ def append_new_sessions(spark: SparkSession, input_dir: str, cut: date = CUT) ->
     """Load sessions as of the cut and again with everything, late logs and contents included."""
     model, silver = Model(spark, input_dir), Layer.scratch(spark, "silver")
     for seen in (model.arrived_before(cut, "raw_streaming_logs", "raw_catalog_data"), model):
-        loaded = load_silver(seen, silver, ["streaming_sessions"])
+        loaded = load_silver(seen, silver, ["streaming_sessions"], keep_rejects=False)
     return loaded["streaming_sessions"].selectExpr(
         *SESSION_KEY,
         "start_ts",

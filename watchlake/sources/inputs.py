@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from watchlake.files import Folder
 from watchlake.session import configure, run_together
 
 ARRIVAL_TIME = "fecha_ingesta"
@@ -133,6 +134,10 @@ def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(schema_of(name)).parquet(_location(input_dir, name))
 
 
+def is_delivered(spark: SparkSession, input_dir: str, name: str) -> bool:
+    return bool(Folder(spark, input_dir).names(f"{name}.parquet"))
+
+
 def read_delivery(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Like `read_input`, but refuse files with other columns.
 

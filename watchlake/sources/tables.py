@@ -39,6 +39,12 @@ def days_of(*moments: DataFrame) -> list[str]:
     return sorted(day for (day,) in days.distinct().selectExpr("CAST(day AS STRING)").collect())
 
 
+def is_on(day: str, days: Collection[str]) -> str:
+    """SQL that tells whether `day` (SQL) is one of the days."""
+    dates = ", ".join(f"DATE '{each}'" for each in days)
+    return f"{day} IN ({dates})" if days else "false"
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are identified and arranged.
@@ -90,7 +96,7 @@ class Table:
         """Like `read`, without the files that are newer than a version."""
         parts = self.parts if days is None else self._parts_holding(days)
         rows = self._scan([part for part in parts if part.version <= version])
-        return rows if days is None else rows.where(self._is_on(days))
+        return rows if days is None else rows.where(is_on(self.layout.day, days))
 
     def written_after(self, version: int) -> DataFrame:
         """The rows in files that are newer than a version."""
@@ -101,7 +107,10 @@ class Table:
         return self.written_after(self.version - 1)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and stopped writes, for a retention job to remove."""
+        """Folders of replaced versions and stopped writes, for a retention job to remove.
+
+        Readers that opened an earlier version may still need them for a while.
+        """
         used = {part.folder for part in self.parts}
         unused = []
         for folder in self._folder.names("v*-*"):
@@ -122,35 +131,43 @@ class Table:
     ) -> None:
         """Put the rows in place of the whole table, or of the rows of some days.
 
-        Only partitions that hold one of the days are written again.
+        Only partitions that hold one of the days are written again. Their other days are copied
+        along, and are not checked a second time.
         """
-        kept = []
-        if days is not None and self.exists:
-            touched = self._parts_holding(days)
-            kept = sorted(set(self.parts) - set(touched))
-            other_days = self._scan(touched).where(f"({self._is_on(days)}) IS NOT TRUE")
-            rows = other_days.unionByName(rows, allowMissingColumns=True)
-        self._write(rows, kept, progress, check)
+        if days is None or not self.exists:
+            self._write(rows, [], progress, check)
+            return
+        touched, is_replaced = self._parts_holding(days), is_on(self.layout.day, days)
+        other_days = self._scan(touched).where(f"({is_replaced}) IS NOT TRUE")
+        self._write(
+            other_days.unionByName(rows, allowMissingColumns=True),
+            sorted(set(self.parts) - set(touched)),
+            progress,
+            check and (lambda written: check(written.where(is_replaced))),
+        )
 
     def _write(self, rows: DataFrame, kept: list[Part], progress: Progress, check: Check) -> None:
-        version = self.version + 1
-        written, schema = self._write_files(rows, version)
+        version, next_id = self.version + 1, self._next_id()
+        written, schema = self._write_files(rows, version, next_id)
         if check:
             check(self._scan(written, schema))
         state = {
             "version": version,
             "schema": schema.jsonValue(),
             "unit": self._unit,
+            "ids_from": next_id,
             "parts": kept + written,
             "progress": {**self.progress, **(progress or {})},
         }
         self._folder.create(f"_versions/{version:010d}.json", json.dumps(state))
         self._adopt(state)
 
-    def _write_files(self, rows: DataFrame, version: int) -> tuple[list[Part], StructType]:
+    def _write_files(
+        self, rows: DataFrame, version: int, next_id: int
+    ) -> tuple[list[Part], StructType]:
         folder = f"v{version}-{uuid4().hex}"
         if self.layout.day is None:
-            rows = self._with_ids(rows)
+            rows = self._with_ids(rows, next_id)
             rows.write.parquet(f"{self.path}/{folder}")
             return [Part(folder, version, "")], rows.schema
 
@@ -160,7 +177,7 @@ class Table:
             rows = rows.selectExpr("*", f"{self.layout.day} AS period").hint("rebalance", "period")
         else:
             rows = rows.selectExpr("*", f"trunc({self.layout.day}, 'month') AS period")
-        rows = self._with_ids(rows)
+        rows = self._with_ids(rows, next_id)
         rows.write.partitionBy("period").parquet(f"{self.path}/{folder}")
         parts = [
             Part(f"{folder}/{name}", version, name.removeprefix("period="))
@@ -168,19 +185,24 @@ class Table:
         ]
         return parts, rows.drop("period").schema
 
-    def _with_ids(self, rows: DataFrame) -> DataFrame:
-        """Number the rows that have no id, above all stored ids. Ids have gaps.
+    def _next_id(self) -> int:
+        """A number above every id ever given. Only the latest write has to be looked at."""
+        if self.layout.id_column is None or not self.exists:
+            return self._ids_from
+        above_all = f"greatest(max({self.layout.id_column}) + 1, {self._ids_from})"
+        return self.last_written().selectExpr(above_all).first()[0]
+
+    def _with_ids(self, rows: DataFrame, next_id: int) -> DataFrame:
+        """Number the rows that have no id yet. Ids have gaps.
 
         No shuffle may follow: drawn in the task that writes them, ids stay unique on a retry.
         """
         column = self.layout.id_column
         if column is None:
             return rows
-        highest = self.read().selectExpr(f"max({column})").first()[0] if self.exists else None
-        first = self.layout.first_id if highest is None else highest + 1
         given = column if column in rows.columns else "NULL"
         return rows.withColumn(
-            column, F.expr(f"coalesce({given}, {first} + monotonically_increasing_id())")
+            column, F.expr(f"coalesce({given}, {next_id} + monotonically_increasing_id())")
         )
 
     def _adopt(self, state: dict) -> None:
@@ -188,6 +210,7 @@ class Table:
         self.progress: dict[str, int] = state.get("progress", {})
         self.parts = [Part(*part) for part in state.get("parts", [])]
         self._schema = StructType.fromJson(state["schema"]) if state else None
+        self._ids_from: int = state.get("ids_from", self.layout.first_id)
         self._unit = state.get("unit") or self.spark.conf.get(PARTITION_UNIT_SETTING, "month")
 
     def _scan(self, parts: list[Part], schema: StructType | None = None) -> DataFrame:
@@ -201,7 +224,3 @@ class Table:
     def _parts_holding(self, days: Collection[str]) -> list[Part]:
         periods = {day if self._unit == "day" else f"{day[:-2]}01" for day in days}
         return [part for part in self.parts if part.period in periods]
-
-    def _is_on(self, days: Collection[str]) -> str:
-        dates = ", ".join(f"DATE '{day}'" for day in days)
-        return f"{self.layout.day} IN ({dates})" if days else "false"

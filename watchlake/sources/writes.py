@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,8 +86,9 @@ def synchronize(
 
 def publish(table: Table, rows: DataFrame, days: Days = None, progress: Progress = None) -> None:
     """Replace the table, or some days of it, unless that would repeat a key."""
+    table.replace(rows, days, progress, unique_key(table))
 
-    def check(written: DataFrame) -> None:
-        require_unique(written, table.layout.key, table.name)
 
-    table.replace(rows, days, progress, check)
+def unique_key(table: Table) -> Check:
+    """The check that the rows of one write don't repeat the table's key."""
+    return partial(require_unique, key=table.layout.key, table_name=table.name)
