@@ -10,9 +10,6 @@ from tests.awkward_rows import awkward_tables
 from tests.support import settings, write_inputs
 from watchlake.session import build_session
 
-# Tests run much generated code once each, so optimizing it costs more than it saves.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -20,7 +17,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
             "spark.ui.enabled": "false",

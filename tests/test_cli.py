@@ -22,10 +22,12 @@ def test_build_edit_ingest_report_and_query(spark, awkward_dir, tmp_path, capsys
 
     root, reports = str(tmp_path / "warehouse"), str(tmp_path / "reports")
     main(["build", root, awkward_dir, "--stop-after", "silver"])
+    assert saved("sql", root, "SELECT * FROM subscription_plans").count() == 3
     main(["edit", root, "user_edits", awkward_dir])
     land(tmp_path / "landing", "subscription_edits", awkward_tables()["subscription_edits"])
     main(["stream", root, "subscription_edits", str(tmp_path / "landing")])
     main(["build", root, awkward_dir])
+    main(["inventory", root])
     assert "fact_user_activity" in capsys.readouterr().out
 
     profiles = saved("sql", root, "SELECT * FROM view_user_profile")
@@ -43,6 +45,11 @@ def test_build_edit_ingest_report_and_query(spark, awkward_dir, tmp_path, capsys
     assert_same_rows(saved("query", "dim_devices", awkward_dir), expected("dim_devices"))
 
 
+def test_a_folder_without_a_warehouse_is_named_as_such(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="No warehouse"):
+        main(["sql", str(tmp_path), "SELECT 1"])
+
+
 def test_an_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "anywhere"])

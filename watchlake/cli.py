@@ -32,7 +32,12 @@ def build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Carry a folder of deliveries through all layers, or resume a build that stopped."""
     warehouse = Warehouse(spark, args.warehouse, tuple(args.calendar))
     warehouse.build(args.input_dir, args.stop_after)
-    return warehouse.inventory()
+    return warehouse.build_log.read().orderBy("finished_at", ascending=False)
+
+
+def inventory(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the rows of every table, view and aggregate."""
+    return Warehouse(spark, args.warehouse).inventory()
 
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -123,6 +128,7 @@ def _parser() -> ArgumentParser:
     building.add_argument(
         "--calendar", nargs=2, type=date.fromisoformat, default=CALENDAR, metavar=("FIRST", "LAST")
     )
+    command(inventory, "warehouse")
     command(ingest, "warehouse", "table", "format", "path")
     command(edit, "warehouse", "feed", "input_dir")
     command(refresh, "warehouse").add_argument(

@@ -68,17 +68,18 @@ def on_days(model: Model, days: Days, *names: str) -> Model:
     return model.using(**{name: model.stored(name).read(days) for name in names})
 
 
-def pending_rows(model: Model, target: Table, full: bool = False) -> Pending:
-    """Recompute the stale days of a table that sums up sessions or impressions by day or month.
+def pending_rows(model: Model, target: Table, full: bool = False) -> Pending | None:
+    """The stale part of a table that sums up sessions or impressions; None if it is current.
 
-    All of it is recomputed if `full` is set, the backlog is unknown, or it has no days.
+    That is all of it if `full` is set, the backlog is unknown, or the table has no days.
     """
     sources = sources_of(target.name)
-    events = [name for name in sources if name in _EVENT_TIMES]
     backlog = Backlog(target, model, sources)
-    days = None
-    if backlog.is_known and target.layout.day and not full:
-        days = [] if backlog.is_empty else _stale_days(model, backlog, target.name)
+    if backlog.is_empty and not full:
+        return None
+    by_day = backlog.is_known and target.layout.day and not full
+    days = _stale_days(model, backlog, target.name) if by_day else None
+    events = [name for name in sources if name in _EVENT_TIMES]
     return Pending(on_days(model, days, *events).compute(target.name), days, backlog.progress)
 
 

@@ -72,7 +72,8 @@ def load_gold(
 
 
 def _load_fact(model: Model, gold: Layer, name: str) -> None:
-    gold[name].replace(*pending_rows(model, gold[name]), check=partial(_check_keys, gold, name))
+    if pending := pending_rows(model, gold[name]):
+        gold[name].replace(*pending, check=partial(_check_keys, gold, name))
 
 
 def _check_keys(gold: Layer, fact: str, written: DataFrame) -> None:

@@ -46,7 +46,7 @@ def json_lines(rows: DataFrame) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read CSV files whose header names the declared columns in order.
+    """Read CSV files whose header names the declared columns in order. Records end in LF.
 
     Values may hold line breaks, so a file can't be split: deliver large tables as many files.
     """
