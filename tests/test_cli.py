@@ -23,6 +23,8 @@ def test_build_edit_ingest_report_and_query(spark, awkward_dir, tmp_path, capsys
     root, reports = str(tmp_path / "warehouse"), str(tmp_path / "reports")
     main(["build", root, awkward_dir, "--stop-after", "silver"])
     assert saved("sql", root, "SELECT * FROM subscription_plans").count() == 3
+    with pytest.raises(RuntimeError, match="unfinished"):
+        main(["reports", root, reports, "--as-of", "2024-09-30"])
     main(["edit", root, "user_edits", awkward_dir])
     land(tmp_path / "landing", "subscription_edits", awkward_tables()["subscription_edits"])
     main(["stream", root, "subscription_edits", str(tmp_path / "landing")])

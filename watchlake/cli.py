@@ -60,8 +60,7 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def reports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save all reports as of a day."""
-    warehouse = Warehouse(spark, args.warehouse)
-    model = warehouse.model().using(**warehouse.histories())
+    model = Warehouse(spark, args.warehouse).settled_model()
     return save_reports(model, args.as_of, Layer(spark, args.output_dir))
 
 

@@ -81,6 +81,8 @@ def load_silver(
     Given bronze tables, a later run finds by itself what has arrived since. Logs and impressions
     may also be just the latest ones, but an old log then misses a user or content that comes late.
     """
+    if unknown := set(tables) - set(SILVER):
+        raise ValueError(f"Not silver tables: {', '.join(sorted(unknown))}")
     wanted = {*tables, "typed_impressions"} if "ad_impressions" in tables else set(tables)
     screened = sorted({REJECTS_FROM[name] for name in wanted if name in REJECTS_FROM})
     waves = [names for wave in WAVES if (names := [name for name in wave if name in wanted])]

@@ -13,7 +13,7 @@ from watchlake.scratch import materialize, temporary_scratch
 from watchlake.silver.advertising import IMPRESSION_DAY, timed_impressions
 from watchlake.silver.playback import SESSION_DAY
 from watchlake.sources.tables import Layout, Table, days_of
-from watchlake.streaming.runner import StreamJob, lacks
+from watchlake.streaming.runner import StreamJob, append_once, lacks
 
 
 class HourlyCtrStream(StreamJob):
@@ -53,7 +53,8 @@ class AttributionStream(StreamJob):
     """Matches impressions with the playbacks that cover them, whichever side arrives first.
 
     Both sides are kept. A batch appends the matches that involve one of its rows, and brings the
-    list of impressions without a match up to date for the days that it reaches.
+    list of impressions without a match up to date for the days that it reaches. Every batch
+    writes each of the four tables once, so their versions go in step.
     """
 
     inputs = ("raw_ad_impressions", "raw_streaming_logs")
@@ -73,24 +74,26 @@ class AttributionStream(StreamJob):
     def absorb(self, batch: DataFrame, number: int) -> None:
         if not lacks(self.unmatched, number):
             return
-        progress = {"batch": number}
-        for side, table in (("impression", self.impressions), ("playback", self.playbacks)):
-            if lacks(table, number):
-                table.append(batch.where(f"{side} IS NOT NULL").select(f"{side}.*"), progress)
+        append_once(
+            number,
+            {
+                self.impressions: batch.where("impression IS NOT NULL").select("impression.*"),
+                self.playbacks: batch.where("playback IS NOT NULL").select("playback.*"),
+            },
+        )
 
         new_impressions = self.impressions.last_written()
         days = days_of(
             new_impressions.select("impression_ts"),
             self.playbacks.last_written().selectExpr("explode(array(start_ts, covered_until))"),
         )
-        if lacks(self.matches, number):
-            self.matches.append(self._new_matches(days), progress)
+        append_once(number, {self.matches: self._new_matches(days)})
 
         waiting = new_impressions
         if self.unmatched.exists:
             waiting = waiting.unionByName(self.unmatched.read(days))
         waiting = waiting.join(self.matches.last_written(), "raw_impression_id", "left_anti")
-        self.unmatched.replace(waiting, days, progress)
+        self.unmatched.replace(waiting, days, {"batch": number})
 
     def result(self) -> DataFrame:
         """Matches and unmatched impressions as of the last batch that both have absorbed."""

@@ -10,7 +10,7 @@ from watchlake.operators.frames import exprs
 from watchlake.silver import playback, screens
 from watchlake.sources import writes
 from watchlake.sources.tables import Layout, Table, days_of
-from watchlake.streaming.runner import StreamJob, lacks
+from watchlake.streaming.runner import StreamJob, append_once, lacks
 
 
 class SessionStream(StreamJob):
@@ -26,11 +26,14 @@ class SessionStream(StreamJob):
         self.quarantine = silver.quarantine("raw_streaming_logs")
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        if lacks(self.quarantine, number):
-            self.quarantine.append(screens.LOGS.rejected(batch), {"batch": number})
-        if lacks(self.sessions, number):
-            sessions = playback.sessions(batch, self.users, self.content)
-            self.sessions.append(writes.stamped(sessions, self.sessions), {"batch": number})
+        sessions = playback.sessions(batch, self.users, self.content)
+        append_once(
+            number,
+            {
+                self.sessions: writes.stamped(sessions, self.sessions),
+                self.quarantine: screens.LOGS.rejected(batch),
+            },
+        )
 
     def result(self) -> DataFrame:
         return writes.plain_rows(self.sessions)
@@ -52,9 +55,8 @@ class DailyMetricsStream(StreamJob):
         self.metrics = Table(spark, f"{self.path}/daily_metrics", Layout(day="metric_date"))
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        if lacks(self.user_days, number):
-            sessions = playback.sessions(batch, self.users, self.content)
-            self.user_days.append(_by_user_and_day(sessions), {"batch": number})
+        sessions = playback.sessions(batch, self.users, self.content)
+        append_once(number, {self.user_days: _by_user_and_day(sessions)})
         if lacks(self.metrics, number):
             days = days_of(self.user_days.last_written().select("metric_date"))
             self.metrics.replace(_by_day(self.user_days.read(days)), days, {"batch": number})
