@@ -29,12 +29,12 @@ class Folder:
         with closing(self._fs.open(found[-1].getPath())) as stream:
             return stream.readAllBytes().decode()
 
-    def create(self, name: str, text: str) -> None:
+    def create(self, name: str, content: str | bytes) -> None:
         """Make a file appear whole or not at all; raise `FileExistsError` if the name is taken."""
         target = self._new_path(self._root, name)
         draft = self._new_path(target.getParent(), f"draft-{uuid4().hex}")
         with closing(self._fs.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 

@@ -22,12 +22,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and cut their lineage, in a way that survives lost executors."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    path = scratch_folder(rows.sparkSession, label)
+    written = saved(rows, path)
     if (made := _made_in_block.get(None)) is not None:
-        made.append(Folder(spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+        made.append(Folder(rows.sparkSession, path))
+    return written
+
+
+def saved(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows to a new folder that stays, and read them from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
