@@ -30,6 +30,15 @@ DURATIONS = {
     "0:0.3": ("clock", "0.01"),
     "0:-0.3": ("clock", "-0.01"),
     "0:0.299999999999": ("clock", "0"),
+    "0:0.2" + "9" * 60: ("clock", "0"),
+    "0:-0.2" + "9" * 60: ("clock", "0"),
+    "1:-59.7" + "0" * 60 + "1": ("clock", "0"),
+    "0." + "0" * 49 + "1:0.2" + "9" * 47 + "4": ("clock", "0.01"),
+    "1000000000000000:-60000000000000000": ("clock", "0"),
+    "1" + "0" * 60 + ":-6" + "0" * 61 + ":90": ("clock", "1.5"),
+    "1.5:.5:+30.": ("clock", "91"),
+    "99999999:59.69": ("clock", "99999999.99"),
+    "99999999:59.7": ("overflow", None),
     "3:": ("fallback", "0"),
     "1:2:3:4": ("fallback", "0"),
     "90": ("number", "90"),
@@ -188,14 +197,32 @@ def test_malformed_metadata_names_no_advertiser(spark):
         '{"advertiser": "x"',
         '{"advertiser": "x"} junk',
         '{"advertiser": "x"}} junk',
+        '{"advertiser": "x"}, "ad_duration_sec": 15',
+        '{"advertiser": "x", "ad_duration_sec": "15s"},"x":1',
+        '{"advertiser": "x"},"complete":true}',
+        '{"advertiser": "x"}]',
         "{'advertiser': 'x'}",
         '{"advertiser": "x", "n": NaN}',
         '[{"advertiser": "x"}]',
         "",
         None,
     ]
-    found = evaluate(spark, broken, ad_metadata.advertiser(ad_metadata.parse("text")))
-    assert found == [(None,)] * len(broken)
+    assert advertisers_and_faults(spark, broken) == [(None, False)] * len(broken)
+
+
+def test_of_repeated_fields_the_last_counts_and_none_is_malformed(spark):
+    cases = {
+        '{"advertiser": "A", "advertiser": "B"}': ("B", False),
+        '{"advertiser": "A", "advertiser": null}': (None, False),
+        '{"advertiser": "C", "ad_duration_sec": {"a": 1, "a": 2}}': ("C", True),
+        '{"ad_duration_sec": {"a": 1, "a": 2}, "ad_duration_sec": 15}': (None, False),
+    }
+    assert advertisers_and_faults(spark, list(cases)) == list(cases.values())
+
+
+def advertisers_and_faults(spark, texts: list[str | None]) -> list[tuple]:
+    advertiser = ad_metadata.advertiser(ad_metadata.parse("text"))
+    return evaluate(spark, texts, advertiser, ad_metadata.text_has_bad_duration("text"))
 
 
 def test_ad_durations_are_numbers_or_numeric_strings(spark):

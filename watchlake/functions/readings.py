@@ -80,17 +80,13 @@ def duration(text: str) -> Reading:
     digits = _digits_and_points(text)
     names_minutes = f"contains(lower({text}), 'min')"
     is_clock = matches(text, f"{_NUMBER}:{_NUMBER}(?::{_NUMBER})?")
-    fields = f"split(concat('0:', {text}), ':')"
-    hours, minutes, seconds = (
-        f"try_cast(try_element_at({fields}, {place}) AS DECIMAL(27, 12))" for place in (-3, -2, -1)
-    )
     return Reading(
         "DECIMAL(10, 2)",
         (
             Case("blank", is_blank(text), "0"),
             Case("no_digits", f"{names_minutes} AND {digits} = ''", None),
             Case("minutes", f"{names_minutes} AND {is_number(digits)}", digits),
-            Case("clock", is_clock, f"({hours} * 3600 + {minutes} * 60 + {seconds}) / 60"),
+            Case("clock", is_clock, f"{_twentieths_of_seconds(text)} / 1200.0"),
             Case("number", matches(f"trim({text})", _UNSIGNED), text),
             Case("fallback", "true", "0"),
         ),
@@ -137,6 +133,26 @@ def amount(text: str) -> Reading:
     )
 
 
+def _twentieths_of_seconds(clock: str) -> str:
+    """A clock text's length, added up digit by digit, so that fields of any width are exact.
+
+    An odd result stands for a length strictly between two tenths of a second. Minutes round at
+    whole tenths, so that is all the rounding needs to know.
+    """
+
+    def column_sums(digits: str) -> str:
+        signed = "IF(contains(field, '-'), -1, 1) * coalesce(try_cast(digit AS INT), 0)"
+        return f"""reverse(aggregate(split({clock}, ':'), array(0), (sums, field) ->
+            zip_with(sums, split({digits}, ''), (n, digit) -> 60 * coalesce(n, 0) + {signed})))"""
+
+    whole = column_sums(r"reverse(regexp_extract(field, r'^[ +-]*(\d*)'))")
+    fraction = column_sums(r"regexp_extract(field, r'\.(\d*)')")
+    # No later digit brings a total back from this far, so it overflows whatever follows.
+    far = 10**12
+    return f"""(20 * aggregate({whole}, 0L, (t, n) -> greatest(-{far}, least({far}, 10 * t + n)))
+        + aggregate({fraction}, 0L, (t, n) -> 2 * (n + floor(t / 20)) + IF(t % 20 = 0, 0, 1)))"""
+
+
 def _digits_and_points(text: str) -> str:
     return f"regexp_replace({text}, '[^0-9.]', '')"
 

@@ -12,11 +12,13 @@ def parse(text: str, fields: str) -> str:
     """Parse one JSON object with the given fields (DDL), for `is_sound` and `field` to look at.
 
     The parser stops after the first value and would overlook junk behind it. So the text goes
-    into an envelope whose last member is reached only if there is none.
+    into an envelope whose last member is reached only if there is none. Junk that would pass for
+    more members of that envelope breaks a second one, an array that must have one element.
     """
     envelope = f"""concat('{{"fields":', {text}, ',"complete":true}}')"""
     schema = f"fields STRUCT<{fields}>, complete BOOLEAN, broken STRING"
-    return f"from_json({envelope}, '{schema}', {_OPTIONS})"
+    is_one_value = f"json_array_length(concat('[', {text}, ']')) = 1"
+    return f"from_json(IF({is_one_value}, {envelope}, NULL), '{schema}', {_OPTIONS})"
 
 
 def is_sound(parsed: str) -> str:

@@ -13,6 +13,14 @@ T = TypeVar("T")
 
 CONCURRENT_JOBS = 8
 
+# Results depend on these.
+REQUIRED_SETTINGS = {
+    # All days and hours are defined in UTC.
+    "spark.sql.session.timeZone": "UTC",
+    # A repeated field name doesn't make JSON malformed.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
 # Applied unless the session already has a value of its own.
 PREFERRED_SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
@@ -34,8 +42,9 @@ STARTUP_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Put the session in UTC, in which all days and hours are defined, and fill in defaults."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Apply the required settings, and those preferred ones that the session leaves open."""
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
     for name, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
