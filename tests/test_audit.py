@@ -53,9 +53,12 @@ def test_shuffled_repeated_and_stopped_deliveries_change_nothing(spark, tmp_path
     reopened().load(users.where("user_key < 10"))
     reopened().apply(input_frame(spark, "user_edits", feed[:60]))
     with stopped_before_publishing("current"):
-        reopened().apply(input_frame(spark, "user_edits", feed[40:130]))
+        reopened().apply(input_frame(spark, "user_edits", feed[40:90]))
     reopened().load(users)
-    reopened().apply(input_frame(spark, "user_edits", feed[130:]))
+    reopened().apply(input_frame(spark, "user_edits", feed[90:100]))
+    with stopped_before_publishing("current"):
+        reopened().apply(input_frame(spark, "user_edits", feed[100:120]))
+    reopened().apply(input_frame(spark, "user_edits", feed[120:]))
 
     history = USERS.with_typed_images(reopened().history())
     assert_same_rows(history, run_duckdb(awkward_dir, expected_sql("audit_user_history")))
@@ -73,6 +76,26 @@ def test_a_rerun_adds_no_entry_and_rewrites_none(spark, tmp_path, contents, edit
     assert rows_of(table.rows().select("content_key", "title")) == [(7, "new")]
 
 
+def test_one_edit_writes_one_entry_and_one_current_row(spark, tmp_path, contents, edits):
+    table = AuditedTable(spark, str(tmp_path), CONTENT)
+    table.load(contents(a=1, b=2, c=3))
+    table.apply(edits((1, 1, "UPDATE", "A"), (2, 2, "UPDATE", "B")))
+    table.apply(edits((3, 2, "UPDATE", "again")))
+    assert table.journal.last_written().count() == table.current.last_written().count() == 1
+    found = table.state().select("title", "effective_edits")
+    assert rows_of(found) == [("A", 1), ("again", 2), ("c", 0)]
+
+
+def test_revisions_are_folded_once_they_are_many(spark, tmp_path, contents, edits, monkeypatch):
+    monkeypatch.setattr("watchlake.audit.audited_table.MOST_REVISIONS", 1)
+    table = AuditedTable(spark, str(tmp_path), CONTENT)
+    table.load(contents(a=1))
+    table.apply(edits((5, 1, "UPDATE", "undone by the late edit")))
+    table.apply(edits((4, 1, "DELETE", None)))
+    found = table.current.read().select("title", "is_deleted", "effective_edits")
+    assert rows_of(found) == [("a", True, 1)]
+
+
 def test_images_are_json_with_null_fields(spark, tmp_path, contents, edits):
     table = AuditedTable(spark, str(tmp_path), CONTENT)
     table.load(contents(old=7))

@@ -8,7 +8,7 @@ from tests.awkward_rows import awkward_tables
 from tests.support import assert_same_rows, land, run_duckdb
 from watchlake.cli import main
 from watchlake.expected import expected_sql
-from watchlake.layers import Layer
+from watchlake.model import VIEWS
 
 
 def test_build_edit_ingest_report_and_query(spark, awkward_dir, tmp_path, capsys):
@@ -38,7 +38,10 @@ def test_build_edit_ingest_report_and_query(spark, awkward_dir, tmp_path, capsys
 
     main(["reports", root, reports, "--as-of", "2024-09-30"])
     for name in ("report_latest_user_changes", "report_last_week_kpis", "report_activity_by_hour"):
-        assert_same_rows(Layer(spark, reports)[name].read(), expected(name))
+        assert_same_rows(spark.read.parquet(f"{reports}/{name}"), expected(name))
+
+    main(["export", root, "api", str(tmp_path / "export")])
+    assert {folder.name for folder in (tmp_path / "export" / "api").iterdir()} == set(VIEWS)
 
     (tmp_path / "late.json").write_text('{"raw_log_id": 9000}\n')
     profile = saved("ingest", root, "raw_streaming_logs", "json", str(tmp_path / "late.json"))

@@ -9,15 +9,14 @@ from datetime import date
 
 import pytest
 
-from tests.support import input_frame, rows_of, settings
+from tests.support import input_frame, rows_of, stopped_before_publishing, utc
 from watchlake.layers import Layer
 from watchlake.model import Model
 from watchlake.operators.constraints import ConstraintViolation
 from watchlake.plans.gold_load import load_gold
 from watchlake.plans.refresh import refresh_aggregate
-from watchlake.plans.silver_load import load_silver
+from watchlake.plans.silver_load import load_silver, store_typed_inputs
 from watchlake.sources.inputs import serial_id
-from watchlake.sources.tables import PARTITION_UNIT_SETTING
 
 
 def user(account: str, **more) -> dict:
@@ -76,10 +75,9 @@ def test_only_the_days_that_new_rows_concern_are_rewritten(spark, layer):
         ],
     }
     tables = ["users", "content", "streaming_sessions", "ads", "ad_impressions"]
-    with settings(spark, {PARTITION_UNIT_SETTING: "day"}):
-        for seen in (first, {name: first[name] + later[name] for name in first}):
-            silver = load_silver(raw_model(spark, **seen), layer("silver"), tables)
-            refresh_aggregate(silver, layer("aggregates"), "daily_platform_metrics")
+    for seen in (first, {name: first[name] + later[name] for name in first}):
+        silver = load_silver(raw_model(spark, **seen), layer("silver"), tables)
+        refresh_aggregate(silver, layer("aggregates"), "daily_platform_metrics")
 
     daily = layer("aggregates")["daily_platform_metrics"]
     columns = ["day(metric_date)", "total_sessions", "total_ad_impressions"]
@@ -163,4 +161,46 @@ def test_a_longer_calendar_adds_its_days_and_their_facts(spark, layer):
     assert load_gold(silver, layer("gold"), tables)["fact_user_activity"].count() == 1
     gold = load_gold(silver, layer("gold"), tables, calendar=(date(2026, 1, 1), date(2027, 1, 2)))
     assert gold["fact_user_activity"].count() == 2
+    assert layer("gold")["fact_user_activity"].last_written().count() == 1
     assert rows_of(gold["dim_date"].groupBy("created_run").count()) == [(1, 1096), (2, 2)]
+
+
+def test_old_logs_find_their_late_users_and_contents_without_being_sent_again(spark, layer):
+    tables = ["users", "content", "streaming_sessions"]
+    for users, titles, logs in (
+        ([user("u")], [title("c")], [log("2024-05-01"), log("2024-05-02", "late")]),
+        ([user("u"), user("late")], [title("c"), title("c")], []),
+    ):
+        raw = raw_model(
+            spark, user_registrations=users, raw_catalog_data=titles, raw_streaming_logs=logs
+        )
+        sessions = load_silver(raw, layer("silver"), tables)["streaming_sessions"]
+    found = sessions.select("raw_log_id", "user_key", "content_key", "created_run")
+    assert rows_of(found) == [(0, 0, 0, 1), (0, 0, 1, 2), (1, 1, 0, 2), (1, 1, 1, 2)]
+
+
+def test_playlist_deliveries_merge_by_key_and_stamp_only_changes(spark, layer):
+    then, sent, now = utc("2024-01-01"), utc("2024-06-01"), utc("2024-10-01")
+
+    def deliver(time, whole=(), **descriptions: str | None) -> list[tuple]:
+        stamps = {"created_at": time, "updated_at": time}
+        rows = [
+            {"playlist_id": int(key[1:]), "description": text, **stamps}
+            for key, text in descriptions.items()
+        ]
+        delivery = {"playlists": input_frame(spark, "playlists", rows)}
+        store_typed_inputs(layer("silver"), delivery, now, whole)
+        columns = ["playlist_id", "description", "month(created_at)", "month(updated_at)"]
+        return rows_of(layer("silver")["playlists"].read().selectExpr(*columns))
+
+    first = deliver(then, p1="one", p2="two", p3=None)
+    assert deliver(sent, p4="new") == [*first, (4, "new", 6, 6)]
+    assert layer("silver")["playlists"].last_written().count() == 1
+
+    with stopped_before_publishing("playlists"):
+        deliver(sent, p1="lost")
+    merged = [(1, "one", 1, 1), (2, None, 1, 10), (3, None, 1, 1), (4, "new", 6, 6)]
+    for _ in range(2):
+        assert deliver(sent, p2=None, p3=None) == merged
+        assert layer("silver")["playlists"].version == 3
+    assert deliver(sent, whole=["playlists"], p1="one") == merged[:1]

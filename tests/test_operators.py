@@ -55,6 +55,19 @@ def test_interval_join_finds_exactly_the_covering_intervals(spark, chance, how):
     assert rows_of(joined.select("point", "span")) == in_order(wanted)
 
 
+def test_interval_join_stays_linear_on_one_key_with_dense_short_intervals(spark):
+    numbers, tick = spark.range(200_000), "timestamp_millis(id * 100)"
+    joined = interval_join(
+        numbers.selectExpr("1 AS key", "id AS point", f"{tick} AS moment"),
+        numbers.selectExpr("1 AS key", "id AS span", f"{tick} AS opens", f"{tick} AS closes"),
+        ["key"],
+        at="moment",
+        start="opens",
+        end="closes",
+    )
+    assert tuple(joined.selectExpr("count(*)", "count_if(point = span)").first()) == (200_000,) * 2
+
+
 def test_previous_values_are_carried_through_slices_that_have_none(spark, chance, many_slices):
     keys = [chance.choice([5] * 12 + list(range(9))) for _ in range(600)]
     rows = [(key, n, n if chance.random() < 0.01 or n < 9 else None) for n, key in enumerate(keys)]

@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.support import settings
+from watchlake.layers import Layer
 from watchlake.model import DEFINITIONS, Model
+from watchlake.operators.frames import compute_once
 from watchlake.operators.joins import lookup
+from watchlake.plans.silver_load import load_silver
 
 # Treats kilobytes as a cluster treats gigabytes, and nothing as small enough to broadcast.
 AS_IF_LARGE = {
@@ -44,6 +47,26 @@ def test_logs_are_pruned_filtered_at_the_scan_and_parsed_once(spark, model):
     assert plan.count("RLIKE(timestamp_inicio") == 1
 
 
+@pytest.mark.parametrize("name", ["ad_impressions", "daily_platform_metrics"])
+def test_logs_and_impression_times_are_parsed_once_per_query(model, name):
+    rows = model[name].select("*")
+    rows.toArrow()
+    executed = plan_of(rows).partition("== Initial Plan ==")[0]
+    assert executed.count("RLIKE(timestamp_inicio") == executed.count("RLIKE(impression_time") == 1
+
+
+def test_a_load_and_its_quarantine_share_one_parse(spark, data_dir, monkeypatch):
+    parsed = []
+    monkeypatch.setattr(
+        "watchlake.operators.screening.compute_once",
+        lambda raw, typed: parsed.append(raw.columns[0]) or compute_once(raw, typed),
+    )
+    raw, silver = Model(spark, f"{data_dir}/sf0.001"), Layer.one_off(spark, "silver")
+    load_silver(raw, silver, ["streaming_sessions", "ad_impressions"])
+    assert parsed.count("raw_log_id") == parsed.count("raw_impression_id") == 1
+    assert not silver.quarantine("raw_streaming_logs").read().isEmpty()
+
+
 def test_a_hit_title_and_a_shared_account_are_split_over_tasks(spark, model):
     logs = model["raw_streaming_logs"].repartition(8).selectExpr(
         "* EXCEPT (user_id, content_id)",

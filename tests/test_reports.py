@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, rows_of
@@ -11,6 +12,7 @@ from watchlake.model import Model
 from watchlake.reports import queries
 from watchlake.reports.pack import report
 from watchlake.serving.queries import view_playback_history, view_user_profile
+from watchlake.sources.plain_files import save_plain
 
 
 @pytest.mark.parametrize(
@@ -40,3 +42,17 @@ def test_reports_follow_the_as_of_day(spark, awkward_dir):
 def test_a_report_about_now_does_not_fall_back_on_the_clock(spark, awkward_dir):
     with pytest.raises(ValueError, match="as-of"):
         report(Model(spark, awkward_dir), "report_weekly_trend")
+
+
+def test_saving_again_leaves_plain_folders_with_only_the_new_rows(spark, tmp_path):
+    output = str(tmp_path)
+    save_plain(spark, output, {"bi/full": spark.range(5), "bi/emptied": spark.range(5)})
+    with pytest.raises(Exception, match="on purpose"):
+        failing = spark.range(1).selectExpr("string(raise_error('on purpose')) AS id")
+        save_plain(spark, output, {"bi/full": spark.range(1), "bi/emptied": failing})
+    assert pq.read_table(tmp_path / "bi" / "full").num_rows == 5
+
+    save_plain(spark, output, {"bi/full": spark.range(7, 9), "bi/emptied": spark.range(0)})
+    everything = spark.read.option("recursiveFileLookup", "true").parquet(f"{output}/bi")
+    assert rows_of(everything) == rows_of(pq.read_table(tmp_path / "bi" / "full")) == [(7,), (8,)]
+    assert pq.read_table(tmp_path / "bi" / "emptied").column_names == ["id"]

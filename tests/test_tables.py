@@ -13,7 +13,13 @@ from tests.support import frame, rows_of, settings, stopped_before_publishing
 from watchlake.operators.constraints import ConstraintViolation
 from watchlake.scratch import materialize, scratch_folder, temporary_scratch
 from watchlake.sources import writes
-from watchlake.sources.tables import PARTITION_UNIT_SETTING, Layout, Table, days_of
+from watchlake.sources.tables import (
+    MOST_SMALL_PARTS,
+    PARTITION_UNIT_SETTING,
+    Layout,
+    Table,
+    days_of,
+)
 
 DATED = Layout(key=("name",), day="day")
 JANUARY = [("a", date(2024, 1, 1)), ("b", date(2024, 1, 31))]
@@ -95,6 +101,29 @@ def test_days_at_the_ends_of_the_calendar_can_be_addressed(spark, path):
     table = Table(spark, path, Layout(day="date(moment)"))
     table.append(rows)
     assert table.read(days_of(rows)).count() == 2
+    assert [table.read_since(day).count() for day in days_of(rows)] == [2, 1]
+
+
+def test_reading_since_a_day_opens_no_earlier_period(spark, path, dated):
+    table = Table(spark, path, DATED)
+    table.append(dated([*JANUARY, *FEBRUARY, ("d", None)]))
+    assert rows_of(table.read_since("2024-01-31")) == [*JANUARY[1:], *FEBRUARY]
+    assert len(table.read_since("2024-02-01").inputFiles()) == 1
+
+
+def test_compaction_bounds_the_folders_of_a_period_and_brings_no_news(spark, path, dated):
+    table, names = Table(spark, path, DATED), [f"n{n:02d}" for n in range(MOST_SMALL_PARTS + 3)]
+    table.append(dated(FEBRUARY))
+    (quiet_month,) = table.parts
+    for name in names:
+        table.append(dated([(name, date(2024, 1, 1))]), {"source": 1})
+        absorbed = table.version
+        table.compact()
+        assert len(table.parts) <= MOST_SMALL_PARTS + 1 and quiet_month in table.parts
+        assert not table.written_after(absorbed).inputFiles()
+        assert Table(spark, path).version == table.version
+    assert rows_of(table.read().select("name")) == [("c",), *zip(names)]
+    assert table.progress == {"source": 1}
 
 
 def test_ids_are_unique_kept_and_rising(spark, path, many_slices):

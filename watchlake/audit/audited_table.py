@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchlake.audit.entities import Entity
 from watchlake.operators.changes import EDIT_ORDER, replay_edits
 from watchlake.operators.frames import empty_frame, exprs, first_per_key
 from watchlake.operators.joins import lookup
-from watchlake.operators.merge import missing_rows
-from watchlake.scratch import temporary_scratch
+from watchlake.operators.merge import merged_rows
+from watchlake.scratch import materialize, temporary_scratch
 from watchlake.sources import writes
 from watchlake.sources.tables import Layout, Table
 
+# After this many deliveries the revisions of the edited rows are folded into one row per key.
+MOST_REVISIONS = 32
+
+_ORDER = f"struct({', '.join(EDIT_ORDER)})"
+
 
 class AuditedTable:
     """Three stored tables in one folder.
@@ -21,7 +27,8 @@ class AuditedTable:
     journal: every edit seen, with whether it applied and the row's JSON images around it. It is
         only ever appended to. When a late edit alters the effect of newer ones, these get a
         further entry, and the entry with the highest `revision` counts.
-    current: the latest values of every row, with a mark on the deleted ones.
+    current: the latest values of the edited rows, with a mark on the deleted ones. A delivery
+        appends a row per changed key; here too the highest `revision` counts.
 
     Each follows from those before it and notes how far it has got, so a stop between two writes
     is made up for by the next call.
@@ -43,25 +50,29 @@ class AuditedTable:
         """Record a delivery of edits and bring the current rows up to date."""
         self.record(edits)
         self._merge_journal()
+        if len(self.current.parts) > MOST_REVISIONS:
+            self.current.replace(self._latest())
+            self.journal.compact()
 
     @temporary_scratch()
     def record(self, edits: DataFrame) -> None:
-        """Add a delivery to the journal, replaying only its keys and those newly loaded."""
+        """Add a delivery to the journal, replaying its keys from the time of its earliest edit.
+
+        Older entries aren't read, as file statistics rule them out. Only after new starting rows,
+        which may alter any edit of their keys, does the replay begin at the starting rows.
+        """
         key, values = self.entity.key, list(self.entity.values)
         edits = edits.selectExpr(
             "edit_id", key, "operation_type", *values, "changed_by", "changed_at"
         )
-        known = None
+        before, known = self.starting.read(), None
         if self.journal.exists:
-            known = self._entries(self._keys_of(edits, self._loaded_since(self.journal)))
+            before, known = self._rewound(edits)
             edits = edits.unionByName(known.selectExpr(*edits.columns))
 
-        replayed = replay_edits(self.starting.read(), edits.distinct(), key, values)
-        entries = self.entity.with_images(replayed)
-        if known is not None:
-            entries = missing_rows(known, entries, ["edit_id", "applied", "old_data"])
+        entries = self.entity.with_images(replay_edits(before, edits.distinct(), key, values))
         self.journal.append(
-            entries.selectExpr("*", f"{self.journal.version + 1} AS revision"),
+            _news(entries, known).selectExpr("*", f"{self.journal.version + 1} AS revision"),
             {"starting": self.starting.version},
         )
 
@@ -76,48 +87,79 @@ class AuditedTable:
             return nothing
         return self._entries().where("applied").selectExpr(*nothing.columns)
 
+    def edited(self) -> DataFrame:
+        """The rows to which an edit has applied. One that `is_deleted` has its last values."""
+        return self._latest().where("effective_edits > 0").drop("revision")
+
+    def all_rows(self) -> DataFrame:
+        """The edited rows and the starting rows of all other keys."""
+        edited = self.edited()
+        unedited = self.starting.read().join(edited, self.entity.key, "left_anti")
+        return edited.union(unedited.selectExpr("*", "false", "0L", "timestamp(NULL)"))
+
     def state(self) -> DataFrame:
         """Every key that ever existed, with null values if it `is_deleted`."""
         values = (f"IF(is_deleted, NULL, {name}) AS {name}" for name in self.entity.values)
-        return self.current.read().selectExpr(
+        return self.all_rows().selectExpr(
             self.entity.key, *values, "is_deleted", "effective_edits", "updated_at"
         )
 
     def rows(self) -> DataFrame:
         """The rows that exist now, with the time of their last edit."""
-        return self.current.read().where("NOT is_deleted").drop("is_deleted", "effective_edits")
+        return self.all_rows().where("NOT is_deleted").drop("is_deleted", "effective_edits")
 
-    def _merge_journal(self) -> None:
-        """Work out the row of every key with new entries; the first time, of every key."""
-        key, touched = self.entity.key, None
-        unedited = self.starting.read().selectExpr(
-            "*", "false AS is_deleted", "0L AS effective_edits", "timestamp(NULL) AS updated_at"
+    def _rewound(self, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows from which a delivery is replayed, and the entries that follow those rows."""
+        key, values = self.entity.key, list(self.entity.values)
+        if (absorbed := self.journal.progress["starting"]) < self.starting.version:
+            keys = edits.select(key).union(self.starting.written_after(absorbed).select(key))
+            return self.starting.read(), self._entries(keys.distinct())
+
+        self._merge_journal()
+        known = materialize(self._entries_since(edits), "entries")
+        # A row was the old image of its first applied entry or, without one, as it is now.
+        undone = first_per_key(known.where("applied"), [key], _ORDER)
+        as_then = undone.where("old_data IS NOT NULL").selectExpr(
+            key, f"inline(array(from_json(old_data, '{self.entity.values_schema}')))"
         )
+        as_now = self.rows().join(edits, key, "left_semi").join(undone, key, "left_anti")
+        return as_then.union(as_now.select(key, *values)), known
+
+    def _merge_journal(self) -> None:
+        """Append the row of every key with new entries."""
+        key, absorbed = self.entity.key, self.current.progress.get("journal", 0)
+        if not any(part.version > absorbed for part in self.journal.parts):
+            return
         if self.current.exists:
-            new_entries = self.journal.written_after(self.current.progress["journal"])
-            touched = self._keys_of(new_entries, self._loaded_since(self.current))
-            unedited = unedited.join(touched, key, "left_semi").unionByName(
-                self.current.read().join(touched, key, "left_anti")
-            )
-        edited = self._outcomes(self._entries(touched))
-        self.current.replace(
-            unedited.join(edited, key, "left_anti").unionByName(edited),
-            progress={"starting": self.starting.version, "journal": self.journal.version},
-        )
+            new_entries = self.journal.written_after(absorbed)
+            gains = new_entries.groupBy(key).agg(*exprs("sum(gain) AS gain"))
+            stored = self._latest().join(gains, key, "left_semi").drop("revision")
+            redone = self._outcomes(self._entries_since(new_entries)).drop("effective_edits")
+            counted = F.expr("coalesce(effective_edits, 0) + gain")
+            rows = merged_rows(stored, redone, [key], redone.columns).join(gains, key)
+            rows = rows.withColumn("effective_edits", counted).drop("gain")
+        else:
+            rows = self._outcomes(self._entries())
+        revised = rows.selectExpr("*", f"{self.journal.version} AS revision")
+        self.current.append(revised, {"journal": self.journal.version})
+
+    def _latest(self) -> DataFrame:
+        rows = self.current.read()
+        is_folded = len(self.current.parts) == 1
+        return rows if is_folded else first_per_key(rows, [self.entity.key], "-revision")
 
     def _outcomes(self, entries: DataFrame) -> DataFrame:
         """Per key, what its last applied edit left. A deleted row keeps its last values."""
         values = self.entity.values
         last_values = f"""IF(operation_type = 'DELETE',
             from_json(old_data, '{self.entity.values_schema}'), struct({", ".join(values)}))"""
-        order = f"struct({', '.join(EDIT_ORDER)})"
         return (
             entries.where("applied")
             .groupBy(self.entity.key)
             .agg(
                 *exprs(
-                    f"max_by({last_values}, {order}) AS latest",
-                    f"max_by(operation_type, {order}) = 'DELETE' AS is_deleted",
+                    f"max_by({last_values}, {_ORDER}) AS latest",
+                    f"max_by(operation_type, {_ORDER}) = 'DELETE' AS is_deleted",
                     "count(*) AS effective_edits",
                     "max(changed_at) AS updated_at",
                 )
@@ -125,9 +167,9 @@ class AuditedTable:
             .selectExpr(self.entity.key, "latest.*", "is_deleted", "effective_edits", "updated_at")
         )
 
-    def _entries(self, keys: DataFrame | None = None) -> DataFrame:
+    def _entries(self, keys: DataFrame | None = None, condition: str = "true") -> DataFrame:
         """The entry that counts for each edit, of all keys or of some."""
-        entries = self.journal.read()
+        entries = self.journal.read().where(condition)
         if keys is not None:
             entries = lookup(entries, keys, [self.entity.key], "left_semi")
         if self.journal.version == 1:
@@ -135,8 +177,20 @@ class AuditedTable:
         # An edit has one time; naming it here lets a filter on time reach the files.
         return first_per_key(entries, ["edit_id", "changed_at"], "-revision")
 
-    def _loaded_since(self, follower: Table) -> DataFrame:
-        return self.starting.written_after(follower.progress["starting"])
-
-    def _keys_of(self, some: DataFrame, others: DataFrame) -> DataFrame:
-        return some.select(self.entity.key).union(others.select(self.entity.key)).distinct()
+    def _entries_since(self, edits: DataFrame) -> DataFrame:
+        """The entries of these edits' keys from the earliest of the edits on."""
+        (earliest,) = edits.selectExpr("coalesce(unix_micros(min(changed_at)), 0)").first()
+        keys = edits.select(self.entity.key).distinct()
+        return self._entries(keys, f"changed_at >= timestamp_micros({earliest})")
+
+
+def _news(entries: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The entries that aren't known as they are, each with its `gain` in applied edits."""
+    if known is None:
+        return entries.selectExpr("*", "int(applied) AS gain")
+    earlier = known.selectExpr("edit_id", "applied AS had_applied", "old_data AS had_replaced")
+    return (
+        entries.join(earlier, "edit_id", "left")
+        .where("NOT (applied <=> had_applied AND old_data <=> had_replaced)")
+        .selectExpr(*entries.columns, "int(applied) - coalesce(int(had_applied), 0) AS gain")
+    )

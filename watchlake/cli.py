@@ -11,30 +11,37 @@ from pyspark.sql import DataFrame, SparkSession
 from watchlake.audit.entities import ENTITIES
 from watchlake.bronze.ingest import ingest_text, text_profile
 from watchlake.gold.dimensions import CALENDAR
-from watchlake.layers import Layer
 from watchlake.plans.warehouse import STAGES, Warehouse
+from watchlake.quality.totals import control_totals
 from watchlake.ready_made import ready_made_queries
 from watchlake.reports.pack import save_reports
+from watchlake.serving import export as exports
 from watchlake.session import build_session
 from watchlake.sources import text_files
-from watchlake.sources.inputs import RAW_TABLES, read_delivery
+from watchlake.sources.inputs import RAW_TABLES, TYPED_TABLES, read_delivery
 from watchlake.streaming.advertising import AttributionStream, HourlyCtrStream
 from watchlake.streaming.edits import EditStream
-from watchlake.streaming.playback import DailyMetricsStream, SessionStream
+from watchlake.streaming.playback import DailyMetricsStream
 from watchlake.streaming.runner import StreamJob
+from watchlake.streaming.warehouse import WarehouseStream
 
 _AD_STREAMS = {"hourly_ad_ctr": HourlyCtrStream, "attribution": AttributionStream}
-_PLAYBACK_STREAMS = {"sessions": SessionStream, "daily_metrics": DailyMetricsStream}
 _FEEDS = {entity.feed: entity for entity in ENTITIES.values()}
 
 
 def build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Carry a folder of deliveries through all layers, or resume a build that stopped."""
     warehouse = Warehouse(spark, args.warehouse, tuple(args.calendar))
-    warehouse.build(args.input_dir, args.stop_after)
+    warehouse.build(args.input_dir, args.stop_after, args.whole)
     return warehouse.build_log.read().orderBy("finished_at", ascending=False)
 
 
+def calendar(spark: SparkSession, args: Namespace) -> None:
+    """Widen the date dimension, and fill in the facts of the new days."""
+    first, last = map(date.fromisoformat, (args.first_day, args.last_day))
+    Warehouse(spark, args.warehouse).extend_calendar(first, last)
+
+
 def inventory(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the rows of every table, view and aggregate."""
     return Warehouse(spark, args.warehouse).inventory()
@@ -61,7 +68,13 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 def reports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save all reports as of a day."""
     model = Warehouse(spark, args.warehouse).settled_model()
-    return save_reports(model, args.as_of, Layer(spark, args.output_dir))
+    return save_reports(model, args.as_of, args.output_dir)
+
+
+def export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write what an audience may read as plain Parquet folders."""
+    model = Warehouse(spark, args.warehouse).settled_model()
+    return control_totals(exports.export(model, args.audience, args.output_dir))
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -96,8 +109,10 @@ def _stream_job(warehouse: Warehouse, name: str) -> StreamJob:
     spark, path = warehouse.spark, f"{warehouse.root}/streams/{name}"
     if name in _AD_STREAMS:
         return _AD_STREAMS[name](spark, path)
-    if name in _PLAYBACK_STREAMS:
-        return _PLAYBACK_STREAMS[name](spark, path, **warehouse.silver.read("users", "content"))
+    if name == "sessions":
+        return WarehouseStream(warehouse)
+    if name == "daily_metrics":
+        return DailyMetricsStream(spark, path, **warehouse.silver.read("users", "content"))
     entity = _FEEDS[name]
     return EditStream(warehouse.audited(entity), warehouse.silver[entity.name].read())
 
@@ -119,7 +134,8 @@ def _parser() -> ArgumentParser:
         "table": list(RAW_TABLES),
         "format": list(text_files.READERS),
         "feed": list(_FEEDS),
-        "job": [*_PLAYBACK_STREAMS, *_AD_STREAMS, *_FEEDS],
+        "job": ["sessions", "daily_metrics", *_AD_STREAMS, *_FEEDS],
+        "audience": list(exports.AUDIENCES),
         "name": list(ready_made_queries()),
     }
     building = command(build, "warehouse", "input_dir")
@@ -127,6 +143,10 @@ def _parser() -> ArgumentParser:
     building.add_argument(
         "--calendar", nargs=2, type=date.fromisoformat, default=CALENDAR, metavar=("FIRST", "LAST")
     )
+    building.add_argument(
+        "--whole", nargs="+", choices=list(TYPED_TABLES), default=(), help="drop undelivered rows"
+    )
+    command(calendar, "warehouse", "first_day", "last_day")
     command(inventory, "warehouse")
     command(ingest, "warehouse", "table", "format", "path")
     command(edit, "warehouse", "feed", "input_dir")
@@ -136,6 +156,7 @@ def _parser() -> ArgumentParser:
     command(reports, "warehouse", "output_dir").add_argument(
         "--as-of", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD"
     )
+    command(export, "warehouse", "audience", "output_dir")
     command(sql, "warehouse", "statement")
     streaming = command(stream, "warehouse", "job", "landing_dir")
     streaming.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")

@@ -7,3 +7,6 @@ AS_OF = date(2024, 9, 30)
 
 # Where history is cut in two: replayed loads first see what came before, and models train on it.
 CUT = date(2024, 9, 1)
+
+# The first and last day to which a replayed load widens the calendar.
+WIDER_CALENDAR = (date(2023, 1, 1), date(2031, 12, 31))

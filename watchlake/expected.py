@@ -11,11 +11,30 @@ DuckDB divides decimals in floating point, so they write a rounded quotient `a /
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from functools import cache
 from pathlib import Path
 
+from watchlake.defaults import CUT
+from watchlake.sources.inputs import RAW_TABLES, TYPED_TABLES, arrival_time
+
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
+# Statements that are another one with some of the tables beneath it replaced.
+_VARIANTS = {
+    "build_warehouse_before_cut": (
+        "build_warehouse",
+        {
+            name: f"FROM main.{name} WHERE {arrival_time(name)} < TIMESTAMPTZ '{CUT} 00:00:00Z'"
+            for name in (*RAW_TABLES, *TYPED_TABLES)
+        },
+    ),
+    "control_totals_of_two_loads": (
+        "control_totals",
+        {"chosen_registrations": "SELECT user_key AS raw_id FROM first_loads_of_users"},
+    ),
+}
+
 
 @cache
 def statements() -> dict[str, str]:
@@ -24,13 +43,17 @@ def statements() -> dict[str, str]:
     return {file.stem: file.read_text(encoding="utf-8") for file in files}
 
 
-def expected_sql(name: str) -> str:
+def expected_sql(name: str, replaced: Mapping[str, str] | None = None) -> str:
     """A statement that needs only the input tables: those it reads become its WITH clause."""
-    steps = ",\n".join(f"{step} AS (\n{statements()[step]})" for step in _steps_to(name))
+    known = {**statements(), **dict.fromkeys(_VARIANTS, ""), **(replaced or {})}
+    steps = ",\n".join(
+        f"{step} AS (\n{expected_sql(*_VARIANTS[step]) if step in _VARIANTS else known[step]})"
+        for step in _steps_to(name, known)
+    )
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
-def _steps_to(name: str) -> list[str]:
-    read = [table for table in _TABLE_NAME.findall(statements()[name]) if table in statements()]
-    earlier = [step for table in read for step in _steps_to(table)]
+def _steps_to(name: str, known: Mapping[str, str]) -> list[str]:
+    read = dict.fromkeys(table for table in _TABLE_NAME.findall(known[name]) if table in known)
+    earlier = [step for table in read for step in _steps_to(table, known)]
     return list(dict.fromkeys([*earlier, name]))

@@ -7,12 +7,15 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_LONGEST_HEADER = 4096
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._jvm = spark._jvm
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -21,14 +24,32 @@ class Folder:
         """The last path parts of everything that matches a glob pattern, in order."""
         return [status.getPath().getName() for status in self._matching(pattern)]
 
-    def read_last(self, pattern: str) -> str | None:
-        """The text of the last file by name that matches a glob pattern, if there is one."""
-        found = self._matching(pattern)
-        if not found:
-            return None
-        with closing(self._fs.open(found[-1].getPath())) as stream:
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._new_path(self._root, name))
+
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._fs.getContentSummary(self._new_path(self._root, name)).getLength()
+
+    def read(self, name: str) -> str:
+        with closing(self._fs.open(self._new_path(self._root, name))) as stream:
             return stream.readAllBytes().decode()
 
+    def first_line(self, name: str) -> bytes:
+        """A text file's header up to its line feed, decompressed if its suffix names a codec."""
+        file = self._new_path(self._root, name)
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec, raw = codecs(self._fs.getConf()).getCodec(file), self._fs.open(file)
+        with closing(codec.createInputStream(raw) if codec else raw) as stream:
+            return bytes(stream.readNBytes(_LONGEST_HEADER)).partition(b"\n")[0]
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is free; raise `FileExistsError` if it is taken."""
+        target = self._new_path(self._root, new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._new_path(self._root, name), target):
+            raise FileExistsError(target.toString())
+
     def create(self, name: str, content: str | bytes) -> None:
         """Make a file appear whole or not at all; raise `FileExistsError` if the name is taken."""
         target = self._new_path(self._root, name)

@@ -89,3 +89,22 @@ def date_coverage(dim_date: DataFrame, sessions: DataFrame) -> DataFrame:
     return dim_date.join(daily, "full_date", "left").selectExpr(
         *dim_date.columns, "coalesce(count, 0) AS total_sessions"
     )
+
+
+def fact_coverage(
+    dim_date: DataFrame, activity: DataFrame, popularity: DataFrame, ads: DataFrame
+) -> DataFrame:
+    """The calendar with each day's rows and main measure in each of the three facts."""
+    facts = (
+        (activity, "activity_date", "activity_rows", "total_sessions"),
+        (popularity, "activity_date", "popularity_rows", "total_views"),
+        (ads, "impression_date", "ad_rows", "total_impressions"),
+    )
+    covered = dim_date
+    for fact, day, rows, measure in facts:
+        totals = exprs(f"count(*) AS {rows}", f"sum({measure}) AS {measure}")
+        daily = fact.groupBy(*exprs(f"{day} AS full_date")).agg(*totals)
+        covered = covered.join(daily, "full_date", "left")
+    _, _, row_counts, measures = zip(*facts)
+    figures = (f"coalesce({name}, 0) AS {name}" for name in (*row_counts, *measures))
+    return covered.selectExpr(*dim_date.columns, *figures)

@@ -77,7 +77,7 @@ def upsert_dim_content(spark: SparkSession, input_dir: str, cut: date = CUT) ->
     """Store the content dimension as of the cut, then merge in new rows and corrected titles."""
     model, gold = Model(spark, input_dir), Layer.scratch(spark, "gold")
     load_gold(model.arrived_before(cut, "raw_catalog_data"), gold, ["dim_content"])
-    titles = edited_table(model, CONTENT).current.read().select("content_key", "title")
+    titles = edited_table(model, CONTENT).all_rows().select("content_key", "title")
     retitled = model["content"].drop("title").join(titles, "content_key")
     merged = load_gold(model.using(content=retitled), gold, ["dim_content"])
     return merged["dim_content"].selectExpr(
@@ -94,6 +94,6 @@ def upsert_dim_content(spark: SparkSession, input_dir: str, cut: date = CUT) ->
 
 
 def _loaded(model: Model, table: str) -> DataFrame:
-    gold = Layer.scratch(model.spark, "gold")
+    gold = Layer.one_off(model.spark, "gold")
     load_gold(model, gold, [table])
     return plain_rows(gold[table])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.files import Folder
@@ -9,12 +12,13 @@ from watchlake.scratch import scratch_folder
 from watchlake.session import configure
 from watchlake.silver.advertising import AD_KEY, IMPRESSION_DAY
 from watchlake.silver.playback import SESSION_DAY, SESSION_KEY
-from watchlake.sources.inputs import ARRIVAL_TIME, RAW_TABLES, serial_id
+from watchlake.sources.inputs import ARRIVAL_TIME, RAW_TABLES, TYPED_TABLES, serial_id
 from watchlake.sources.tables import Layout, Table
 
 _ARRIVAL_DAY = f"CAST({ARRIVAL_TIME} AS DATE)"
 
-# Only tables that grow with events are partitioned. A table that is not listed needs no layout.
+# Only tables that grow with events are partitioned, and by day if a load replaces single days of
+# them. A table that is not listed needs no layout.
 LAYOUTS = {
     # Bronze
     "user_registrations": Layout(("raw_id",)),
@@ -41,7 +45,10 @@ LAYOUTS = {
     "ad_impressions": Layout(
         ("raw_impression_id", *AD_KEY, *SESSION_KEY), IMPRESSION_DAY, "ad_impression_id", 14001
     ),
+    "typed_logs": Layout(("raw_log_id",)),
     "typed_impressions": Layout(("raw_impression_id",), IMPRESSION_DAY),
+    "lasting_sessions": Layout(SESSION_KEY),
+    **{name: Layout((serial_id(name),)) for name in TYPED_TABLES},
     **{f"quarantined_{name}": Layout((serial_id(name),)) for name in RAW_TABLES},
     # Gold
     "dim_date": Layout(("full_date",)),
@@ -50,14 +57,14 @@ LAYOUTS = {
     "dim_content": Layout(("content_key",)),
     "dim_devices": Layout(("device_type",)),
     "dim_genres": Layout(("genre_name",)),
-    "fact_user_activity": Layout(day="activity_date"),
-    "fact_content_popularity": Layout(day="activity_date"),
-    "fact_ad_performance": Layout(day="impression_date"),
+    "fact_user_activity": Layout(day="activity_date", unit="day"),
+    "fact_content_popularity": Layout(day="activity_date", unit="day"),
+    "fact_ad_performance": Layout(day="impression_date", unit="day"),
     # Aggregates
     "monthly_user_activity": Layout(("user_key", "activity_month"), "activity_month"),
     "content_popularity_by_genre": Layout(("genre_name", "content_type")),
     "ad_performance_metrics": Layout(AD_KEY),
-    "daily_platform_metrics": Layout(("metric_date",), "metric_date"),
+    "daily_platform_metrics": Layout(("metric_date",), "metric_date", unit="day"),
     "daily_viewer_summaries": Layout(("day",), "day"),
     "genre_viewer_summaries": Layout(("day", "genre_name"), "day"),
 }
@@ -66,9 +73,10 @@ LAYOUTS = {
 class Layer:
     """A folder of tables: `layer["users"]`. A table is opened once, on first use."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, layouts: Mapping[str, Layout] = LAYOUTS):
         self.spark = configure(spark)
         self.path = path.rstrip("/")
+        self._layouts = layouts
         self._opened: dict[str, Table] = {}
 
     @classmethod
@@ -76,9 +84,15 @@ class Layer:
         """A new, empty layer in the cluster's shared working folder."""
         return cls(spark, scratch_folder(spark, label))
 
+    @classmethod
+    def one_off(cls, spark: SparkSession, label: str) -> Layer:
+        """A scratch layer without partitions, for tables that are written once and read whole."""
+        whole = {name: replace(layout, day=None) for name, layout in LAYOUTS.items()}
+        return cls(spark, scratch_folder(spark, label), whole)
+
     def __getitem__(self, name: str) -> Table:
         if name not in self._opened:
-            table = Table(self.spark, f"{self.path}/{name}", LAYOUTS.get(name, Layout()))
+            table = Table(self.spark, f"{self.path}/{name}", self._layouts.get(name, Layout()))
             self._opened.setdefault(name, table)
         return self._opened[name]
 

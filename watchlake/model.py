@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.gold import dimensions, facts
 from watchlake.insights import sketches
+from watchlake.operators.frames import reusable
 from watchlake.scratch import materialize
 from watchlake.serving import aggregates, views
 from watchlake.session import configure, run_together
 from watchlake.silver import accounts, advertising, catalog, playback
-from watchlake.sources.inputs import ARRIVAL_TIME, INPUTS, read_input
+from watchlake.sources.inputs import INPUTS, arrival_time, read_input
 from watchlake.sources.tables import Table
 
 # Each table's function, followed by the tables that it takes. One that takes none gets the session.
@@ -29,7 +31,7 @@ SILVER = {
     "content_genres": (catalog.content_genres, "raw_catalog_data", "content"),
     "content_artists": (catalog.content_artists, "raw_catalog_data", "content"),
     "devices": (playback.devices, "raw_streaming_logs"),
-    "streaming_sessions": (playback.sessions, "raw_streaming_logs", "users", "content"),
+    "streaming_sessions": (playback.sessions, "typed_logs", "users", "content"),
     "ad_campaigns": (advertising.campaigns, "raw_ad_impressions"),
     "ads": (advertising.ads, "raw_ad_impressions"),
     "ad_impressions": (
@@ -112,7 +114,9 @@ SUMMARIES = {
 }
 
 INTERMEDIATE = {
+    "typed_logs": (playback.typed_logs, "raw_streaming_logs"),
     "typed_impressions": (advertising.typed_impressions, "raw_ad_impressions"),
+    "lasting_sessions": (playback.lasting_sessions, "streaming_sessions"),
     "viewings": (aggregates.viewings, "streaming_sessions"),
     "content_totals": (
         views.content_totals,
@@ -137,6 +141,17 @@ def upstream_of(*names: str) -> set[str]:
     return direct | upstream_of(*direct) if direct else direct
 
 
+def _is_early(name: str, day: date) -> str:
+    return f"{arrival_time(name)} < TIMESTAMP '{day}'"
+
+
+class Overlaid(NamedTuple):
+    """A stored table whose rows pass through a function as they are read."""
+
+    table: Table
+    overlay: Callable[[DataFrame], DataFrame]
+
+
 class Model:
     """All tables by name, as lazy DataFrames: `model["fact_user_activity"]`.
 
@@ -149,7 +164,7 @@ class Model:
         self,
         spark: SparkSession,
         input_dir: str | None = None,
-        given: Mapping[str, DataFrame | Table | Model] | None = None,
+        given: Mapping[str, DataFrame | Table | Overlaid | Model] | None = None,
     ):
         self.spark = configure(spark)
         self._input_dir = input_dir
@@ -164,14 +179,23 @@ class Model:
     def compute(self, name: str) -> DataFrame:
         """A table as it follows from its sources, even if one of that name was given."""
         function, *sources = DEFINITIONS[name]
-        return function(*(self[source] for source in sources)) if sources else function(self.spark)
+        return function(*self.together(*sources)) if sources else function(self.spark)
+
+    def together(self, *names: str) -> list[DataFrame]:
+        """Tables for one plan. If several would work out the sessions, that is done once."""
+        pending = [name for name in names if name not in self._given]
+        readers = sum("streaming_sessions" in {name, *upstream_of(name)} for name in pending)
+        if readers < 2 or "streaming_sessions" in self._given:
+            return [self[name] for name in names]
+        shared = self.using(streaming_sessions=reusable(self["streaming_sessions"]))
+        return shared.using(users=self, content=self).together(*names)
 
     def stored(self, name: str) -> Table | None:
         """The stored table that was given under a name, if any."""
         table = self._given.get(name)
         return table if isinstance(table, Table) else None
 
-    def using(self, **tables: DataFrame | Table | Model) -> Model:
+    def using(self, **tables: DataFrame | Table | Overlaid | Model) -> Model:
         """A model in which these tables are given too, and what depends on them follows suit."""
         return Model(self.spark, self._input_dir, {**self._given, **tables})
 
@@ -179,15 +203,22 @@ class Model:
         """A model in which these tables stay as they are here, whatever is given later."""
         return self.using(**{name: self._given.get(name, self) for name in names})
 
-    def arrived_before(self, day: date, *raw_tables: str) -> Model:
-        """A model that sees only the rows of these raw tables that had arrived by a day's start."""
-        is_early = f"{ARRIVAL_TIME} < TIMESTAMP '{day}'"
-        return self.using(**{name: self[name].where(is_early) for name in raw_tables})
+    def arrived_before(self, day: date, *inputs: str) -> Model:
+        """A model that sees only the rows of these inputs that had arrived by a day's start."""
+        return self.using(**{name: self[name].where(_is_early(name, day)) for name in inputs})
 
-    def arrived_since(self, day: date, *raw_tables: str) -> Model:
+    def arrived_since(self, day: date, *inputs: str) -> Model:
         """The rows that `arrived_before` leaves out, those without an arrival time included."""
-        is_late = f"({ARRIVAL_TIME} < TIMESTAMP '{day}') IS NOT TRUE"
-        return self.using(**{name: self[name].where(is_late) for name in raw_tables})
+        late = {name: self[name].where(f"({_is_early(name, day)}) IS NOT TRUE") for name in inputs}
+        return self.using(**late)
+
+    def since(self, day: date, name: str) -> Model:
+        """A model that, if the table is stored by time, opens only its periods from a day on."""
+        given = self._given.get(name)
+        table, overlay = given if isinstance(given, Overlaid) else (given, lambda rows: rows)
+        if not isinstance(table, Table) or table.layout.day is None:
+            return self
+        return self.using(**{name: overlay(table.read_since(str(day)))})
 
     def of_user(self, user_key: int | None) -> Model:
         """A model in which all that is computed from `users` covers one user; all if None."""
@@ -206,6 +237,8 @@ class Model:
             given = self._given[name]
             if isinstance(given, Model):
                 return given[name]
+            if isinstance(given, Overlaid):
+                return given.overlay(given.table.read())
             return given.read() if isinstance(given, Table) else given
         if name in DEFINITIONS:
             return self.compute(name)

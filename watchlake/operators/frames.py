@@ -51,6 +51,16 @@ def compute_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return fence(added, list(columns))
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """The same rows behind a shuffle, which every branch of one plan then reads instead of them.
+
+    Spark reuses a shuffle only between branches that need the same rows and columns from it. Packed
+    behind a generator, as in `fence`, they always do.
+    """
+    packed = rows.selectExpr("array(struct(*)) AS packed")
+    return packed.repartition("packed").selectExpr("inline(packed)")
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The row with the lowest `order` per key; rows that tie must be equal.
 

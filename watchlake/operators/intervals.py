@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-BUCKET_SECONDS = 6 * 3600
+from watchlake.operators.frames import reusable
 
-# An interval that spans more buckets than this is copied only to those that hold a point.
-_FEW_BUCKETS = 16
+# Per class of interval, the seconds that its longest lasts and the width of its buckets in seconds.
+# Longer intervals, and those without an end, form a last class in which all time is one bucket.
+LENGTH_CLASSES = ((120, 60), (4 * 86400, 6 * 3600))
 
 
 def interval_join(
@@ -22,48 +22,39 @@ def interval_join(
     start: str,
     end: str,
     how: str = "left",
-    all_short: bool = False,
-    bucket_seconds: int = BUCKET_SECONDS,
+    classes: Sequence[tuple[int, int]] = LENGTH_CLASSES,
 ) -> DataFrame:
     """Pair each point with every interval of its key that has `start <= at <= end`.
 
-    An interval without an end never closes. `how` is 'left' or 'inner'.
+    An interval without an end never closes. `how` is 'left' or 'inner'. Each side is computed once.
 
     A join on the key alone would compare all points of a hot key with all its intervals. Here time
-    is cut into buckets that join the key, so a point meets only intervals that reach its bucket.
-    Pass `all_short` if every interval has an end and spans few buckets: it saves the pass over
-    both sides that places long intervals.
+    is cut into buckets that join the key, with a width that suits each interval's length. A point
+    looks into its bucket of every class, so a fair share of the intervals that it meets cover it.
     """
 
-    def bucket(moment: str) -> str:
-        return f"unix_seconds({moment}) div {bucket_seconds}"
+    def buckets(moment: str) -> str:
+        return f"array({', '.join(f'unix_seconds({moment}) div {w}' for _, w in classes)}, 0L)"
 
-    points = points.selectExpr("*", f"{bucket(at)} AS _bucket")
-    spans = intervals.where(f"{start} <= coalesce({end}, {start})").selectExpr(
-        "*", f"{bucket(start)} AS _first", f"{bucket(end)} AS _last"
+    length = f"unix_seconds({end}) - unix_seconds({start})"
+    fits = " ".join(f"WHEN {length} <= {most} THEN {n}" for n, (most, _) in enumerate(classes))
+    reached = f"sequence({buckets(start)}[_class], {buckets(end)}[_class])"
+    placed = (
+        intervals.where(f"{start} <= coalesce({end}, {start})")
+        .selectExpr("*", f"CASE {fits} ELSE {len(classes)} END AS _class")
+        .selectExpr("*", f"explode({reached}) AS _bucket")
     )
-    if all_short:
-        placed = _in_every_bucket(spans)
-    else:
-        is_long = f"_last IS NULL OR _last - _first >= {_FEW_BUCKETS}"
-        placed = _in_every_bucket(spans.where(f"NOT ({is_long})")).unionByName(
-            _in_occupied_buckets(spans.where(is_long), points, key)
-        )
-
-    renamed = {name: f"_interval_{name}" for name in (*key, "_bucket")}
-    conditions = [f"{name} = {other}" for name, other in renamed.items()]
-    conditions += [f"{start} <= {at}", f"({end} IS NULL OR {at} <= {end})"]
-    joined = points.join(placed.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
-    return joined.drop("_bucket", "_first", "_last", *renamed.values())
-
-
-def _in_every_bucket(spans: DataFrame) -> DataFrame:
-    return spans.selectExpr("*", "explode(sequence(_first, _last)) AS _bucket")
 
+    def matches(some_points: DataFrame) -> DataFrame:
+        return (
+            some_points.selectExpr("*", f"posexplode({buckets(at)}) AS (_class, _bucket)")
+            .join(placed, [*key, "_class", "_bucket"])
+            .where(f"{start} <= {at} AND ({end} IS NULL OR {at} <= {end})")
+        )
 
-def _in_occupied_buckets(spans: DataFrame, points: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each copy but the first and last yields a match, so the work follows the result's size."""
-    occupied = points.select(*key, "_bucket").distinct()
-    return spans.join(occupied, list(key)).where(
-        "_first <= _bucket AND (_last IS NULL OR _bucket <= _last)"
-    )
+    if how == "inner":
+        joined = matches(points)
+    else:
+        points = reusable(points)
+        joined = points.join(matches(points.select(*key, at).distinct()), [*key, at], how)
+    return joined.select(*points.columns, *(name for name in intervals.columns if name not in key))

@@ -26,3 +26,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     same_key = " AND ".join(f"{name} <=> {other}" for name, other in renamed.items())
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(same_key), how)
     return joined.drop(*renamed.values())
+
+
+def naming_any(rows: DataFrame, **tables: DataFrame) -> DataFrame:
+    """The rows in which any of the named columns has a value that its table has, in one pass."""
+    marked = rows
+    for column, table in tables.items():
+        marks = table.select(column).distinct().selectExpr(column, f"true AS _names_{column}")
+        marked = lookup(marked, marks, [column], "left")
+    return marked.where(" OR ".join(f"_names_{column}" for column in tables)).select(rows.columns)

@@ -27,6 +27,12 @@ def unreadable(column: str, typed: str) -> Fault:
     return Fault(column, "unreadable", f"{column} IS NOT NULL AND {typed} IS NULL")
 
 
+def rejected_rows(screened: DataFrame) -> DataFrame:
+    """The faulty raw rows among screened ones, each with its `faults`."""
+    rows = screened.where("is_faulty").select("rejected.*")
+    return rows.selectExpr("* EXCEPT (faults)", "array_compact(faults) AS faults")
+
+
 @dataclass(frozen=True)
 class Screen:
     """The one statement of what makes a table's rows fit, shared by loads and quality reports.
@@ -45,13 +51,21 @@ class Screen:
 
     def rejected(self, raw: DataFrame) -> DataFrame:
         """The faulty rows, whole, with an array `faults` that lists all that is wrong."""
+        return rejected_rows(self.screened(raw))
+
+    def screened(self, raw: DataFrame, *columns: str) -> DataFrame:
+        """Sound and faulty rows in one pass: the columns (SQL), `is_faulty` and `rejected`."""
         findings = ", ".join(
             f"IF({fault.condition}, named_struct('column_name', '{fault.column}',"
             f" 'raw_value', {fault.column}, 'reason', '{fault.reason}'), NULL)"
             for fault in self.faults
         )
-        faulty = self._examined(raw).where(self._is_faulty)
-        return faulty.selectExpr(*raw.columns, f"array_compact(array({findings})) AS faults")
+        whole = f"struct({', '.join(raw.columns)}, array({findings}) AS faults)"
+        return self._examined(raw).selectExpr(
+            *columns,
+            f"{self._is_faulty} AS is_faulty",
+            f"IF({self._is_faulty}, {whole}, NULL) AS rejected",
+        )
 
     def labelled(self, raw: DataFrame) -> DataFrame:
         """All rows with `screened_out`: 'no_identifier', 'quarantined', or null if accepted."""

@@ -47,6 +47,14 @@ class Backlog:
     def is_empty(self) -> bool:
         return self.is_known and self._absorbed == self.progress
 
+    def has_news(self, *names: str) -> bool:
+        """False if it is known that none of these sources has gained a row."""
+        return not self.is_known or any(
+            part.version > self._absorbed[name]
+            for name in names
+            for part in self._tables[name].parts
+        )
+
     def new(self, name: str) -> DataFrame:
         """The source's rows that are yet to be absorbed: all of them if that isn't known."""
         if not self.is_known:
@@ -88,7 +96,7 @@ def _stale_days(model: Model, backlog: Backlog, name: str) -> list[str]:
     sources = sources_of(name)
     dated = {**_EVENT_TIMES, "dim_date": "full_date"}
     stale = [backlog.new(source).select(dated[source]) for source in sources if source in dated]
-    if "content_genres" in sources:
+    if "content_genres" in sources and backlog.has_news("content_genres"):
         new_links = backlog.new("content_genres")
         reshelved = model["streaming_sessions"].join(new_links, "content_key", "left_semi")
         stale.append(reshelved.select("start_ts"))

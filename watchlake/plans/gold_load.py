@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 
 from watchlake.gold.dimensions import CALENDAR, dim_date
 from watchlake.layers import Layer
-from watchlake.model import GOLD, Model
+from watchlake.model import GOLD, Model, sources_of
 from watchlake.operators.constraints import require_parents
-from watchlake.plans.backlog import pending_rows
+from watchlake.plans.backlog import Backlog, pending_rows
 from watchlake.session import run_together
 from watchlake.sources import writes
+from watchlake.sources.tables import Table
 
 # The columns of a stored dimension row that a load overwrites; the others keep their first value.
 OVERWRITTEN = {
@@ -57,10 +58,10 @@ def load_gold(
     """
 
     def load_dimension(name: str) -> None:
-        rows = dim_date(silver.spark, *calendar) if name == "dim_date" else silver.compute(name)
         if name in OVERWRITTEN:
-            writes.upsert(gold[name], rows, None if overwrite_all else OVERWRITTEN[name])
+            _merge_dimension(silver, gold[name], None if overwrite_all else OVERWRITTEN[name])
         else:
+            rows = dim_date(silver.spark, *calendar) if name == "dim_date" else silver.compute(name)
             writes.insert_missing(gold[name], writes.stamped(rows, gold[name]))
 
     dimensions = [name for name in tables if name not in FACT_DIMENSIONS]
@@ -71,6 +72,19 @@ def load_gold(
     return silver.using(**gold.tables())
 
 
+def _merge_dimension(silver: Model, table: Table, overwrite: Collection[str] | None) -> None:
+    backlog = Backlog(table, silver, sources_of(table.name))
+    if backlog.is_empty and overwrite is not None:
+        return
+    playback = Backlog(table, silver, ["streaming_sessions"])
+    if playback.is_known:
+        # A user's stored last day stands in for all their earlier sessions.
+        earlier = table.read().selectExpr("user_key", "timestamp(last_activity_date) AS start_ts")
+        later = playback.new("streaming_sessions").select(earlier.columns)
+        silver = silver.using(streaming_sessions=earlier.union(later))
+    writes.upsert(table, silver.compute(table.name), overwrite, backlog.progress)
+
+
 def _load_fact(model: Model, gold: Layer, name: str) -> None:
     if pending := pending_rows(model, gold[name]):
         gold[name].replace(*pending, check=partial(_check_keys, gold, name))

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from watchlake.defaults import CUT, WIDER_CALENDAR
+from watchlake.gold.facts import fact_coverage
 from watchlake.layers import Layer
 from watchlake.model import GOLD, SILVER, Model, upstream_of
-from watchlake.operators.frames import row_counts
-from watchlake.plans.gold_load import load_gold
+from watchlake.operators.frames import row_counts, union_all
+from watchlake.plans.gold_load import FACT_DIMENSIONS, load_gold
 from watchlake.plans.silver_load import load_silver
 from watchlake.plans.warehouse import Warehouse
+from watchlake.quality.totals import control_totals
 from watchlake.scratch import scratch_folder
+from watchlake.serving.export import AUDIENCES, export
+from watchlake.sources.inputs import RAW_TABLES, TYPED_TABLES
 
 
 def load_silver_layer(
@@ -40,3 +47,40 @@ def build_warehouse(spark: SparkSession, input_dir: str, root: str | None = None
     resumed = Warehouse(spark, root)
     resumed.build(input_dir)
     return resumed.inventory()
+
+
+def extend_warehouse(spark: SparkSession, input_dir: str, cut: date = CUT) -> DataFrame:
+    """Build from what had arrived by the cut, add the rest in a second run, and total both."""
+    model, inputs = Model(spark, input_dir), (*RAW_TABLES, *TYPED_TABLES)
+    early, late = model.arrived_before(cut, *inputs), model.arrived_since(cut, *inputs)
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.take(f"{input_dir} before {cut}", {name: early[name] for name in inputs})
+    before = warehouse.inventory().selectExpr("layer", "object_name", "row_count AS rows_before")
+    warehouse.take(f"{input_dir} since {cut}", {name: late[name] for name in inputs})
+    return before.join(warehouse.totals(), ["layer", "object_name"])
+
+
+def extend_calendar(
+    spark: SparkSession, input_dir: str, calendar: tuple[date, date] = WIDER_CALENDAR
+) -> DataFrame:
+    """Load gold, widen its calendar, and show each day with the run that added it and its facts."""
+    needed = upstream_of(*GOLD) & set(SILVER)
+    silver = load_silver(Model(spark, input_dir), Layer.scratch(spark, "silver"), needed)
+    gold = Layer.scratch(spark, "gold")
+    load_gold(silver, gold)
+    load_gold(silver, gold, ["dim_date", *FACT_DIMENSIONS], calendar=calendar)
+    days = gold["dim_date"].read().withColumnRenamed("created_run", "added_in_run")
+    return fact_coverage(days.drop("created_at"), *gold.read(*FACT_DIMENSIONS).values())
+
+
+def export_gold(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build a warehouse, export it twice to one place, and total the files of the second export."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.build(input_dir)
+    model, output_dir = warehouse.settled_model(), output_dir or scratch_folder(spark, "export")
+    for _ in range(2):
+        exported = {audience: export(model, audience, output_dir) for audience in AUDIENCES}
+    return union_all(
+        control_totals(objects).selectExpr(f"'{audience}' AS audience", "*")
+        for audience, objects in exported.items()
+    )

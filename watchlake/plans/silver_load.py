@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,15 +12,16 @@ from pyspark.sql import functions as F
 from watchlake.layers import Layer
 from watchlake.model import SILVER, Model, sources_of
 from watchlake.operators.constraints import require_parents, require_unique
-from watchlake.operators.frames import exprs, union_all
-from watchlake.operators.joins import lookup
+from watchlake.operators.frames import exprs
+from watchlake.operators.joins import lookup, naming_any
+from watchlake.operators.screening import rejected_rows
 from watchlake.plans.backlog import Backlog, on_days
 from watchlake.session import run_together
 from watchlake.silver import playback
 from watchlake.silver.advertising import AD_KEY
 from watchlake.silver.screens import SCREENS
 from watchlake.sources import writes
-from watchlake.sources.inputs import serial_id
+from watchlake.sources.inputs import RAW_TABLES, serial_id
 from watchlake.sources.tables import Check, Table, days_of, is_on
 
 # Tables load side by side within a wave, and after all that they point to.
@@ -32,6 +34,7 @@ WAVES = (
         "artists_directors",
         "devices",
         "ad_campaigns",
+        "typed_logs",
         "typed_impressions",
     ),
     ("users", "content_genres", "content_artists", "ads"),
@@ -69,6 +72,16 @@ REJECTS_FROM = {
     "ad_impressions": "raw_ad_impressions",
 }
 
+# The two largest inputs are parsed once, into a table that feeds their load and their quarantine.
+TYPED_FORMS = {"raw_streaming_logs": "typed_logs", "raw_ad_impressions": "typed_impressions"}
+
+# What a later delivery may change in a stored row of an input that needs no cleaning.
+CHANGEABLE = {
+    "playlists": ("user_key", "playlist_name", "description"),
+    "playlist_items": ("playlist_id", "content_key", "item_position"),
+    "genre_tree": ("genre_name", "parent_genre_id"),
+}
+
 
 def load_silver(
     raw: Model, silver: Layer, tables: Collection[str] = tuple(SILVER), keep_rejects: bool = True
@@ -79,56 +92,73 @@ def load_silver(
     point to before they become visible. Faulty rows go to quarantine tables if `keep_rejects`.
 
     Given bronze tables, a later run finds by itself what has arrived since. Logs and impressions
-    may also be just the latest ones, but an old log then misses a user or content that comes late.
+    may also be just the latest ones.
     """
     if unknown := set(tables) - set(SILVER):
         raise ValueError(f"Not silver tables: {', '.join(sorted(unknown))}")
-    wanted = {*tables, "typed_impressions"} if "ad_impressions" in tables else set(tables)
+    sources = {source for name in tables for source in sources_of(name)}
+    wanted = {*tables, *sources.intersection(TYPED_FORMS.values())}
     screened = sorted({REJECTS_FROM[name] for name in wanted if name in REJECTS_FROM})
     waves = [names for wave in WAVES if (names := [name for name in wave if name in wanted])]
     for wave in waves:
         model = raw.using(**silver.tables())
-        jobs = [partial(_load_table, model, silver[name]) for name in wave]
+        jobs = [partial(_load_table, model, silver, name) for name in wave]
         if keep_rejects and wave is waves[-1]:
-            jobs += [partial(quarantine, raw, silver, name) for name in screened]
+            jobs += [partial(quarantine, model, silver, name) for name in screened]
         run_together(raw.spark, jobs)
     return raw.using(**silver.tables())
 
 
-def quarantine(raw: Model, silver: Layer, raw_table: str) -> None:
+def quarantine(model: Model, silver: Layer, raw_table: str) -> None:
     """Set the faulty rows of a raw table aside, each once, whole and with all its faults."""
+    source, faulty_rows = raw_table, SCREENS[raw_table].rejected
+    if raw_table in TYPED_FORMS and model.stored(TYPED_FORMS[raw_table]):
+        source, faulty_rows = TYPED_FORMS[raw_table], rejected_rows
     table = silver.quarantine(raw_table)
-    backlog = Backlog(table, raw, [raw_table])
+    backlog = Backlog(table, model, [source])
     if not backlog.is_empty:
-        rejected = SCREENS[raw_table].rejected(backlog.new(raw_table))
-        writes.insert_missing(table, rejected, backlog.progress)
+        writes.insert_missing(table, faulty_rows(backlog.new(source)), backlog.progress)
 
 
-def store_typed_inputs(silver: Layer, deliveries: Mapping[str, DataFrame]) -> None:
-    """Take in inputs that need no cleaning. Each delivery is the whole current table."""
-    jobs = [partial(silver[name].replace, rows) for name, rows in deliveries.items()]
-    run_together(silver.spark, jobs)
+def store_typed_inputs(
+    silver: Layer,
+    deliveries: Mapping[str, DataFrame],
+    now: datetime | None = None,
+    whole: Collection[str] = (),
+) -> None:
+    """Merge inputs that need no cleaning into their tables by key; a change is stamped with `now`.
+
+    Stored rows that a delivery lacks stay, unless it is named in `whole` as the entire table.
+    """
+
+    def store(name: str) -> None:
+        table, delivery = silver[name], deliveries[name]
+        writes.merge_delivery(table, delivery, CHANGEABLE[name], now)
+        if name in whole:
+            table.replace(table.read().join(delivery, serial_id(name), "left_semi"))
 
+    run_together(silver.spark, [partial(store, name) for name in deliveries])
 
-def _load_table(model: Model, table: Table) -> None:
+
+def _load_table(model: Model, silver: Layer, name: str) -> None:
     special = {
         "artists_directors": _load_artists,
         "streaming_sessions": _load_sessions,
-        "ad_impressions": _load_impressions,
+        "ad_impressions": partial(_load_impressions, silver),
     }
-    backlog = Backlog(table, model, sources_of(table.name))
+    backlog = Backlog(silver[name], model, sources_of(name))
     if not backlog.is_empty:
-        special.get(table.name, _load_missing_rows)(model, table, backlog)
+        special.get(name, _load_missing_rows)(model, silver[name], backlog)
 
 
 def _load_missing_rows(model: Model, table: Table, backlog: Backlog) -> None:
-    """A table that is made from one raw table alone needs only the new rows of that."""
+    """A table that is made from one other alone needs only the new rows of that."""
     sources, serial_ids = sources_of(table.name), None
     if len(sources) == 1:
-        (raw_table,) = sources
-        model = model.using(**{raw_table: backlog.new(raw_table)})
-        if table.layout.key == (serial_id(raw_table),):
-            serial_ids = model[raw_table].select(serial_id(raw_table))
+        (source,) = sources
+        model = model.using(**{source: backlog.new(source)})
+        if source in RAW_TABLES and table.layout.key == (serial_id(source),):
+            serial_ids = model[source].select(serial_id(source))
     rows = writes.stamped(model.compute(table.name), table)
     writes.insert_missing(table, rows, backlog.progress, _check_for(table, model), serial_ids)
 
@@ -146,60 +176,57 @@ def _load_sessions(model: Model, table: Table, backlog: Backlog) -> None:
         _load_missing_rows(model, table, backlog)
 
 
-def _load_impressions(model: Model, table: Table, backlog: Backlog) -> None:
+def _load_impressions(silver: Layer, model: Model, table: Table, backlog: Backlog) -> None:
     """A late session, user or content replaces a row that had null in its place."""
     days, sessions = None, model["streaming_sessions"]
     if backlog.is_known:
         days = _stale_impression_days(model, backlog)
-        may_reach_other_days = f"NOT date(end_ts) <=> {playback.SESSION_DAY}"
-        sessions = sessions.where(f"{is_on(playback.SESSION_DAY, days)} OR {may_reach_other_days}")
+        _load_table(model, silver, "lasting_sessions")
+        lasting = writes.plain_rows(silver["lasting_sessions"])
+        sessions = model.stored("streaming_sessions").read(days).select(lasting.columns)
+        sessions = sessions.union(lasting.where(f"NOT {is_on(playback.SESSION_DAY, days)}"))
     narrowed = on_days(model, days, "typed_impressions").using(streaming_sessions=sessions)
     check = _check_for(table, model, streaming_sessions=sessions)
     writes.synchronize(table, narrowed.compute(table.name), days, backlog.progress, check)
 
 
 def _new_sessions(model: Model, backlog: Backlog) -> DataFrame:
-    """The sessions with a new log, else a new user, else a new content. None can be stored yet."""
+    """The sessions with a new log, a new user or a new content. None can be stored yet."""
     users, content = model["users"], model["content"]
+    sessions = playback.sessions(backlog.new("typed_logs"), users, content)
+    if not backlog.has_news("users", "content"):
+        return sessions
     new_users, new_content = backlog.new("users"), backlog.new("content")
-
-    def old_logs_naming(rows: DataFrame, column: str) -> DataFrame:
-        ids = rows.selectExpr(f"source_{column} AS {column}")
-        return backlog.old("raw_streaming_logs").join(ids, column, "left_semi")
-
-    return union_all(
-        [
-            playback.sessions(backlog.new("raw_streaming_logs"), users, content),
-            playback.sessions(old_logs_naming(new_users, "user_id"), new_users, content),
-            playback.sessions(
-                old_logs_naming(new_content, "content_id"), backlog.old("users"), new_content
-            ),
-        ]
+    old_logs = naming_any(
+        backlog.old("typed_logs"), source_user_id=new_users, source_content_id=new_content
     )
+    of_old_logs = playback.sessions(old_logs, users, content)
+    return sessions.union(naming_any(of_old_logs, user_key=new_users, content_key=new_content))
 
 
 def _stale_impression_days(model: Model, backlog: Backlog) -> list[str]:
     """The days of new impressions, and of old ones that a new row of another table concerns."""
-    old = backlog.old("typed_impressions")
-    pair = ["user_key", "content_key"]
-    new_spans = (
-        backlog.new("streaming_sessions")
-        .groupBy(*pair)
-        .agg(
+    concerned = [backlog.new("typed_impressions").where("NOT is_faulty")]
+    if backlog.has_news("ads", "users", "content"):
+        concerned.append(
+            naming_any(
+                backlog.old("typed_impressions").where("NOT is_faulty"),
+                source_ad_id=backlog.new("ads"),
+                source_user_id=backlog.new("users"),
+                source_content_id=backlog.new("content"),
+            )
+        )
+    new_sessions, pair = backlog.new("streaming_sessions"), ["user_key", "content_key"]
+    if start_days := days_of(new_sessions.select("start_ts")):
+        new_spans = new_sessions.groupBy(*pair).agg(
             *exprs(
                 "min(start_ts) AS earliest",
                 "IF(count(end_ts) = count(*), max(end_ts), NULL) AS latest",
             )
         )
-    )
-    within_span = F.expr("impression_ts BETWEEN earliest AND coalesce(latest, impression_ts)")
-    concerned = [
-        backlog.new("typed_impressions"),
-        old.join(backlog.new("ads"), "source_ad_id", "left_semi"),
-        old.join(backlog.new("users"), "source_user_id", "left_semi"),
-        old.join(backlog.new("content"), "source_content_id", "left_semi"),
-        lookup(model["ad_impressions"], new_spans, pair).where(within_span),
-    ]
+        within_span = F.expr("impression_ts BETWEEN earliest AND coalesce(latest, impression_ts)")
+        recent = model.stored("ad_impressions").read_since(start_days[0])
+        concerned.append(lookup(recent, new_spans, pair).where(within_span))
     return days_of(*(rows.select("impression_ts") for rows in concerned))
 
 

@@ -33,8 +33,9 @@ def row_outcomes(model: Model) -> DataFrame:
     users = model["users"].selectExpr("source_user_id AS user_id")
     content = model["content"].selectExpr("source_content_id AS content_id")
     calendar = model["dim_date"]
-    session_days = _calendar_outcomes(model["streaming_sessions"], SESSION_DAY, calendar)
-    impression_days = _calendar_outcomes(model["ad_impressions"], IMPRESSION_DAY, calendar)
+    sessions, impressions = model.together("streaming_sessions", "ad_impressions")
+    session_days = _calendar_outcomes(sessions, SESSION_DAY, calendar)
+    impression_days = _calendar_outcomes(impressions, IMPRESSION_DAY, calendar)
     logs_by_content = (
         _marked(raw["raw_streaming_logs"], users)
         .groupBy("screened_out", "user_id_known", "content_id")

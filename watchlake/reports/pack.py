@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
-from functools import partial
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from watchlake.layers import Layer
 from watchlake.model import Model
 from watchlake.operators.frames import row_counts
 from watchlake.quality import checks
 from watchlake.reports import advertising, audience, changes, content, platform
-from watchlake.session import run_together
+from watchlake.sources.plain_files import save_plain
 
 _AS_OF = "as_of"
 
@@ -63,20 +61,32 @@ REPORTS = {
     "check_anomalous_sessions": (checks.anomalous_sessions, "streaming_sessions"),
 }
 
+# How many days back from the as-of day a report on a dated aggregate can reach.
+_REACH = {
+    "report_last_week_kpis": 7,
+    "report_weekly_trend": 4 * 7,
+    "report_most_active_users": 30,
+    "report_user_monthly_trend": 30 + 6 * 31,
+}
+
 
 def report(model: Model, name: str, as_of: date | None = None) -> DataFrame:
-    """One report by name. Those about "now" need the as-of day."""
+    """One report by name. Those about "now" need the as-of day, and open only recent periods."""
     function, *arguments = REPORTS[name]
-    if as_of is None and _AS_OF in arguments:
+    tables = [argument for argument in arguments if argument != _AS_OF]
+    if _AS_OF not in arguments:
+        return function(*model.together(*tables))
+    if as_of is None:
         raise ValueError(f"{name} needs an as-of day")
-    return function(*(as_of if argument == _AS_OF else model[argument] for argument in arguments))
+    if name in _REACH:
+        model = model.since(as_of - timedelta(days=_REACH[name]), *tables)
+    return function(*model.together(*tables), as_of)
 
 
-def save_reports(model: Model, as_of: date, output: Layer) -> DataFrame:
-    """Save every report under its name, in place of an earlier one, and count the saved rows.
+def save_reports(model: Model, as_of: date, output_dir: str) -> DataFrame:
+    """Save every report as plain Parquet, in place of an earlier one, and count the saved rows.
 
     All reports are planned before the first runs, so they read the same versions of the tables.
     """
     planned = {name: report(model, name, as_of) for name in REPORTS}
-    run_together(model.spark, [partial(output[name].replace, planned[name]) for name in REPORTS])
-    return row_counts(output.read(*REPORTS), "report_name")
+    return row_counts(save_plain(model.spark, output_dir, planned), "report_name")

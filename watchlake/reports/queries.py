@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from watchlake.audit.entities import SUBSCRIPTIONS, USERS
 from watchlake.audit.feeds import recorded_history
 from watchlake.defaults import AS_OF
-from watchlake.layers import Layer
 from watchlake.model import Model
 from watchlake.reports import changes, platform
 from watchlake.reports.pack import report, save_reports
+from watchlake.scratch import scratch_folder
 from watchlake.serving.aggregates import daily_playback
 from watchlake.session import run_together
 
@@ -145,8 +145,7 @@ def run_report_pack(
         ],
     )
     state = shared.using(users_history=users_history, subscriptions_history=subscriptions_history)
-    output = Layer(spark, output_dir) if output_dir else Layer.scratch(spark, "reports")
-    return save_reports(state, as_of, output)
+    return save_reports(state, as_of, output_dir or scratch_folder(spark, "reports"))
 
 
 def _with_events_shared(model: Model) -> Model:

@@ -104,7 +104,7 @@ def refresh_monthly_activity_incremental(
 
 
 def _published(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    aggregates = Layer.scratch(spark, "aggregates")
+    aggregates = Layer.one_off(spark, "aggregates")
     refresh_aggregate(Model(spark, input_dir), aggregates, name)
     return aggregates[name].read().drop("total_seconds")
 

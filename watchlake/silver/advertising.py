@@ -70,8 +70,9 @@ def ads(raw_impressions: DataFrame) -> DataFrame:
 
 
 def typed_impressions(raw_impressions: DataFrame) -> DataFrame:
-    """One row per sound impression, typed but not linked yet."""
-    return screens.IMPRESSIONS.accepted(raw_impressions).selectExpr(
+    """Every impression with an ad id, parsed and screened but not linked yet."""
+    return screens.IMPRESSIONS.screened(
+        raw_impressions,
         "raw_impression_id",
         "ad_id AS source_ad_id",
         "user_id AS source_user_id",
@@ -106,8 +107,10 @@ def impressions(
     An impression without a known user, content or session stays, with nulls. Ads are joined
     last, so that their copies don't pass through the interval join.
     """
+    linked = with_user_and_content(typed.where("NOT is_faulty"), users, content, "left")
+    own_columns = ("raw_impression_id", "source_ad_id", "impression_ts", "ad_placement", "clicked")
     attributed = interval_join(
-        with_user_and_content(typed, users, content, "left"),
+        linked.select(*own_columns, "user_key", "content_key"),
         sessions.selectExpr(*SESSION_KEY, "start_ts", "end_ts"),
         ["user_key", "content_key"],
         at="impression_ts",

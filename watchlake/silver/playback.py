@@ -23,15 +23,15 @@ def devices(logs: DataFrame) -> DataFrame:
     return names.distinct().selectExpr("device_type", "CAST(NULL AS STRING) AS operating_system")
 
 
-def sessions(logs: DataFrame, users: DataFrame, content: DataFrame) -> DataFrame:
-    """One session per sound log and per user and content that have the log's source ids.
+def typed_logs(logs: DataFrame) -> DataFrame:
+    """Every log with both source ids, parsed and screened but not linked yet.
 
     The duration is the difference of the two clock readings as written, without their offsets.
-    Logs are typed before the joins, so that a shuffle moves numbers instead of texts.
     """
     start = written_micros("timestamp_inicio", "start_ts")
     end = written_micros("timestamp_fin", "end_ts")
-    playbacks = screens.LOGS.accepted(logs).selectExpr(
+    return screens.LOGS.screened(
+        logs,
         "raw_log_id",
         "user_id AS source_user_id",
         "content_id AS source_content_id",
@@ -41,11 +41,21 @@ def sessions(logs: DataFrame, users: DataFrame, content: DataFrame) -> DataFrame
         f"CAST(({end} - {start}) * 0.000001 AS DECIMAL(18, 2)) AS duration_seconds",
         "watched_pct",
     )
-    return with_user_and_content(playbacks, users, content, "inner").selectExpr(
+
+
+def sessions(typed: DataFrame, users: DataFrame, content: DataFrame) -> DataFrame:
+    """One session per sound log and per user and content that have the log's source ids."""
+    return with_user_and_content(typed.where("NOT is_faulty"), users, content, "inner").selectExpr(
         *SESSION_KEY, "device_type", "start_ts", "end_ts", "duration_seconds", "watched_pct"
     )
 
 
+def lasting_sessions(sessions: DataFrame) -> DataFrame:
+    """The few sessions that can cover a moment of a later day than their own."""
+    reaches_on = f"end_ts IS NULL OR date(end_ts) > {SESSION_DAY}"
+    return sessions.where(reaches_on).select(*SESSION_KEY, "start_ts", "end_ts")
+
+
 def with_user_and_content(
     events: DataFrame, users: DataFrame, content: DataFrame, how: str
 ) -> DataFrame:

@@ -103,6 +103,6 @@ def append_new_sessions(spark: SparkSession, input_dir: str, cut: date = CUT) ->
 
 
 def _loaded(spark: SparkSession, input_dir: str, table: str, *others: str) -> DataFrame:
-    silver = Layer.scratch(spark, "silver")
+    silver = Layer.one_off(spark, "silver")
     load_silver(Model(spark, input_dir), silver, [table, *others])
     return plain_rows(silver[table])

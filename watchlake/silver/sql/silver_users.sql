@@ -2,8 +2,6 @@ SELECT raw_id AS user_key, user_id AS source_user_id, trim(nombre, ' ') AS full_
        lower(trim(r.email, ' ')) AS email, nullif(trim(pais, ' '), '') AS country_name,
        plan_name, plan_price, instant AS registration_ts, true AS active
 FROM user_registrations r
-ANTI JOIN quarantine_bad_rows ON table_name = 'user_registrations' AND raw_row_id = raw_id
+JOIN chosen_registrations USING (raw_id)
 LEFT JOIN known_plans ON plan_name = trim(tipo_suscripcion, ' ')
 LEFT JOIN readable_times ON raw_text = fecha_registro
-WHERE user_id IS NOT NULL
-QUALIFY raw_id = min(raw_id) OVER (PARTITION BY lower(trim(r.email, ' ')))

@@ -129,6 +129,12 @@ def serial_id(name: str) -> str:
     return next(iter(INPUTS[name]))
 
 
+def arrival_time(name: str) -> str:
+    """The column that tells when a row of an input reached the platform."""
+    times = (ARRIVAL_TIME, "received_at", "added_at", "created_at")
+    return next(column for column in times if column in INPUTS[name])
+
+
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read the file or folder `<input_dir>/<name>.parquet` with its declared schema."""
     return configure(spark).read.schema(schema_of(name)).parquet(_location(input_dir, name))

@@ -8,6 +8,8 @@ nothing, a reader keeps the version it opened, and nothing is ever overwritten o
 from __future__ import annotations
 
 import json
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,9 +22,16 @@ from pyspark.sql.types import StructType
 from watchlake.files import Folder
 from watchlake.operators.frames import empty_frame, union_all
 
-# The time in one partition: 'month', the default, or 'day'. A table keeps the unit it began with.
+# The time in one partition where a layout leaves it open: 'month', the default, or 'day'.
 PARTITION_UNIT_SETTING = "spark.watchlake.partitionUnit"
 
+# Compaction lets a period keep this many folders below this size.
+MOST_SMALL_PARTS = 8
+SMALL_PART_BYTES = 256 * 2**20
+
+# The period that Spark gives to rows without a day.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 # Days in ISO form, such as '2024-09-30'. None stands for all days.
 Days = Collection[str] | None
 
@@ -36,7 +45,13 @@ Check = Callable[[DataFrame], None] | None
 def days_of(*moments: DataFrame) -> list[str]:
     """The distinct days in one-column frames of dates or times. The calendar bounds them."""
     days = union_all(frame.toDF("day").selectExpr("CAST(day AS DATE)") for frame in moments)
-    return sorted(day for (day,) in days.distinct().selectExpr("CAST(day AS STRING)").collect())
+    found = days.distinct().selectExpr("CAST(day AS STRING)").collect()
+    return sorted((day for (day,) in found if day is not None), key=_in_time)
+
+
+def _in_time(day: str) -> tuple[int, str]:
+    """A key that sorts days rightly even beyond the years of four digits."""
+    return int(day[:-6]), day[-5:]
 
 
 def is_on(day: str, days: Collection[str]) -> str:
@@ -52,12 +67,14 @@ class Layout:
     key: the columns that identify a row; null counts as a value.
     day: SQL for a row's date, if the table is partitioned by time.
     id_column: a number that the table gives each new row, starting at `first_id`.
+    unit: the time in one partition, 'day' or 'month'. A table keeps the unit it began with.
     """
 
     key: tuple[str, ...] = ()
     day: str | None = None
     id_column: str | None = None
     first_id: int = 1
+    unit: str | None = None
 
 
 class Part(NamedTuple):
@@ -82,7 +99,8 @@ class Table:
         self.name = self.path.rpartition("/")[2]
         self.layout = layout
         self._folder = Folder(spark, self.path)
-        self._adopt(json.loads(self._folder.read_last("_versions/*.json") or "{}"))
+        version = self._latest_version()
+        self._adopt(json.loads(self._folder.read(_version_file(version))) if version else {})
 
     @property
     def exists(self) -> bool:
@@ -92,6 +110,13 @@ class Table:
         """All rows, or those of some days; partitions without these days are not opened."""
         return self.written_up_to(self.version, days)
 
+    def read_since(self, day: str) -> DataFrame:
+        """The rows of a day and all later ones; earlier partitions are not opened."""
+        first = _in_time(self._period_of(day))
+        dated = [part for part in self.parts if part.period != _NO_DAY]
+        rows = self._scan([part for part in dated if _in_time(part.period) >= first])
+        return rows.where(f"{self.layout.day} >= DATE '{day}'")
+
     def written_up_to(self, version: int, days: Days = None) -> DataFrame:
         """Like `read`, without the files that are newer than a version."""
         parts = self.parts if days is None else self._parts_holding(days)
@@ -120,11 +145,17 @@ class Table:
                 unused += [leaf for leaf in leaves or [folder] if leaf not in used]
         return [f"{self.path}/{folder}" for folder in unused]
 
-    def append(self, rows: DataFrame, progress: Progress = None, check: Check = None) -> None:
-        """Add rows, leaving all stored files as they are."""
+    def append(
+        self, rows: DataFrame, progress: Progress = None, check: Check = None, if_any: bool = False
+    ) -> None:
+        """Add rows, leaving all stored files as they are.
+
+        With `if_any`, a write that brings neither rows nor progress makes no new version, so that
+        the tables that follow this one have nothing to do.
+        """
         if self.exists:
             rows = self._scan([]).unionByName(rows, allowMissingColumns=True)
-        self._write(rows, self.parts, progress, check)
+        self._write(rows, self.parts, progress, check, if_any and self.exists)
 
     def replace(
         self, rows: DataFrame, days: Days = None, progress: Progress = None, check: Check = None
@@ -146,37 +177,71 @@ class Table:
             check and (lambda written: check(written.where(is_replaced))),
         )
 
-    def _write(self, rows: DataFrame, kept: list[Part], progress: Progress, check: Check) -> None:
-        version, next_id = self.version + 1, self._next_id()
-        written, schema = self._write_files(rows, version, next_id)
-        if check:
+    def compact(self) -> None:
+        """Rewrite the small folders of a period as one, wherever there are many.
+
+        The new folder counts as written when the newest of them was. So call this only once every
+        table that follows this one has absorbed it.
+        """
+        by_period = defaultdict(list)
+        for part in self.parts:
+            by_period[part.period].append(part)
+        merged = []
+        for parts in by_period.values():
+            if len(parts) > MOST_SMALL_PARTS:
+                small = [p for p in parts if self._folder.size(p.folder) < SMALL_PART_BYTES]
+                merged += small if len(small) > MOST_SMALL_PARTS else []
+        if merged:
+            rows, next_id = self._scan(merged), self._next_id()
+            rows = rows if self.layout.day else rows.hint("rebalance")
+            written, schema = self._write_files(rows, max(p.version for p in merged), next_id)
+            self._publish(sorted(set(self.parts) - set(merged)) + written, schema, next_id, None)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        kept: list[Part],
+        progress: Progress,
+        check: Check,
+        if_any: bool = False,
+    ) -> None:
+        next_id = self._next_id()
+        written, schema = self._write_files(rows, self.version + 1, next_id)
+        if if_any and self._scan(written, schema).isEmpty():
+            written = []
+            if (progress or {}).items() <= self.progress.items():
+                return
+        if check and written:
             check(self._scan(written, schema))
+        self._publish(kept + written, schema, next_id, progress)
+
+    def _publish(
+        self, parts: list[Part], schema: StructType, next_id: int, progress: Progress
+    ) -> None:
         state = {
-            "version": version,
+            "version": self.version + 1,
             "schema": schema.jsonValue(),
             "unit": self._unit,
             "ids_from": next_id,
-            "parts": kept + written,
+            "parts": parts,
             "progress": {**self.progress, **(progress or {})},
         }
-        self._folder.create(f"_versions/{version:010d}.json", json.dumps(state))
+        self._folder.create(_version_file(self.version + 1), json.dumps(state))
         self._adopt(state)
 
     def _write_files(
         self, rows: DataFrame, version: int, next_id: int
     ) -> tuple[list[Part], StructType]:
-        folder = f"v{version}-{uuid4().hex}"
+        folder = f"v{self.version + 1}-{uuid4().hex}"
         if self.layout.day is None:
             rows = self._with_ids(rows, next_id)
             rows.write.parquet(f"{self.path}/{folder}")
             return [Part(folder, version, "")], rows.schema
 
-        if self._unit == "day":
-            # Every task would write a file for every day. Rebalancing gathers a small day in one
-            # task and spreads a large one over many. Months are few enough to save that shuffle.
-            rows = rows.selectExpr("*", f"{self.layout.day} AS period").hint("rebalance", "period")
-        else:
-            rows = rows.selectExpr("*", f"trunc({self.layout.day}, 'month') AS period")
+        # Every task would write a file for every period. Rebalancing gathers a small period in one
+        # task and spreads a large one over many.
+        period = self.layout.day if self._unit == "day" else f"trunc({self.layout.day}, 'month')"
+        rows = rows.selectExpr("*", f"{period} AS period").hint("rebalance", "period")
         rows = self._with_ids(rows, next_id)
         rows.write.partitionBy("period").parquet(f"{self.path}/{folder}")
         parts = [
@@ -185,6 +250,17 @@ class Table:
         ]
         return parts, rows.drop("period").schema
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self._folder.has(_version_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect(range(1, beyond), False, beyond // 2, key=is_missing)
+
     def _next_id(self) -> int:
         """A number above every id ever given. Only the latest write has to be looked at."""
         if self.layout.id_column is None or not self.exists:
@@ -211,7 +287,8 @@ class Table:
         self.parts = [Part(*part) for part in state.get("parts", [])]
         self._schema = StructType.fromJson(state["schema"]) if state else None
         self._ids_from: int = state.get("ids_from", self.layout.first_id)
-        self._unit = state.get("unit") or self.spark.conf.get(PARTITION_UNIT_SETTING, "month")
+        unit = state.get("unit") or self.layout.unit
+        self._unit = unit or self.spark.conf.get(PARTITION_UNIT_SETTING, "month")
 
     def _scan(self, parts: list[Part], schema: StructType | None = None) -> DataFrame:
         schema = schema or self._schema
@@ -222,5 +299,12 @@ class Table:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{p.folder}" for p in parts))
 
     def _parts_holding(self, days: Collection[str]) -> list[Part]:
-        periods = {day if self._unit == "day" else f"{day[:-2]}01" for day in days}
+        periods = set(map(self._period_of, days))
         return [part for part in self.parts if part.period in periods]
+
+    def _period_of(self, day: str) -> str:
+        return day if self._unit == "day" else f"{day[:-2]}01"
+
+
+def _version_file(version: int) -> str:
+    return f"_versions/{version:010d}.json"

@@ -5,7 +5,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -51,10 +52,15 @@ def insert_missing(
             (lowest,) = serial_ids.toDF("id").selectExpr("min(id)").first()
             stored = stored.where(F.col(key[0]) >= lowest)
         rows = missing_rows(stored, rows, key)
-    table.append(rows, progress, check)
+    table.append(rows, progress, check, if_any=True)
 
 
-def upsert(table: Table, rows: DataFrame, overwrite: Collection[str] | None = None) -> None:
+def upsert(
+    table: Table,
+    rows: DataFrame,
+    overwrite: Collection[str] | None = None,
+    progress: Progress = None,
+) -> None:
     """Insert new keys, and set the `overwrite` columns, by default all, of stored ones.
 
     Every row of the batch gets a new `updated_at`, changed or not; `created_at` stays.
@@ -63,7 +69,32 @@ def upsert(table: Table, rows: DataFrame, overwrite: Collection[str] | None = No
     rows = stamped(stamped(rows, table), table, "updated")
     if table.exists:
         rows = merged_rows(table.read(), rows, table.layout.key, {*overwrite, *_UPDATED})
-    table.replace(rows)
+    table.replace(rows, progress=progress)
+
+
+def merge_delivery(
+    table: Table, delivery: DataFrame, values: Sequence[str], now: datetime | None = None
+) -> None:
+    """Insert new keys as delivered, and set the `values` of stored keys where they differ.
+
+    Such a change also sets `updated_at`, if the table has it, to `now`, by default the present. All
+    else stays, rows that the delivery lacks too. Unless a stored row changes, nothing is rewritten.
+    """
+    key, row = table.layout.key, f"struct({', '.join(values)})"
+    rows = delivery.selectExpr("*", f"{table.version + 1} AS created_run")
+    if not table.exists:
+        publish(table, rows)
+        return
+    unique_key(table)(delivery)
+    compared = null_safe_join(rows, table.read().selectExpr(*key, f"{row} AS _old"), key, "left")
+    news = compared.where(f"NOT _old <=> {row}")
+    if news.where("_old IS NOT NULL").isEmpty():
+        table.append(news.drop("_old"), if_any=True)
+        return
+    if "updated_at" in rows.columns:
+        stamp = F.current_timestamp() if now is None else F.lit(now)
+        news = news.withColumn("updated_at", F.nvl2("_old", stamp, "updated_at"))
+    table.replace(merged_rows(table.read(), news.drop("_old"), key, {*values, "updated_at"}))
 
 
 def synchronize(

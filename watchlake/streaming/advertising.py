@@ -12,8 +12,8 @@ from watchlake.quality.checks import LONGEST_SESSION_SECONDS
 from watchlake.scratch import materialize, temporary_scratch
 from watchlake.silver.advertising import IMPRESSION_DAY, timed_impressions
 from watchlake.silver.playback import SESSION_DAY
-from watchlake.sources.tables import Layout, Table, days_of
-from watchlake.streaming.runner import StreamJob, append_once, lacks
+from watchlake.sources.tables import Table, days_of
+from watchlake.streaming.runner import StreamJob, append_once, by_day, lacks
 
 
 class HourlyCtrStream(StreamJob):
@@ -23,7 +23,7 @@ class HourlyCtrStream(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.hours = Table(spark, f"{self.path}/hourly_ad_ctr", Layout(day="date(hour_start)"))
+        self.hours = Table(spark, f"{self.path}/hourly_ad_ctr", by_day("date(hour_start)"))
 
     def prepare(self, raw_impressions: DataFrame) -> DataFrame:
         return timed_impressions(raw_impressions).selectExpr(
@@ -53,18 +53,18 @@ class AttributionStream(StreamJob):
     """Matches impressions with the playbacks that cover them, whichever side arrives first.
 
     Both sides are kept. A batch appends the matches that involve one of its rows, and brings the
-    list of impressions without a match up to date for the days that it reaches. Every batch
-    writes each of the four tables once, so their versions go in step.
+    list of impressions without a match up to date for the days that it reaches.
     """
 
     inputs = ("raw_ad_impressions", "raw_streaming_logs")
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.playbacks = Table(spark, f"{self.path}/playbacks", Layout(day=SESSION_DAY))
-        self.impressions = Table(spark, f"{self.path}/impressions", Layout(day=IMPRESSION_DAY))
-        self.matches = Table(spark, f"{self.path}/matches", Layout(day=IMPRESSION_DAY))
-        self.unmatched = Table(spark, f"{self.path}/unmatched", Layout(day=IMPRESSION_DAY))
+        self.playbacks = Table(spark, f"{self.path}/playbacks", by_day(SESSION_DAY))
+        self.impressions = Table(spark, f"{self.path}/impressions", by_day(IMPRESSION_DAY))
+        self.matches = Table(spark, f"{self.path}/matches", by_day(IMPRESSION_DAY))
+        self.unmatched = Table(spark, f"{self.path}/unmatched", by_day(IMPRESSION_DAY))
+        self.appended = (self.playbacks, self.impressions, self.matches)
 
     def prepare(self, raw_impressions: DataFrame, logs: DataFrame) -> DataFrame:
         impressions = timed_impressions(raw_impressions).selectExpr("struct(*) AS impression")
@@ -93,11 +93,11 @@ class AttributionStream(StreamJob):
         if self.unmatched.exists:
             waiting = waiting.unionByName(self.unmatched.read(days))
         waiting = waiting.join(self.matches.last_written(), "raw_impression_id", "left_anti")
-        self.unmatched.replace(waiting, days, {"batch": number})
+        self.unmatched.replace(waiting, days, {"batch": number, "matches": self.matches.version})
 
     def result(self) -> DataFrame:
         """Matches and unmatched impressions as of the last batch that both have absorbed."""
-        matches = self.matches.written_up_to(self.unmatched.version)
+        matches = self.matches.written_up_to(self.unmatched.progress["matches"])
         return matches.unionByName(self.unmatched.read(), allowMissingColumns=True)
 
     def _new_matches(self, days: list[str]) -> DataFrame:
@@ -137,7 +137,6 @@ def _covered(impressions: DataFrame, playbacks: DataFrame) -> DataFrame:
         start="start_ts",
         end="covered_until",
         how="inner",
-        all_short=True,
     )
     return pairs.selectExpr(
         "raw_impression_id",

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchlake.functions.numbers import hours, percent_sum, rounded_ratio
+from watchlake.functions.numbers import hours, rounded_ratio
 from watchlake.layers import Layer
 from watchlake.operators.frames import exprs
-from watchlake.silver import playback, screens
+from watchlake.operators.screening import rejected_rows
+from watchlake.scratch import materialize, temporary_scratch
+from watchlake.silver import playback
 from watchlake.sources import writes
-from watchlake.sources.tables import Layout, Table, days_of
-from watchlake.streaming.runner import StreamJob, append_once, lacks
+from watchlake.sources.tables import Table, days_of
+from watchlake.streaming.runner import StreamJob, append_once, by_day, lacks
 
 
 class SessionStream(StreamJob):
-    """Appends the sessions of arriving logs to the silver table, and quarantines faulty logs."""
+    """Appends the sessions of arriving logs to a table of its own, and quarantines faulty logs.
+
+    Users and contents stay fixed. To feed a warehouse, use `streaming.warehouse` instead.
+    """
 
     inputs = ("raw_streaming_logs",)
 
@@ -24,14 +29,17 @@ class SessionStream(StreamJob):
         silver = Layer(spark, path)
         self.sessions = silver["streaming_sessions"]
         self.quarantine = silver.quarantine("raw_streaming_logs")
+        self.appended = (self.sessions, self.quarantine)
 
+    @temporary_scratch()
     def absorb(self, batch: DataFrame, number: int) -> None:
-        sessions = playback.sessions(batch, self.users, self.content)
+        typed = materialize(playback.typed_logs(batch), "typed_logs")
+        sessions = playback.sessions(typed, self.users, self.content)
         append_once(
             number,
             {
                 self.sessions: writes.stamped(sessions, self.sessions),
-                self.quarantine: screens.LOGS.rejected(batch),
+                self.quarantine: rejected_rows(typed),
             },
         )
 
@@ -42,8 +50,8 @@ class SessionStream(StreamJob):
 class DailyMetricsStream(StreamJob):
     """Keeps each day's exact active users, sessions, hours and completion current.
 
-    A batch is reduced to one row per user and day and appended. The days that it names are then
-    added up again from those rows.
+    A batch's sums are added to those of its days. It adds an active user unless `user_days`, which
+    has each user once per day, already lists them; that table is written second for this reason.
     """
 
     inputs = ("raw_streaming_logs",)
@@ -51,39 +59,48 @@ class DailyMetricsStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str, users: DataFrame, content: DataFrame):
         super().__init__(spark, path)
         self.users, self.content = users, content
-        self.user_days = Table(spark, f"{self.path}/user_days", Layout(day="metric_date"))
-        self.metrics = Table(spark, f"{self.path}/daily_metrics", Layout(day="metric_date"))
+        self.user_days = Table(spark, f"{self.path}/user_days", by_day("metric_date"))
+        self.metrics = Table(spark, f"{self.path}/daily_metrics", by_day("metric_date"))
+        self.appended = (self.user_days,)
 
+    @temporary_scratch()
     def absorb(self, batch: DataFrame, number: int) -> None:
-        sessions = playback.sessions(batch, self.users, self.content)
-        append_once(number, {self.user_days: _by_user_and_day(sessions)})
+        if not lacks(self.user_days, number):
+            return
+        sessions = playback.sessions(playback.typed_logs(batch), self.users, self.content)
+        activity = materialize(_by_user_and_day(sessions), "user_days")
+        days = days_of(activity.select("metric_date"))
+        newcomers = activity.select("metric_date", "user_key")
+        if self.user_days.exists:
+            newcomers = newcomers.join(self.user_days.read(days), newcomers.columns, "left_anti")
         if lacks(self.metrics, number):
-            days = days_of(self.user_days.last_written().select("metric_date"))
-            self.metrics.replace(_by_day(self.user_days.read(days)), days, {"batch": number})
+            counted = newcomers.selectExpr("metric_date", "1L AS users")
+            sums = activity.drop("user_key").unionByName(counted, allowMissingColumns=True)
+            if self.metrics.exists:
+                sums = sums.unionByName(self.metrics.read(days))
+            totals = exprs(*(f"sum({name}) AS {name}" for name in sums.columns[1:]))
+            self.metrics.replace(sums.groupBy("metric_date").agg(*totals), days, {"batch": number})
+        self.user_days.append(newcomers, {"batch": number})
 
     def result(self) -> DataFrame:
-        return self.metrics.read()
+        completion = rounded_ratio("percent_hundredths", "sessions * 100", precision=5)
+        return self.metrics.read().selectExpr(
+            "metric_date",
+            "users AS daily_active_users",
+            "sessions AS total_sessions",
+            "completed AS completed_sessions",
+            f"{hours('second_hundredths * 0.01')} AS total_hours_streamed",
+            f"{completion} AS avg_completion_rate",
+        )
 
 
 def _by_user_and_day(sessions: DataFrame) -> DataFrame:
+    """All sums are whole numbers, whose type doesn't widen however often they are added again."""
     return sessions.groupBy(*exprs(f"{playback.SESSION_DAY} AS metric_date", "user_key")).agg(
         *exprs(
             "count(*) AS sessions",
             f"count_if({playback.IS_COMPLETED}) AS completed",
-            "sum(duration_seconds) AS seconds",
-            f"{percent_sum('watched_pct')} AS watched_pct_sum",
-        )
-    )
-
-
-def _by_day(user_days: DataFrame) -> DataFrame:
-    completion = rounded_ratio("sum(watched_pct_sum)", "sum(sessions)", precision=5)
-    return user_days.groupBy("metric_date").agg(
-        *exprs(
-            "count(DISTINCT user_key) AS daily_active_users",
-            "sum(sessions) AS total_sessions",
-            "sum(completed) AS completed_sessions",
-            f"{hours('sum(seconds)')} AS total_hours_streamed",
-            f"{completion} AS avg_completion_rate",
+            "sum(bigint(duration_seconds * 100)) AS second_hundredths",
+            "sum(bigint(watched_pct * 100)) AS percent_hundredths",
         )
     )

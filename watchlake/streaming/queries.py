@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.audit.audited_table import AuditedTable
 from watchlake.audit.entities import USERS
+from watchlake.defaults import CUT
 from watchlake.model import Model
+from watchlake.operators.frames import union_all
+from watchlake.plans.warehouse import Warehouse
 from watchlake.scratch import scratch_folder
+from watchlake.sources.inputs import RAW_TABLES, TYPED_TABLES
 from watchlake.streaming.advertising import AttributionStream, HourlyCtrStream
 from watchlake.streaming.edits import EditStream
 from watchlake.streaming.playback import DailyMetricsStream, SessionStream
 from watchlake.streaming.replay import replay
+from watchlake.streaming.warehouse import WarehouseStream
 
 
 def stream_silver_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -42,3 +49,41 @@ def stream_user_edits(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every user after the change feed, deleted ones included."""
     audited = AuditedTable(spark, scratch_folder(spark, "stream"), USERS)
     return replay(EditStream(audited, Model(spark, input_dir)["users"]), input_dir)
+
+
+def stream_into_warehouse(spark: SparkSession, input_dir: str, cut: date = CUT) -> DataFrame:
+    """Stream all logs into a warehouse that has those before the cut, then load them once more.
+
+    Per day: the sessions that the history shows before the stream, after it and after the batch
+    load, and what the fact, the impressions and the daily figures say after the stream.
+    """
+    model, logs = Model(spark, input_dir), "raw_streaming_logs"
+    early = model.arrived_before(cut, logs)
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.take(input_dir, {name: early[name] for name in (*RAW_TABLES, *TYPED_TABLES)})
+    job = WarehouseStream(warehouse)
+    before, after_stream = job.result(), replay(job, input_dir)
+    streamed = job.opened().settled_model()
+    job.opened().take(input_dir, {logs: model[logs]})
+
+    daily = streamed["daily_platform_metrics"]
+    return _per_day(
+        sessions_before=before.selectExpr("playback_start", "1L"),
+        sessions_after_stream=after_stream.selectExpr("playback_start", "1L"),
+        sessions_after_batch=job.result().selectExpr("playback_start", "1L"),
+        fact_sessions=streamed["fact_user_activity"].select("activity_date", "total_sessions"),
+        attributed_impressions=streamed["ad_impressions"].selectExpr(
+            "impression_ts", "bigint(raw_log_id IS NOT NULL)"
+        ),
+        daily_active_users=daily.select("metric_date", "daily_active_users"),
+        total_ad_impressions=daily.select("metric_date", "total_ad_impressions"),
+    ).where("sessions_after_batch > 0")
+
+
+def _per_day(**figures: DataFrame) -> DataFrame:
+    """Frames of a time and a number, each summed per `metric_date` into the column of its name."""
+    labelled = union_all(
+        rows.toDF("time", "n").selectExpr("date(time) AS metric_date", f"'{name}' AS figure", "n")
+        for name, rows in figures.items()
+    )
+    return labelled.groupBy("metric_date").pivot("figure", list(figures)).sum("n").fillna(0)
