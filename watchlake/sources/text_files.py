@@ -6,11 +6,13 @@ was written if it doesn't fit the schema or has no serial id, and otherwise null
 
 from __future__ import annotations
 
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchlake.files import Folder
 from watchlake.functions import strict_json
 from watchlake.operators.frames import compute_once
 from watchlake.session import configure
@@ -18,6 +20,8 @@ from watchlake.sources.inputs import INPUTS, schema_of, serial_id
 
 _MICROSECOND_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _SOURCE_FILE = "_metadata.file_path AS source_file"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_OPEN_QUOTE_OVER_LINES = r'^(?:[^"]++|"(?:[^"]++|"")*+")*+"[^\n]*+\n\s*+\S'
 
 # RFC 4180 quoting. An unquoted empty field is null and a quoted one is the empty string. Naming
 # the line separator stops the parser from rewriting line breaks inside values.
@@ -25,14 +29,13 @@ _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    rows.write.options(**_CSV_DIALECT, timestampFormat=_MICROSECOND_TIMES).csv(path)
+def write_csv(rows: DataFrame, path: str, line_end: str = "\n") -> None:
+    rows.write.csv(path, **_CSV_DIALECT, lineSep=line_end, timestampFormat=_MICROSECOND_TIMES)
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
@@ -46,14 +49,18 @@ def json_lines(rows: DataFrame) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read CSV files whose header names the declared columns in order. Records end in LF.
+    """Read CSV files whose header names the declared columns in order.
 
+    Records end in LF or CRLF, as the first file's header does. After a quote that is out of place
+    or never closed nobody can tell where records end, so reading such a file fails with its name.
     Values may hold line breaks, so a file can't be split: deliver large tables as many files.
     """
     reader = configure(spark).read.schema(f"{schema_of(name)}, malformed_text string")
     records = reader.options(
         **_CSV_DIALECT,
+        lineSep=_line_end(spark, path),
         multiLine="true",
+        unescapedQuoteHandling="RAISE_ERROR",
         enforceSchema="false",
         columnNameOfCorruptRecord="malformed_text",
         # No field equals this, so a quoted empty string is not taken for null.
@@ -61,21 +68,37 @@ def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     ).csv(path)
     as_text = f"""to_csv(struct({", ".join(INPUTS[name])}), map('escape', '"'))"""
     without_id = f"IF({serial_id(name)} IS NULL, {as_text}, NULL)"
-    return records.selectExpr(
-        *INPUTS[name], _SOURCE_FILE, f"coalesce(malformed_text, {without_id}) AS malformed_text"
-    )
+    malformed = rf"""IF(malformed_text RLIKE r'{_OPEN_QUOTE_OVER_LINES}',
+        raise_error('A quote is never closed in ' || _metadata.file_path),
+        coalesce(malformed_text, {without_id}))"""
+    return records.selectExpr(*INPUTS[name], _SOURCE_FILE, f"{malformed} AS malformed_text")
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    for file in sorted(spark.read.text(path).inputFiles()):
+        folder, _, name = unquote(file).rpartition("/")
+        if header := Folder(spark, folder).first_line(name):
+            return "\r\n" if header.endswith(b"\r") else "\n"
+    return "\n"
 
 
 def read_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read files with one JSON object per line; blank lines are not records."""
+    """Read files with one JSON object per line; blank lines are not records.
+
+    A line is also malformed if storing it would lose or alter a value: if a field is undeclared or
+    repeated, or a text column holds anything but a string or null.
+    """
     lines = configure(spark).read.text(path).selectExpr("value", _SOURCE_FILE)
     records = compute_once(
         lines.where("trim(value) != ''"), {"parsed": strict_json.parse("value", schema_of(name))}
     )
     sound_id = strict_json.field("parsed", serial_id(name))
-    return records.selectExpr(
-        "parsed.fields.*", "source_file", f"IF({sound_id} IS NULL, value, NULL) AS malformed_text"
-    )
+    declared = f"array_intersect(json_object_keys(value), array{tuple(INPUTS[name])})"
+    # Without its strings a line has a colon per field, and no value but nulls and the serial id.
+    fits = rf"""exists(array(regexp_replace(value, r'{_JSON_STRING}', '')), bare ->
+        regexp_count(bare, ':') = size({declared}) AND regexp_count(bare, r':\s*+[^,}}n]') = 1)"""
+    malformed = f"IF({sound_id} IS NOT NULL AND {fits}, NULL, value)"
+    return records.selectExpr("parsed.fields.*", "source_file", f"{malformed} AS malformed_text")
 
 
 READERS = {"csv": read_csv, "json": read_json_lines}
