@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.audit.entities import USERS
 from watchlake.audit.feeds import recorded_history
-from watchlake.insights import accounts, engagement, genres, sketches
+from watchlake.defaults import AS_OF
+from watchlake.insights import accounts, concurrency, engagement, genres, retention, sketches
 from watchlake.layers import Layer
 from watchlake.model import Model
 from watchlake.plans.refresh import refresh_aggregate
@@ -24,6 +27,24 @@ def watch_time_by_plan_at_playback(spark: SparkSession, input_dir: str) -> DataF
     return engagement.watch_time_by_plan(model["streaming_sessions"], model["users"], changes)
 
 
+def subscriber_churn_and_revenue(
+    spark: SparkSession, input_dir: str, as_of: date = AS_OF
+) -> DataFrame:
+    """Each plan's subscribers month by month: who joined, switched or left, and the revenue."""
+    return retention.churn_and_revenue(Model(spark, input_dir)["subscriptions"], as_of)
+
+
+def cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The share of each month's new users that plays something in each later month."""
+    model = Model(spark, input_dir)
+    return retention.cohort_retention(model["users"], model["streaming_sessions"])
+
+
+def peak_concurrent_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each day's greatest number of playbacks running at once, and when it was reached."""
+    return concurrency.peak_concurrent_sessions(Model(spark, input_dir)["streaming_sessions"])
+
+
 def top_genres_by_country(spark: SparkSession, input_dir: str) -> DataFrame:
     """The three most viewed genres of each country."""
     model = Model(spark, input_dir)
