@@ -23,7 +23,7 @@ _SOCIAL_SECURITY_PARTS = ([*range(1, 666), *range(667, 900)], range(1, 100), ran
 _BLOCK_CHARS = 256
 
 
-def _permuted(values: Sequence, choices: Sequence[Sequence], cipher: Permutation, kind: str) -> list:
+def _permuted(values: Sequence, choices: Sequence, cipher: Permutation, kind: str) -> list:
     """Permute values as one number, each among its choices; `ValueError` if one isn't there."""
     rank = 0
     for value, allowed in zip(values, choices, strict=True):
@@ -130,8 +130,9 @@ def _email(text: str, cipher: Permutation) -> str:
     """Addresses at one host stay at one host, and the top-level domain stays as it is."""
     mailbox, host = text.lower().split("@")
     name, top = host.rsplit(".", 1)
-    mailbox = _rewritten(mailbox, [digits, ascii_lowercase], cipher, f"mailbox at {host}")
-    image = f"{mailbox}@{_rewritten(name, [digits, ascii_lowercase], cipher, 'host')}.{top}"
+    new_name = _rewritten(name, [digits, ascii_lowercase], cipher, "host")
+    kind = f"mailbox at {new_name if cipher.reverse else name}"
+    image = f"{_rewritten(mailbox, [digits, ascii_lowercase], cipher, kind)}@{new_name}.{top}"
     return "".join(new.upper() if old.isupper() else new for old, new in zip(text, image))
 
 
@@ -146,7 +147,7 @@ def _number(pattern: str) -> str:
     return rf"(?<!\w)(?<!\d[./-])({pattern})(?!\w|[./-]\d)"
 
 
-# Each kind's pattern, whose one group is the value, and its permutation. Earlier kinds win overlaps.
+# Each kind's pattern, whose one group is the value, and its permutation. Earlier kinds win.
 KINDS: dict[str, tuple[str, Callable[[str, Permutation], str]]] = {
     "secret": (
         r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:= ?["']?|: ?["'])"""
@@ -155,7 +156,10 @@ KINDS: dict[str, tuple[str, Callable[[str, Permutation], str]]] = {
     ),
     "access_key": (r"\b(?:AKIA|ASIA|gh[opsu]_|sk-|xox[abp]-)([\w-]{16,})", _secret),
     "email": (r"(?<![\w.%+-])([\w.%+-]++@(?:[A-Za-z\d-]++\.)+[A-Za-z]{2,})", _email),
-    "iban": (r"\b([A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: \d{4}){1,6}(?: \d{1,3})?))\b", _iban),
+    "iban": (
+        r"\b([A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: \d{4}){1,6}(?: \d{1,3})?))\b",
+        _iban,
+    ),
     "phone": (
         _number(
             r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"

@@ -36,7 +36,7 @@ def pseudonym_edits(spark: SparkSession, key: bytes) -> Column:
     """The `spans` of the column `text` alone, for jobs that apply edits themselves."""
     cipher = Permutation(key)
     find = text_function(
-        spark, _SPANS, lambda texts: [replacements(text or "", cipher) for text in texts.to_pylist()]
+        spark, _SPANS, lambda some: [replacements(text or "", cipher) for text in some.to_pylist()]
     )
     return find("text")
 
