@@ -3,7 +3,9 @@
 It is written to be obviously right rather than fast: every window and every pair is spelled out.
 """
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _ALPHANUMERIC_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 _WORD = r"'[^\x20\x09-\x0D]+'"
 
@@ -43,8 +45,8 @@ ARCHIVED_PAGES = """
 WITH measured AS (
     SELECT page_id, url, strlen(coalesce(html, '')) AS payload_bytes,
         sha256(coalesce(html, '')) AS payload_digest,
-        IF(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY html), page_id), NULL)
-            AS refers_to
+        min(page_id) OVER (PARTITION BY html) AS original,
+        IF(payload_bytes >= 100 AND original < page_id, original, NULL) AS refers_to
     FROM pages
 )
 SELECT page_id, payload_bytes, payload_digest,
@@ -100,7 +102,8 @@ NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE docs AS (
     SELECT doc_id, regexp_extract_all({_LOWERED}, {_WORD}) AS words FROM documents
 ), shingles AS (
-    SELECT doc_id, concat_ws(' ', unnest(words[:-3]), unnest(words[2:-2]), unnest(words[3:])) shingle
+    SELECT doc_id,
+        concat_ws(' ', unnest(words[:-3]), unnest(words[2:-2]), unnest(words[3:])) AS shingle
     FROM docs WHERE len(words) >= 3
     UNION
     SELECT doc_id, array_to_string(words, ' ') FROM docs WHERE len(words) IN (1, 2)

@@ -16,7 +16,9 @@ LEAST_SHARED_BYTES = 100
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def archive_pages(pages: DataFrame, path: str, least_shared_bytes: int = LEAST_SHARED_BYTES) -> None:
+def archive_pages(
+    pages: DataFrame, path: str, least_shared_bytes: int = LEAST_SHARED_BYTES
+) -> None:
     """Write one record per row, whose payload is the `html` in UTF-8; null is an empty payload.
 
     Of equal payloads of at least `least_shared_bytes`, the smallest `page_id` gets a response and
@@ -45,12 +47,12 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     """
     page = ["bigint(headers['page-id']) AS page_id", "record_type", "target_uri AS url"]
     measures = ["bigint(length(payload)) AS payload_bytes", "sha2(payload, 256) AS payload_digest"]
-    responses = read_warc(spark, path).where("record_type = 'response'")
+    responses = read_warc(spark, path, "record_type = 'response'")
     responses = materialize(responses.selectExpr(*page, *measures, "record_id"), "responses")
     targets = responses.selectExpr(
         "record_id", "page_id AS refers_to", "payload_bytes", "payload_digest"
     )
-    revisits = read_warc(spark, path, payloads=False).where("record_type = 'revisit'")
+    revisits = read_warc(spark, path, "record_type = 'revisit'", payloads=False)
     revisits = revisits.selectExpr(*page, "refers_to AS record_id")
     return responses.unionByName(
         lookup(revisits, targets.distinct(), ["record_id"], "left"), allowMissingColumns=True
@@ -76,4 +78,5 @@ def _records(pages: DataFrame) -> DataFrame:
 def _record_id(page_id: str) -> str:
     """A UUID named after the page and its payload, so that a revisit can work out its target's."""
     parts, laid_out = "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-8$3-8$4-$5>"
-    return f"regexp_replace(md5(concat_ws(' ', string({page_id}), digest)), '{parts}', '{laid_out}')"
+    name = f"concat_ws(' ', string({page_id}), digest)"
+    return f"regexp_replace(md5({name}), '{parts}', '{laid_out}')"

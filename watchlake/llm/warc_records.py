@@ -76,7 +76,8 @@ def decoded(body: bytes, http_headers: dict[str, str]) -> bytes:
 
 
 def record_bytes(headers: Iterable[tuple[str, str | None]], block: bytes) -> bytes:
-    return head_bytes("WARC/1.1", [*headers, ("Content-Length", str(len(block)))]) + block + b"\r\n\r\n"
+    head = head_bytes("WARC/1.1", [*headers, ("Content-Length", str(len(block)))])
+    return head + block + b"\r\n\r\n"
 
 
 def head_bytes(first_line: str, headers: Iterable[tuple[str, str | None]]) -> bytes:

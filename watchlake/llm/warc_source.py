@@ -23,13 +23,14 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from watchlake.llm import warc_records as records
 from watchlake.llm.workers import ship_library
+from watchlake.operators.frames import fence
 
 # The standard headers that have a column of their own; all others are in the map `headers`.
 HEADER_COLUMNS = {
@@ -41,14 +42,16 @@ HEADER_COLUMNS = {
     "payload_digest": "WARC-Payload-Digest",
     "content_type": "Content-Type",
 }
-SCHEMA = f"""{" string, ".join(HEADER_COLUMNS)} string, content_length bigint, file string,
-    headers map<string, string>, http_status int, http_headers map<string, string>, payload binary"""
+SCHEMA = f"""{" string, ".join(HEADER_COLUMNS)} string,
+    content_length bigint, file string, headers map<string, string>,
+    http_status int, http_headers map<string, string>, payload binary"""
 
 PARTITION_BYTES = 32 << 20
 SPLIT_BYTES = 8 << 20
 _BATCH_BYTES, _BATCH_ROWS = 4 << 20, 2000
 _SUFFIXES = (".warc", ".warc.gz", ".wet", ".wet.gz", ".wat", ".wat.gz")
 
+_PUSHED_COLUMNS = (*HEADER_COLUMNS, "content_length", "file")
 _COMPARISONS = {
     api.EqualTo: operator.eq,
     api.GreaterThan: operator.gt,
@@ -63,23 +66,33 @@ _COMPARISONS = {
 
 
 def register(spark: SparkSession) -> None:
-    """Make `format("warc")` available in the session."""
+    """Make `format("warc")` available in the session. Load it anew for each query that filters it.
+
+    Spark 4.1 keeps the predicates that were last pushed into a loaded Python source, and applies
+    them to every other use of that frame. Frames from `read_warc` are safe from this.
+    """
     ship_library(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
 
 
 def read_warc(
-    spark: SparkSession, path: str, payloads: bool = True, partition_bytes: int = PARTITION_BYTES
+    spark: SparkSession,
+    path: str,
+    where: str | Column = "true",
+    payloads: bool = True,
+    partition_bytes: int = PARTITION_BYTES,
 ) -> DataFrame:
-    """One row per record of a file or folder, with the columns of `SCHEMA`.
+    """The records of a file or folder for which `where` holds, with the columns of `SCHEMA`.
 
-    Spark doesn't tell a Python source which columns it needs, so pass `payloads=False` to skip all
-    blocks; the last three columns are then null. So is a missing header. An empty folder has no
-    rows, and a damaged file fails the job with its name.
+    What `where` says about headers is pushed down; later filters are not, so the frame can be used
+    any number of times. Spark doesn't tell a Python source which columns it needs, so pass
+    `payloads=False` to skip all blocks; the last three columns are then null. So is a missing
+    header. An empty folder has no rows, and a damaged file fails the job with its name.
     """
     register(spark)
-    return spark.read.load(path, "warc", payloads=payloads, partitionBytes=partition_bytes)
+    loaded = spark.read.load(path, "warc", payloads=payloads, partitionBytes=partition_bytes)
+    return fence(loaded.where(where), _PUSHED_COLUMNS).select(loaded.columns)
 
 
 def write_warc(
@@ -249,7 +262,7 @@ def _is_on_headers(predicate: api.Filter) -> bool:
     if isinstance(predicate, api.Not):
         return _is_on_headers(predicate.child)
     is_known = isinstance(predicate, (*_COMPARISONS, api.EqualNullSafe, api.IsNull, api.IsNotNull))
-    return is_known and predicate.attribute[0] in (*HEADER_COLUMNS, "content_length", "file")
+    return is_known and predicate.attribute[0] in _PUSHED_COLUMNS
 
 
 def _holds(predicate: api.Filter, row: dict) -> bool | None:
