@@ -31,7 +31,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
     a hot host costs no more than another.
     """
     vote = text_function(pages.sparkSession, "string", _votes)
-    ballots = pages.select(F.expr(f"{_HOST} AS host"), F.explode(F.array(vote("html"))).alias("path"))
+    ballots = pages.select(F.expr(_HOST), F.explode(F.array(vote("html")))).toDF("host", "path")
     tallies = materialize(ballots.dropna().groupBy("host", "path").count(), "votes")
     turnouts = tallies.groupBy("host").agg(*exprs("sum(count) AS turnout"))
     return (
@@ -46,8 +46,8 @@ def main_texts(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """One row per page row: `page_id`, `url`, `text`, `n_chars`, `path` and `by_consensus`.
 
     The text is the article's blocks in page order, one per line, with references decoded and white
-    space collapsed. Menus, headers, footers, sidebars, notices, adverts, forms and comments are left
-    out. A page that has none of its host's paths, or no host, uses its own best container. Null or
+    space collapsed. Menus, headers, footers, sidebars, notices, adverts, forms and comments are
+    left out. A page with none of its host's paths, or no host, uses its own best container. Null or
     empty html gives an empty text. Repeated rows vote and are returned as often as they come.
     `paths` may be the stored `host_paths` of an earlier crawl.
     """

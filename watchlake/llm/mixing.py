@@ -112,7 +112,7 @@ def fit_mixture(
         token_share,
     )
     if miss > 0.01:
-        warnings.warn(f"The targets can't all be met: {miss:.1%} of the sample is off", stacklevel=2)
+        warnings.warn(f"The targets can't all be met; they are missed by {miss:.1%}", stacklevel=2)
     return Mixture(targets, cells.select(keys).append_column("probability", [probabilities]), miss)
 
 
@@ -139,7 +139,8 @@ def mixed(
 ) -> DataFrame:
     """The sampled documents with all their columns; by default to `tempered_targets`.
 
-    Texts are read twice and never shuffled.
+    A null label belongs to the rest of its dimension. A null or empty text is sampled with its
+    cell, so it goes if one of its labels has no tokens at all. Texts are never shuffled.
     """
     rows = profiled(packed(docs, "doc_id", "text", "source", "lang"), seed)
     with temporary_scratch():

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from string import digits
 from typing import NamedTuple
 
 
@@ -104,7 +105,7 @@ class Outline:
     def __init__(self, html: str | None):
         self.boxes, self.blocks = [Box(None, "body")], []
         self._stack, self._open, self._pieces = [_Open("body", self.boxes[0], 0)], Counter(), []
-        parts = _MARKUP.split((html or "").removeprefix("﻿"))
+        parts = _MARKUP.split((html or "").removeprefix("\ufeff"))
         for text, is_end, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
             if text:
                 self._text(text)
@@ -198,7 +199,7 @@ class Outline:
         _, box, block_depth, in_link, is_silent = self._stack[-1]
         if is_silent:
             return
-        self._pieces.append(unescape(_HUGE_REFERENCE.sub("�", text)) if "&" in text else text)
+        self._pieces.append(unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
         size = len(self._pieces[-1].strip())
         if in_link:
             box.linked += size
@@ -254,7 +255,7 @@ def _traits(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, boo
 
 @lru_cache(4096)
 def _named(tag: str, names: str, in_article: bool) -> tuple[str, bool]:
-    spelled = [[w.lower().rstrip("0123456789") for w in _NAME_WORD.findall(n)] for n in names.split()]
+    spelled = [[w.lower().rstrip(digits) for w in _NAME_WORD.findall(n)] for n in names.split()]
     words = {word for own in spelled if own and own[0] not in _STATE_WORDS for word in own}
     marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE)
     if in_article or words & _STORY_WORDS:

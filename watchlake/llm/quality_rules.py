@@ -55,7 +55,13 @@ class Policy:
 BASE_POLICY = Policy(1, ("too_few_words", "repeated_windows"))
 CURRENT_POLICY = Policy(
     2,
-    (*BASE_POLICY.required, "odd_word_length", "many_symbols", "letterless_words", "mostly_capitals"),
+    required=(
+        *BASE_POLICY.required,
+        "odd_word_length",
+        "many_symbols",
+        "letterless_words",
+        "mostly_capitals",
+    ),
     advisory=("duplicate_lines", "many_exclamations", "short_lines", "few_function_words"),
     tolerated=1,
 )

@@ -29,7 +29,7 @@ SEGMENT_CHARS = 256
 
 # How byte-level BPE vocabularies split a text into pre-tokens, and Unicode's white space.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 # Whatever surrounds them, these two characters lie in different pre-tokens: anything visible before
 # white space, and a letter or digit before punctuation, which serves scripts without spaces.
@@ -66,7 +66,9 @@ class TokenCounter:
         return self._encoding(r"[\s\S]+")
 
     def _encoding(self, split: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("bpe", pat_str=split, mergeable_ranks=self._ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "byte_bpe", pat_str=split, mergeable_ranks=self._ranks, special_tokens={}
+        )
 
     def tree(self, text: str | None) -> SegmentTree:
         return SegmentTree.over(*self._measured(text or ""))

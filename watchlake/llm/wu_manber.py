@@ -16,7 +16,10 @@ SLOTS_PER_PATTERN = 16
 
 
 class Patterns:
-    """The runs of `length` words that begin at `firsts` in `source`. Equal runs are one pattern."""
+    """The runs of `length` words that begin at `firsts` in `source`.
+
+    Equal runs that are neighbours in their bucket, as all but always, become one pattern.
+    """
 
     def __init__(self, source: Words, firsts: np.ndarray, length: int):
         self.length = length
