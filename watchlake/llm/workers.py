@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -63,7 +64,8 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "library"))
-    folder.create("watchlake-modules.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/watchlake-modules.zip")
+    # Spark refuses a second file of one name, which queries that start side by side might send.
+    folder, name = Folder(spark, scratch_folder(spark, "library")), f"watchlake-{uuid4().hex}.zip"
+    folder.create(name, content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.path}/{name}")
     _supplied.add(spark.sparkContext)
