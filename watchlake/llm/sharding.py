@@ -75,7 +75,8 @@ def assign_shards(
 
 def with_shards(docs: DataFrame, placement: DataFrame) -> DataFrame:
     """Every row with the `shard` and `slot` of its id, in place of any columns so named."""
-    rows = packed(docs.drop("shard", "slot"), "doc_id")
+    # A placement has a row per document, so it is never one to broadcast.
+    rows, placement = packed(docs.drop("shard", "slot"), "doc_id"), placement.hint("merge")
     return null_safe_join(rows, placement, ["doc_id"], "inner").select("row.*", "shard", "slot")
 
 
