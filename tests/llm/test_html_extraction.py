@@ -60,6 +60,7 @@ def test_only_the_article_is_left(layout):
         ("<article><p><b>open<br><p>on</p></b></article>after", "open\non"),
         ("<p>a <span class=ad>no</span><button>no</button> b", "a b"),
         ("<nav>no</nav><article></article><footer>no</footer>", ""),
+        ("<h2 id=related-work>Related work</h2><p>a", "Related work\na"),
         ("<p>cut <a href='", "cut"),
     ],
 )

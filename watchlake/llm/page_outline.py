@@ -20,9 +20,10 @@ def _names(text: str) -> frozenset[str]:
 _CONTAINERS = _names("article div main section td")
 _GROUPS = _CONTAINERS | _names("dl ol ul")
 _FURNITURE = _names("aside dialog footer form header menu nav")
-_BLOCKS = (_GROUPS | _FURNITURE) | _names(
+_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+_BLOCKS = (_GROUPS | _FURNITURE | _HEADINGS) | _names(
     """address blockquote caption center dd details dt fieldset figcaption figure
-    h1 h2 h3 h4 h5 h6 hgroup li p pre summary table tbody tfoot th thead tr"""
+    hgroup li p pre summary table tbody tfoot th thead tr"""
 )
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _IMPLIED = _names("body head html")
@@ -249,6 +250,9 @@ def _traits(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, boo
     """An element's first class or else its id, whether it is furniture, and whether it's hidden."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    if tag in _HEADINGS:
+        # A heading's id repeats its words, whatever they are.
+        values.pop("id", None)
     names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role"))
     return *_named(tag, names, in_article), is_hidden or tag in _SILENT
 
