@@ -23,11 +23,13 @@ from watchlake.operators.ordering import numbered
 from watchlake.operators.ranking import top_per_group
 from watchlake.scratch import materialize
 
+# Both constants were chosen by predicting the last month before the cut from those before it.
+
 # A viewer counts half as much for a content's popularity after this many days.
-HALF_LIFE_DAYS = 30
+HALF_LIFE_DAYS = 15
 
 # Added to both the played and the expected contents of a genre, to temper rare genres.
-LIKING_PRIOR = 0.3
+LIKING_PRIOR = 0.1
 
 # The shelf that holds all contents. No genre has an empty name.
 _ALL = "''"
