@@ -2,7 +2,7 @@
 
 Spark writes every change to a new folder. A small numbered JSON file then lists the folders that
 make up the table, and the file with the highest number is the table. So a stopped write changes
-nothing, a reader keeps the version it opened, and nothing is ever overwritten or deleted.
+nothing, a reader keeps the version it opened, and no stored row is ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -194,7 +194,8 @@ class Table:
         if merged:
             rows, next_id = self._scan(merged), self._next_id()
             rows = rows if self.layout.day else rows.hint("rebalance")
-            written, schema = self._write_files(rows, max(p.version for p in merged), next_id)
+            version = max(part.version for part in merged)
+            written, schema = self._write_files(rows, self._new_folder(), version, next_id)
             self._publish(sorted(set(self.parts) - set(merged)) + written, schema, next_id, None)
 
     def _write(
@@ -205,9 +206,10 @@ class Table:
         check: Check,
         if_any: bool = False,
     ) -> None:
-        next_id = self._next_id()
-        written, schema = self._write_files(rows, self.version + 1, next_id)
+        folder, next_id = self._new_folder(), self._next_id()
+        written, schema = self._write_files(rows, folder, self.version + 1, next_id)
         if if_any and self._scan(written, schema).isEmpty():
+            Folder(self.spark, f"{self.path}/{folder}").remove()
             written = []
             if (progress or {}).items() <= self.progress.items():
                 return
@@ -229,10 +231,12 @@ class Table:
         self._folder.create(_version_file(self.version + 1), json.dumps(state))
         self._adopt(state)
 
+    def _new_folder(self) -> str:
+        return f"v{self.version + 1}-{uuid4().hex}"
+
     def _write_files(
-        self, rows: DataFrame, version: int, next_id: int
+        self, rows: DataFrame, folder: str, version: int, next_id: int
     ) -> tuple[list[Part], StructType]:
-        folder = f"v{self.version + 1}-{uuid4().hex}"
         if self.layout.day is None:
             rows = self._with_ids(rows, next_id)
             rows.write.parquet(f"{self.path}/{folder}")
