@@ -89,12 +89,16 @@ def _iban(text: str, cipher: Permutation) -> str:
 
 
 def _phone(text: str, cipher: Permutation) -> str:
-    """The first digit of a country code stays; North American area codes stay possible ones."""
+    """The first digit of a country code stays, and possible North American area codes stay so.
+
+    An impossible area code rules a number out, unless a leading +1 shows it to be a mistyped one.
+    """
     number = _digits(text)
     if text[0] == "+" and number[0] != "1":
         _require(8 <= len(number) <= 15)
         return _refilled(text, number[0] + _rewritten(number[1:], [digits], cipher, "phone"))
-    national = _permuted(number[-10:], [digits[2:], *[digits] * 9], cipher, "phone")
+    first = "01" if text[0] == "+" and number[-10] in "01" else digits[2:]
+    national = _permuted(number[-10:], [first, *[digits] * 9], cipher, "phone")
     return _refilled(text, [*number[:-10], *national])
 
 
