@@ -14,6 +14,7 @@ from watchlake.llm.near_duplicates import without_near_duplicates
 from watchlake.llm.quality_classifier import good_documents, train_quality_model
 from watchlake.llm.sharding import assign_shards, shared_paragraph_links, with_shards
 from watchlake.llm.tables import read_table
+from watchlake.llm.token_counts import TokenCounter
 from watchlake.scratch import materialize
 
 
@@ -37,7 +38,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample 60% of the tokens, lifting small sources, languages and topics; null is one more."""
-    return mixed(docs)
+    return mixed(docs, TokenCounter())
 
 
 def shard_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@ from __future__ import annotations
 import pytest
 from hypothesis import HealthCheck, settings
 
+from watchlake.llm.token_counts import TokenCounter
+
 settings.register_profile(
     "repeatable",
     deadline=None,
@@ -16,3 +18,8 @@ settings.load_profile("repeatable")
 @pytest.fixture(scope="session")
 def sample_dir(data_dir) -> str:
     return f"{data_dir}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def counter() -> TokenCounter:
+    return TokenCounter()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_documents
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame
 from watchlake.llm.mixing import (
     Target,
     fit_mixture,
@@ -79,24 +79,24 @@ def test_labels_beyond_the_named_ones_share_their_weights(spark):
     assert targets == {"source": Target({"a": 10, "b": 5}, rest=7)}
 
 
-def test_texts_with_one_keyword_share_a_topic(spark):
-    texts = ["Gardening, gardening and weather", "my gardening", "a b c", "", None]
-    found = rows_of(profiled(documents(spark, texts)).select("doc_id", "n_tokens", "topic"))
-    topic = found[0][2]
-    assert topic is not None
-    assert found == [(0, 4, topic), (1, 2, topic), (2, 3, None), (3, 0, None), (4, 0, None)]
+def test_texts_with_one_keyword_share_a_topic(spark, counter):
+    texts = ["Weather, weather and gardens", "my weather", "a b c", "", None]
+    profile = profiled(documents(spark, texts), counter).orderBy("doc_id")
+    tokens, topics = zip(*profile.select("n_tokens", "topic").collect())
+    assert tokens == (5, 2, 3, 0, 0)
+    assert topics[0] is not None and topics[1:] == (topics[0], None, None, None)
 
 
-def test_the_query_lifts_small_languages_and_the_stage_keeps_its_sample(spark, sample_dir):
+def test_the_query_lifts_small_languages_and_the_stage_keeps_its_sample(spark, sample_dir, counter):
     drawn = source_mixture(spark, sample_dir)
     sums = drawn.groupBy("lang").agg(F.sum("n_tokens"), F.expr("sum(n_tokens * probability)"))
     corpus, sample = np.array([row[1:] for row in sums.collect()]).T
     assert sample == pytest.approx(0.6 * corpus.sum() * corpus**0.7 / sum(corpus**0.7), rel=1e-3)
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet").repartition(7)
-    assert_same_rows(mixed(docs).select("doc_id"), drawn.where("kept").select("doc_id"))
+    assert_same_rows(mixed(docs, counter).select("doc_id"), drawn.where("kept").select("doc_id"))
 
 
-def test_odd_rows_and_an_empty_table(spark):
+def test_odd_rows_and_an_empty_table(spark, counter):
     docs = odd_documents(spark)
-    assert_same_rows(mixed(docs, token_share=1), docs.where("text != ''"))
-    assert mixed(documents(spark, [])).collect() == []
+    assert_same_rows(mixed(docs, counter, token_share=1), docs.where("text != ''"))
+    assert mixed(documents(spark, []), counter).collect() == []

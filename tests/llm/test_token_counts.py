@@ -30,11 +30,6 @@ def whole_count():
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
 
 
-@pytest.fixture(scope="module")
-def counter():
-    return TokenCounter()
-
-
 @pytest.fixture(scope="module")
 def fine_counter():
     return TokenCounter(segment_chars=1)
@@ -66,7 +61,7 @@ def test_an_edit_encodes_only_its_surroundings(counter, whole_count, text):
 
 def test_huge_pre_tokens_and_special_tokens_are_counted_as_text(counter, whole_count):
     for text in ("a" + "\n" * 1_100_001 + " b", "ab" * 100_000, " " * 20_000, "<|endoftext|>"):
-        assert counter.tree(text).tokens[1] == whole_count(text)
+        assert counter.tree(text).tokens[1] == counter.count(text) == whole_count(text)
 
 
 def test_stored_trees_take_an_edit_table(spark, counter, whole_count, tmp_path):

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.llm.tables import packed, uniform_draw, unpacked
+from watchlake.llm.token_counts import TokenCounter, token_count
 from watchlake.llm.words import NOT_ALPHANUMERIC, Words
 from watchlake.llm.workers import text_function
 from watchlake.operators.frames import exprs
@@ -54,16 +55,19 @@ class Mixture:
     miss: float
 
 
-def profiled(rows: DataFrame, seed: int = 0) -> DataFrame:
+def profiled(rows: DataFrame, counter: TokenCounter, seed: int = 0) -> DataFrame:
     """Add `n_tokens`, `topic` and `draw` to rows with `doc_id` and `text` that have none of them.
 
-    Tokens are words here. The topic is a stand-in for corpora without topic labels: one of eight
-    classes of the text's keyword, its most frequent word of seven bytes or more, with ties settled
-    by hash. A null or empty text has no tokens, and one without such a word a null topic.
+    The topic is a stand-in for corpora without topic labels: one of eight classes of the text's
+    keyword, its most frequent word of seven bytes or more, with ties settled by hash. A null or
+    empty text has no tokens, and one without such a word a null topic.
     """
-    describe = text_function(rows.sparkSession, "struct<n_tokens: bigint, topic: string>", _profile)
-    draw = uniform_draw(F.lit(seed), "doc_id", "text").alias("draw")
-    return rows.select("*", draw, F.inline(F.array(describe("text"))))
+    return rows.select(
+        "*",
+        token_count(rows.sparkSession, counter).alias("n_tokens"),
+        text_function(rows.sparkSession, "string", _topics)("text").alias("topic"),
+        uniform_draw(F.lit(seed), "doc_id", "text").alias("draw"),
+    )
 
 
 def tempered_targets(
@@ -133,6 +137,7 @@ def sampled(profile: DataFrame, mixture: Mixture) -> DataFrame:
 
 def mixed(
     docs: DataFrame,
+    counter: TokenCounter,
     targets: Mapping[str, Target] | None = None,
     token_share: float = TOKEN_SHARE,
     seed: int = 0,
@@ -140,9 +145,11 @@ def mixed(
     """The sampled documents with all their columns; by default to `tempered_targets`.
 
     A null label belongs to the rest of its dimension. A null or empty text is sampled with its
-    cell, so it goes if one of its labels has no tokens at all. Texts are never shuffled.
+    cell, so it goes if one of its labels has no tokens at all.
+
+    Texts are read twice, tokenised once and never shuffled.
     """
-    rows = profiled(packed(docs, "doc_id", "text", "source", "lang"), seed)
+    rows = profiled(packed(docs, "doc_id", "text", "source", "lang"), counter, seed)
     with temporary_scratch():
         totals = rows.groupBy(*DIMENSIONS).agg(*exprs("sum(n_tokens) AS n_tokens"))
         totals = materialize(totals, "token_totals")
@@ -199,12 +206,11 @@ def _indexed(profile: DataFrame, targets: Mapping[str, Target]) -> DataFrame:
     return profile
 
 
-def _profile(texts: pa.Array) -> list[tuple]:
+def _topics(texts: pa.Array) -> list[str | None]:
     words = Words(texts, NOT_ALPHANUMERIC)
     long = words.ends - words.starts >= _KEYWORD_BYTES
     in_text = words.owners[long] << 32 | (words.hashes[long] >> 32).view(np.int64)
     distinct, counts = np.unique(in_text, return_counts=True)
     keywords = np.zeros(len(texts), np.int64)
     np.maximum.at(keywords, distinct >> 32, counts << 32 | distinct & 0xFFFFFFFF)
-    topics = [f"keywords-{best % KEYWORD_TOPICS}" if best else None for best in keywords.tolist()]
-    return list(zip(words.counts.tolist(), topics))
+    return [f"keywords-{best % KEYWORD_TOPICS}" if best else None for best in keywords.tolist()]

@@ -95,10 +95,10 @@ def near_duplicate_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return near_duplicate_groups(docs, Similarity(shingle_words=3, percent=85))
 
 
-def source_mixture(spark: SparkSession, input_dir: str) -> DataFrame:
+def source_mixture(spark: SparkSession, input_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Each document's sampling probability and fate, in a mix that lifts the small labels."""
     docs = read_table(spark, input_dir, "documents").select("doc_id", "text", "source", "lang")
-    profile = materialize(mixing.profiled(docs).drop("text"), "profile")
+    profile = materialize(mixing.profiled(docs, TokenCounter(vocabulary)).drop("text"), "profile")
     mixture = mixing.fit_mixture(profile, mixing.tempered_targets(profile))
     return mixing.sampled(profile, mixture).drop("draw")
 

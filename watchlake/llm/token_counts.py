@@ -16,7 +16,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchlake.llm.segment_tree import SegmentTree
@@ -36,7 +36,8 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _BEFORE_CUT = re.compile(rf"[^{_SPACE}](?=[{_SPACE}])|[^\W_](?=[,.;:!?/、。，])")
 
 # One pre-token of white space so long that it would overflow the stack of the encoder's pattern.
-_HUGE_GAP = re.compile(rf"(?<![{_SPACE}])([{_SPACE}]{{10000,}})(?![^{_SPACE}])")
+_HUGE_GAP_CHARS = 10_000
+_HUGE_GAP = re.compile(rf"(?<![{_SPACE}])([{_SPACE}]{{{_HUGE_GAP_CHARS},}})(?![^{_SPACE}])")
 
 _TREE = "struct<chars: array<int>, tokens: array<int>>"
 _REVISION = f"struct<text: string, tree: {_TREE}, n_applied: int, reencoded_chars: bigint>"
@@ -70,6 +71,11 @@ class TokenCounter:
             "byte_bpe", pat_str=split, mergeable_ranks=self._ranks, special_tokens={}
         )
 
+    def count(self, text: str | None) -> int:
+        parts = _HUGE_GAP.split(text) if text and len(text) >= _HUGE_GAP_CHARS else [text or ""]
+        gaps = sum(len(self._unsplit_encoder.encode_ordinary(gap)) for gap in parts[1::2])
+        return gaps + sum(len(self._encoder.encode_ordinary(part)) for part in parts[::2])
+
     def tree(self, text: str | None) -> SegmentTree:
         return SegmentTree.over(*self._measured(text or ""))
 
@@ -85,7 +91,7 @@ class TokenCounter:
 
     def _measured(self, text: str) -> tuple[list[int], list[int]]:
         segments = list(self._segments(text))
-        return list(map(len, segments)), list(map(self._count, segments))
+        return list(map(len, segments)), list(map(self.count, segments))
 
     def _segments(self, text: str) -> Iterator[str]:
         start = 0
@@ -95,10 +101,14 @@ class TokenCounter:
             yield text[start:end]
             start = end
 
-    def _count(self, segment: str) -> int:
-        parts = _HUGE_GAP.split(segment) if len(segment) >= 10000 else [segment]
-        gaps = sum(len(self._unsplit_encoder.encode_ordinary(gap)) for gap in parts[1::2])
-        return gaps + sum(len(self._encoder.encode_ordinary(part)) for part in parts[::2])
+
+def token_count(spark: SparkSession, counter: TokenCounter) -> Column:
+    """The tokens of the column `text`, for jobs that expect no edits and so need no tree."""
+    shared = spark.sparkContext.broadcast(counter)
+    count = text_function(
+        spark, "bigint", lambda texts: list(map(shared.value.count, texts.to_pylist()))
+    )
+    return count("text")
 
 
 def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
