@@ -91,7 +91,7 @@ def test_only_the_days_that_new_rows_concern_are_rewritten(spark, layer):
     ]
 
 
-def test_other_days_of_a_rewritten_month_keep_their_rows_and_ids(spark, layer):
+def test_other_days_of_the_month_keep_their_rows_and_ids(spark, layer):
     days, loaded = ["2024-05-01", "2024-05-20"], []
     for seen in (days[:1], days):
         raw = raw_model(

@@ -43,7 +43,11 @@ LAYOUTS = {
     "ad_campaigns": Layout(("advertiser",), None, "campaign_id", 12001),
     "ads": Layout(AD_KEY, None, "ad_id", 13001),
     "ad_impressions": Layout(
-        ("raw_impression_id", *AD_KEY, *SESSION_KEY), IMPRESSION_DAY, "ad_impression_id", 14001
+        ("raw_impression_id", *AD_KEY, *SESSION_KEY),
+        IMPRESSION_DAY,
+        "ad_impression_id",
+        14001,
+        unit="day",
     ),
     "typed_logs": Layout(("raw_log_id",)),
     "typed_impressions": Layout(("raw_impression_id",), IMPRESSION_DAY),

@@ -108,7 +108,11 @@ class Table:
 
     def read(self, days: Days = None) -> DataFrame:
         """All rows, or those of some days; partitions without these days are not opened."""
-        return self.written_up_to(self.version, days)
+        if days is not None:
+            return self.written_up_to(self.version, days)
+        if self._whole is None:
+            self._whole = self._scan(self.parts)
+        return self._whole
 
     def read_since(self, day: str) -> DataFrame:
         """The rows of a day and all later ones; earlier partitions are not opened."""
@@ -290,6 +294,8 @@ class Table:
         self.progress: dict[str, int] = state.get("progress", {})
         self.parts = [Part(*part) for part in state.get("parts", [])]
         self._schema = StructType.fromJson(state["schema"]) if state else None
+        # Listing the files of many partitions is a job of its own, so it is done once per version.
+        self._whole: DataFrame | None = None
         self._ids_from: int = state.get("ids_from", self.layout.first_id)
         unit = state.get("unit") or self.layout.unit
         self._unit = unit or self.spark.conf.get(PARTITION_UNIT_SETTING, "month")
