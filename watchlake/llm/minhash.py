@@ -5,6 +5,7 @@ See Shrivastava, "Optimal Densification for Fast and Accurate Minwise Hashing" (
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 from hashlib import blake2b
@@ -12,7 +13,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 
-from watchlake.llm.words import STEP, Words, scrambled
+from watchlake.llm.words import STEP, Words, scrambled, spread
 
 MOST_BINS_PER_BAND = 16
 
@@ -77,9 +78,38 @@ class Similarity:
         linked = []
         for one, other in zip(self.shingle_sets(texts), self.shingle_sets(others)):
             common = len(np.intersect1d(one, other, assume_unique=True))
-            linked.append(100 * common >= self.percent * (len(one) + len(other) - common) > 0)
+            linked.append(common > 0 and self._is_enough(common, len(one) + len(other)))
         return linked
 
+    def spanning_links(self, sets: Sequence[np.ndarray], joined: np.ndarray) -> np.ndarray:
+        """Two rows of indexes: just enough exact links to connect all sets that links connect.
+
+        The `joined` sets count as connected already. Sets are compared by how they differ from the
+        shingles that most of them have, so what near copies have in common costs nothing.
+        """
+        shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+        usual = shingles[2 * holders > len(sets)]
+        oddities = [np.setxor1d(own, usual, assume_unique=True) for own in sets]
+        sizes, odd_sizes = (np.array(list(map(len, some))) for some in (sets, oddities))
+        index = np.concatenate(oddities)
+        order = np.argsort(index)
+        index, owners = index[order], np.repeat(np.arange(len(sets)), odd_sizes)[order]
+
+        parts, links = np.where(joined, -1, np.arange(len(sets))), []
+        for one in np.flatnonzero(~joined):
+            lowest = np.searchsorted(index, oddities[one])
+            which, offset = spread(np.searchsorted(index, oddities[one], "right") - lowest)
+            alike = np.bincount(owners[lowest[which] + offset], minlength=len(sets))
+            both, differing = sizes[one] + sizes, odd_sizes[one] + odd_sizes - 2 * alike
+            is_new = self._is_enough((both - differing) // 2, both) & (parts != parts[one])
+            reached, firsts = np.unique(parts[is_new], return_index=True)
+            links += [(one, other) for other in np.flatnonzero(is_new)[firsts]]
+            parts[np.isin(parts, reached)] = parts[one]
+        return np.array(links, np.int64).reshape(-1, 2).T
+
+    def _is_enough(self, common, both_sizes):
+        return 100 * common >= self.percent * (both_sizes - common)
+
 
 def signature(shingles: np.ndarray, bins: int) -> np.ndarray:
     """The least hash in each equal part of the hash range; an empty bin borrows a filled one's."""

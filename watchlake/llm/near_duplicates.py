@@ -1,11 +1,11 @@
 """Grouping near copies: MinHash buckets propose star-shaped edges, and full sets confirm them.
 
 1. Documents with equal shingle sets are linked at once, and only one of them goes on.
-2. In every bucket, each member is compared with one centre, so edges grow with the members.
-3. A star can miss a link between two of its rays. So a bucket stays open while its remaining
-   members lie in several components, and those outside its largest one become further centres.
-4. Boilerplate can fill a bucket with texts that are alike but not linked. Before that costs many
-   stars, an exact bound removes the members that share too few shingles with other components.
+2. In every bucket, each member is a ray of one centre, so a document has at most an edge per band.
+3. A stray, a ray that isn't linked with its centre, may still be linked with another ray. So each
+   star with strays is searched exactly, in blocks of bounded size, which emit only spanning links.
+4. Boilerplate can give a star millions of strays. Before such a star is cut into blocks, an exact
+   bound removes the rays that share too few shingles with the others.
 
 So any two linked documents that share a bucket end in one component, and no bucket is capped.
 """
@@ -13,24 +13,23 @@ So any two linked documents that share a bucket end in one component, and no buc
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.llm.minhash import Similarity
-from watchlake.llm.tables import packed, unpacked
+from watchlake.llm.tables import id_set, packed, unpacked
 from watchlake.llm.workers import text_function
 from watchlake.operators.components import connected_components
-from watchlake.operators.frames import exprs
+from watchlake.operators.frames import exprs, first_per_key
 from watchlake.operators.joins import lookup
 from watchlake.scratch import materialize, saved, scratch_folder, temporary_scratch
 
-# Each pass allows this many times as many centres per open bucket as the one before.
-CENTRE_GROWTH = 64
-
-# Counting shared shingles pays once the open buckets need more edges per member than this.
-EDGES_PER_MEMBER = 4
+# A task searches two blocks of a star, each with about this many shingles.
+BLOCK_SHINGLES = 1_000_000
 
 _SKETCH = "struct<n_shingles: bigint, digest: binary, buckets: array<bigint>>"
+_RAY = ["centre_id", "doc_id"]
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -45,9 +44,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     with temporary_scratch():
         sketches = materialize(docs.select("doc_id", F.inline(F.array(sketch("text")))), "sketches")
         comparable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        components = _components(comparable, docs.select("doc_id", "text"), similarity)
-        groups = _with_component(sketches, components).selectExpr(
-            "doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
+        links = _copies(comparable).union(_near_copies(comparable, docs, similarity))
+        components = connected_components(links).toDF("doc_id", "root")
+        groups = sketches.join(components, "doc_id", "left").selectExpr(
+            "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "root IS NULL AS kept"
         )
         return saved(groups, scratch_folder(spark, "near_duplicates"))
 
@@ -57,143 +57,128 @@ def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity
 
     Of rows that repeat a kept `doc_id`, the one with the first text stays.
     """
-    copies = near_duplicate_groups(docs, similarity).where("NOT kept")
-    rows = packed(docs, "doc_id")
-    firsts = (
-        rows.where("doc_id IS NOT NULL")
-        .join(copies, "doc_id", "left_anti")
-        .selectExpr("row", "row_number() OVER (PARTITION BY doc_id ORDER BY row.text) AS place")
-        .where("place = 1")
-    )
-    return unpacked(firsts).union(docs.where("doc_id IS NULL"))
+    per_id = near_duplicate_groups(docs, similarity).groupBy("doc_id", "kept").count()
+    doubtful = materialize(per_id.where("NOT kept OR count > 1"), "doubtful")
+    repeated = packed(docs, "doc_id").join(id_set(doubtful.where("kept")), "doc_id", "left_semi")
+    once = first_per_key(repeated, ["doc_id"], "struct(row.text IS NULL, row.text)")
+    unique = packed(docs, "doc_id").join(id_set(doubtful), "doc_id", "left_anti")
+    return unpacked(unique.unionByName(once))
 
 
-def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _copies(sketches: DataFrame) -> DataFrame:
     firsts = sketches.groupBy("digest").agg(*exprs("min(doc_id) AS first", "count(*) AS copies"))
-    links = lookup(sketches, firsts.where("copies > 1"), ["digest"]).select("doc_id", "first")
+    return lookup(sketches, firsts.where("copies > 1"), ["digest"]).select("doc_id", "first")
+
 
+def _near_copies(sketches: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     members = materialize(_shared_buckets(sketches), "buckets")
-    texts = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    texts = materialize(texts.distinct(), "candidates")
-    per_bucket = 1
-    while True:
-        centres = materialize(_centres(members, per_bucket), "centres")
-        confirmed = _confirmed(_star_edges(members, centres, similarity), texts, similarity)
-        links = connected_components(links.union(confirmed))
-        rays = members.join(centres, ["bucket", "doc_id"], "left_anti")
-        members = _narrowed(_open_buckets(_with_component(rays, links)), texts, similarity)
-        if members.isEmpty():
-            return links
-        per_bucket *= CENTRE_GROWTH
+    texts = docs.select("doc_id", "text").join(id_set(members), "doc_id", "left_semi")
+    # Near copies compress so well that their file size would mislead Spark into a broadcast.
+    texts = materialize(texts.distinct(), "candidates").hint("merge")
+    rays = materialize(_confirmed(_stars(members), texts, similarity), "rays")
+    searched = _narrowed(_open_stars(rays), texts, similarity)
+    return rays.where("is_linked").select(_RAY).union(_links_of_strays(searched, texts, similarity))
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The members of all buckets with several different sets.
-
-    `overlap` bounds how many shingles a member can share with one of another component. `ties`
-    counts its shared buckets, which is highest for the original among its near copies.
-    """
+    """The members of buckets with several sets, each with `ties`, its number of such buckets."""
     one_per_set = sketches.groupBy("digest", "n_shingles").agg(
         *exprs("min(doc_id) AS doc_id", "any_value(buckets) AS buckets")
     )
     members = one_per_set.selectExpr("explode(buckets) AS bucket", "doc_id", "n_shingles")
     shared = members.groupBy("bucket").count().where("count > 1")
     return lookup(members, shared, ["bucket"], "left_semi").selectExpr(
-        "*",
-        "n_shingles AS overlap",
-        "count(*) OVER (PARTITION BY doc_id) AS ties",
-        "doc_id AS component",
-        "true AS is_outsider",
+        "*", "count(*) OVER (PARTITION BY doc_id) AS ties"
     )
 
 
-def _centres(members: DataFrame, per_bucket: int) -> DataFrame:
-    """Each task sends on only its own best of a bucket, so a hot bucket doesn't meet in one."""
-    place = "row_number() OVER (PARTITION BY bucket ORDER BY ties DESC, doc_id) AS place"
-    ranked = members.where("is_outsider").selectExpr("*", place)
-    return ranked.where(f"place <= {per_bucket}").drop("place")
+def _stars(members: DataFrame) -> DataFrame:
+    """The member with the most ties is the centre: among near copies, that is their original."""
+    centre = "min(struct(-ties, doc_id)).doc_id AS centre_id"
+    centres = members.groupBy("bucket").agg(*exprs(centre))
+    rays = lookup(members, centres, ["bucket"]).where("doc_id != centre_id")
+    return rays.select(*_RAY, "n_shingles").distinct()
 
 
-def _star_edges(members: DataFrame, centres: DataFrame, similarity: Similarity) -> DataFrame:
-    may_link = _reaches(
-        "least(ray.overlap, centre.overlap)", "ray.n_shingles", "centre.n_shingles", similarity
-    )
+def _confirmed(rays: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add `is_linked`. A centre's text is joined last, so it isn't shuffled once per ray."""
+    are_linked = text_function(rays.sparkSession, "boolean", similarity.links)
     return (
-        members.alias("ray")
-        .join(centres.alias("centre"), "bucket")
-        .where(f"ray.component != centre.component AND {may_link}")
-        .selectExpr("ray.doc_id", "centre.doc_id AS centre_id")
-        .distinct()
+        rays.join(texts, "doc_id")
+        .join(texts.toDF("centre_id", "centre_text"), "centre_id")
+        .select(*rays.columns, are_linked("text", "centre_text").alias("is_linked"))
     )
 
 
-def _reaches(common: str, size: str, other_size: str, similarity: Similarity) -> str:
-    return f"100 * {common} >= {similarity.percent} * ({size} + {other_size} - {common})"
-
-
-def _confirmed(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """A centre's text is joined last, so it is shuffled once and not once per ray."""
-    are_linked = text_function(edges.sparkSession, "boolean", similarity.links)
-    return (
-        edges.join(texts, "doc_id")
-        .join(texts.toDF("centre_id", "centre_text"), "centre_id")
-        .select("doc_id", "centre_id", F.explode(F.array(are_linked("text", "centre_text"))))
-        .where("col")
-        .drop("col")
+def _open_stars(rays: DataFrame) -> DataFrame:
+    """The rays of stars with a stray and another ray, with how many blocks each kind fills."""
+    rays = rays.select(*_RAY, "n_shingles", "is_linked")
+    stars = rays.groupBy("centre_id").agg(
+        *exprs(
+            f"ceil(sum(IF(is_linked, 0, n_shingles)) / {BLOCK_SHINGLES}) AS stray_blocks",
+            f"ceil(sum(IF(is_linked, n_shingles, 0)) / {BLOCK_SHINGLES}) AS linked_blocks",
+            "min(n_shingles) AS smallest",
+            "count(*) AS rays",
+        )
     )
+    is_open = "stray_blocks > 0 AND rays > 1"
+    return materialize(lookup(rays, stars.where(is_open), ["centre_id"]), "open_stars")
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.drop("component").join(components.toDF("doc_id", "component"), "doc_id", "left")
-    return joined.withColumn("component", F.coalesce("component", "doc_id"))
-
-
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that span components; outsiders are those not in the largest."""
-    members = members.select("bucket", "doc_id", "n_shingles", "overlap", "ties", "component")
-    buckets = (
-        members.groupBy("bucket", "component")
-        .agg(*exprs("count(*) AS size", "min(n_shingles) AS smallest"))
-        .groupBy("bucket")
-        .agg(
-            *exprs(
-                "max_by(component, struct(size, component)) AS largest",
-                "sum(size) - max(size) AS outsiders",
-                "min(smallest) AS smallest",
-            )
+def _narrowed(rays: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Thin out stars whose strays fill several blocks, as long as that halves the blocks' work."""
+    is_crowded, work_before = "stray_blocks > 1", float("inf")
+    least_union = "n_shingles + greatest(smallest - shared, 0)"
+    while True:
+        crowded = rays.where(is_crowded)
+        (work,) = crowded.selectExpr("coalesce(sum(stray_blocks), 0)").first()
+        if not 0 < work < work_before / 2:
+            return rays
+        hopeful = crowded.join(_shared_shingles(crowded, texts, similarity), _RAY).where(
+            f"100 * shared >= {similarity.percent} * ({least_union})"
         )
+        rays = _open_stars(hopeful.drop("shared").unionByName(rays.where(f"NOT {is_crowded}")))
+        work_before = work
+
+
+def _shared_shingles(rays: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """How many of a ray's shingles are `shared` with any ray that it isn't joined to yet."""
+    key = ["centre_id", "shingle"]
+    shingles = _with_shingles(rays, texts, similarity).selectExpr(
+        *_RAY, "IF(is_linked, centre_id, doc_id) AS side", "explode_outer(shingles) AS shingle"
     )
-    marked = lookup(members, buckets.where("outsiders > 0"), ["bucket"])
-    return materialize(marked.selectExpr("*", "component != largest AS is_outsider"), "buckets")
+    held = shingles.groupBy(key).agg(*exprs("min(side) < max(side) AS is_shared"))
+    shared = lookup(shingles, held.where("is_shared"), key, "left_semi")
+    return materialize(shared.groupBy(_RAY).agg(*exprs("count(*) AS shared")), "shared")
 
 
-def _narrowed(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Drop members that provably have no further link, for as long as that halves the edges."""
-    may_link = _reaches("overlap", "n_shingles", "greatest(overlap, smallest)", similarity)
-    edges_before = float("inf")
-    while True:
-        count, edges = members.selectExpr("count(*)", "coalesce(sum(double(outsiders)), 0)").first()
-        if not EDGES_PER_MEMBER * count < edges < edges_before / 2:
-            return members
-        members = _open_buckets(_with_overlap(members, texts, similarity).where(may_link))
-        edges_before = edges
+def _links_of_strays(rays: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every block of strays meets each block of its star once; most stars have one or two."""
 
+    def search(meeting: pa.Table) -> pa.Table:
+        sets = [shingles.values.to_numpy() for shingles in meeting["shingles"]]
+        ends = similarity.spanning_links(sets, joined=meeting["is_linked"].to_numpy())
+        return pa.table([meeting["doc_id"].take(end) for end in ends], ["one", "other"])
 
-def _with_overlap(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Lower `overlap` to the number of a member's shingles that another component also has."""
+    block = """IF(is_linked, stray_blocks, 0)
+        + pmod(xxhash64(doc_id), IF(is_linked, linked_blocks, stray_blocks))"""
+    # A meeting also searches within its blocks, so a block meets itself only if there is no other.
+    others = "sequence(0, stray_blocks + IF(is_linked, 0, linked_blocks) - 1)"
+    id_type = dict(rays.dtypes)["doc_id"]
+    return (
+        _with_shingles(rays, texts, similarity)
+        .selectExpr("*", f"{block} AS block", f"explode({others}) AS other")
+        .where("block != other OR stray_blocks + linked_blocks = 1")
+        .selectExpr(*_RAY, "is_linked", "shingles", "sort_array(array(block, other)) AS blocks")
+        .groupBy("centre_id", "blocks")
+        .applyInArrow(search, f"one {id_type}, other {id_type}")
+    )
+
+
+def _with_shingles(rays: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     shingles_of = text_function(
-        members.sparkSession,
+        rays.sparkSession,
         "array<bigint>",
         lambda some: [shingles.view(np.int64) for shingles in similarity.shingle_sets(some)],
     )
-    shingles = texts.join(members.select("doc_id", "component").distinct(), "doc_id").select(
-        "doc_id", "component", F.explode_outer(shingles_of("text")).alias("shingle")
-    )
-    spanning = shingles.groupBy("shingle").agg(*exprs("min(component) < max(component) AS spans"))
-    counts = (
-        lookup(shingles, spanning.where("spans"), ["shingle"], "left_semi")
-        .groupBy("doc_id")
-        .count()
-    )
-    counted = members.join(materialize(counts, "overlaps"), "doc_id")
-    return counted.withColumn("overlap", F.least("overlap", "count"))
+    return rays.join(texts, "doc_id").withColumn("shingles", shingles_of("text"))

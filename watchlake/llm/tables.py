@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from watchlake.session import configure
 
+MOST_BROADCAST_IDS = 4_000_000
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read the file or folder `<input_dir>/<name>.parquet`."""
@@ -22,6 +24,18 @@ def unpacked(rows: DataFrame) -> DataFrame:
     return rows.select("row.*")
 
 
+def id_set(stored: DataFrame) -> DataFrame:
+    """The distinct `doc_id`s of stored rows, to filter documents by.
+
+    They are counted first. A few are broadcast, which spares the texts a shuffle; more are joined.
+    """
+    ids = stored.select("doc_id").distinct()
+    count = ids.count()
+    if count == 0:
+        return ids.limit(0)
+    return F.broadcast(ids) if count <= MOST_BROADCAST_IDS else ids
+
+
 def uniform_draw(*columns: str | Column) -> Column:
     """A number in [0, 1) that the columns fix, so that a retried task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)
