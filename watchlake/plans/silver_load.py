@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.layers import Layer
-from watchlake.model import SILVER, Model, sources_of
+from watchlake.model import SILVER, Model, sources_of, upstream_of
 from watchlake.operators.constraints import require_parents, require_unique
 from watchlake.operators.frames import exprs
 from watchlake.operators.joins import lookup, naming_any
@@ -100,12 +100,17 @@ def load_silver(
     wanted = {*tables, *sources.intersection(TYPED_FORMS.values())}
     screened = sorted({REJECTS_FROM[name] for name in wanted if name in REJECTS_FROM})
     waves = [names for wave in WAVES if (names := [name for name in wave if name in wanted])]
+    # What a later wave reads but this run doesn't load is worked out beside the earlier ones.
+    unloaded = [name for name in sources & set(SILVER) if not wanted & {name, *upstream_of(name)}]
+    model = raw
     for wave in waves:
-        model = raw.using(**silver.tables())
+        model = model.using(**silver.tables())
         jobs = [partial(_load_table, model, silver, name) for name in wave]
-        if keep_rejects and wave is waves[-1]:
-            jobs += [partial(quarantine, model, silver, name) for name in screened]
-        run_together(raw.spark, jobs)
+        if wave is not waves[-1]:
+            model, *_ = run_together(raw.spark, [partial(model.sharing, *unloaded), *jobs])
+        else:
+            jobs += [partial(quarantine, model, silver, name) for name in screened if keep_rejects]
+            run_together(raw.spark, jobs)
     return raw.using(**silver.tables())
 
 
