@@ -73,8 +73,8 @@ def evaluate(spark: SparkSession, texts: Sequence[str | None], *sql: str) -> lis
 
 def run_duckdb(input_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in INPUTS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{input_dir}/{name}.parquet'")
+        for table in Path(input_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(sql).to_arrow_table()
 
 
