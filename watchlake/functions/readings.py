@@ -80,12 +80,19 @@ def duration(text: str) -> Reading:
     digits = _digits_and_points(text)
     names_minutes = f"contains(lower({text}), 'min')"
     is_clock = matches(text, f"{_NUMBER}:{_NUMBER}(?::{_NUMBER})?")
+    # Nearly all clock texts have short, whole fields, for which plain arithmetic is much cheaper.
+    is_plain_clock = matches(text, r"\d{1,9}:\d{1,9}(?::\d{1,9})?")
+    hours, minutes, seconds = (
+        f"try_cast(substring_index(substring_index('0:' || {text}, ':', {place}), ':', 1) AS LONG)"
+        for place in (-3, -2, -1)
+    )
     return Reading(
         "DECIMAL(10, 2)",
         (
             Case("blank", is_blank(text), "0"),
             Case("no_digits", f"{names_minutes} AND {digits} = ''", None),
             Case("minutes", f"{names_minutes} AND {is_number(digits)}", digits),
+            Case("clock", is_plain_clock, f"({hours} * 3600 + {minutes} * 60 + {seconds}) / 60.0"),
             Case("clock", is_clock, f"{_twentieths_of_seconds(text)} / 1200.0"),
             Case("number", matches(f"trim({text})", _UNSIGNED), text),
             Case("fallback", "true", "0"),
