@@ -78,7 +78,11 @@ def train_quality_model(
     sample = _training_rows(texts, labellers, sample_texts, int(counts.sum()))
     targets = labels.posterior(_vote_matrix(sample, len(labellers)))
     bias = float(np.log(labels.good_share / (1 - labels.good_share)))
-    return QualityModel(labels, _fitted(sample, targets, bias), bias)
+    model = QualityModel(labels, _fitted(sample, targets, bias), bias)
+    # Arrow would keep the sample's memory for the rest of the application.
+    del sample
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
