@@ -2,6 +2,8 @@
 
 A pseudonym has the length and separators of its value and passes the same validation. Separators,
 the order of a date's parts and the case of an address don't affect which pseudonym a value gets.
+The exception is a spelling that only some days fit, like '3/5/1984', '31/12/1999' or 'March 5,
+1984'. It is permuted among those days, and so stays linked only with spellings that fit the same.
 """
 
 from __future__ import annotations
@@ -10,7 +12,8 @@ import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
-from itertools import batched
+from ipaddress import IPv6Address
+from itertools import batched, starmap
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from watchlake.llm.feistel import Permutation
@@ -19,6 +22,32 @@ _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SOCIAL_SECURITY_PARTS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10000))
 
+# The English names of the months, in full and in short.
+_MONTHS = """January February March April May June July August September October November
+    December""".split()
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+
+# The countries whose international bank account numbers have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+
 # Longer values are permuted in blocks of this many characters, which keeps the work linear.
 _BLOCK_CHARS = 256
 
@@ -56,6 +85,10 @@ def _digits(text: str) -> str:
     return "".join(filter(str.isdigit, text))
 
 
+def _cased_like(text: str, image: str) -> str:
+    return "".join(new.upper() if old.isupper() else new for old, new in zip(text, image))
+
+
 def _require(is_valid: bool) -> None:
     if not is_valid:
         raise ValueError("not a valid value")
@@ -95,7 +128,6 @@ def _phone(text: str, cipher: Permutation) -> str:
     """
     number = _digits(text)
     if text[0] == "+" and number[0] != "1":
-        _require(8 <= len(number) <= 15)
         return _refilled(text, number[0] + _rewritten(number[1:], [digits], cipher, "phone"))
     first = "01" if text[0] == "+" and number[-10] in "01" else digits[2:]
     national = _permuted(number[-10:], [first, *[digits] * 9], cipher, "phone")
@@ -113,21 +145,52 @@ def _ip_address(text: str, cipher: Permutation) -> str:
     return ".".join(map(str, _permuted(list(map(int, octets)), choices, cipher, "ip")))
 
 
+def _ipv6_address(text: str, cipher: Permutation) -> str:
+    """The first group stays. So do zeros, which an address may spell out or leave out."""
+    IPv6Address(text)
+    image = _rewritten(text[4:].lower(), [digits[1:], ascii_lowercase[:6]], cipher, "ipv6")
+    return _cased_like(text, text[:4] + image)
+
+
 def _date(text: str, cipher: Permutation) -> str:
     """Year first, day first with dots or hyphens, and with slashes month first where that fits.
 
     A date with slashes that can only be day first is permuted among such dates.
     """
-    year_first = text[:4].isdigit()
-    separator = text[4 if year_first else 2]
-    parts = [int(part) for part in text.split(separator)]
-    month_first = separator == "/" and parts[0] <= 12
-    order = "Ymd" if year_first else "mdY" if month_first else "dmY"
-    day = date(*(parts[order.index(field)] for field in "Ymd"))
+    separator = text.lstrip(digits)[0]
+    parts = text.split(separator)
+    month_first = separator == "/" and int(parts[0]) <= 12
+    order = "Ymd" if len(parts[0]) == 4 else "mdY" if month_first else "dmY"
+    written = dict(zip(order, parts, strict=True))
+    for day in _images(date(*(int(written[field]) for field in "Ymd")), cipher):
+        fields = {"Y": day.year, "m": day.month, "d": day.day}
+        image = separator.join(str(fields[field]).zfill(len(written[field])) for field in order)
+        if len(image) == len(text) and (day.day > 12 or (order, separator) != ("dmY", "/")):
+            return image
+
+
+def _written_date(text: str, cipher: Permutation) -> str:
+    """The month's name keeps its length and the day its width; 'st' or 'th' follows the new day."""
+    name = re.search("[A-Z][a-z]+", text)[0]
+    number, ending = re.search(r"(\d+)([a-z]*)", text).groups()
+    names = _SHORT_MONTHS if name in _SHORT_MONTHS else _MONTHS
+    _require(ending in ("", _ordinal_ending(int(number))))
+    for day in _images(date(int(text[-4:]), names.index(name) + 1, int(number)), cipher):
+        new_name, new_number = names[day.month - 1], str(day.day).zfill(len(number))
+        if (len(new_name), len(new_number)) == (len(name), len(number)):
+            new_day = new_number + (ending and _ordinal_ending(day.day))
+            return f"{text[:-4].replace(name, new_name).replace(number + ending, new_day)}{day.year}"
+
+
+def _ordinal_ending(day: int) -> str:
+    return "th" if 11 <= day <= 13 else {1: "st", 2: "nd", 3: "rd"}.get(day % 10, "th")
+
+
+def _images(day: date, cipher: Permutation) -> Iterator[date]:
+    """The day's image, the image of that, and so on through all days."""
     while True:
         day = date.fromordinal(*_permuted([day.toordinal()], [_DAYS], cipher, "date"))
-        if day.day > 12 or (order, separator) != ("dmY", "/"):
-            return day.strftime(separator.join(f"%{field}" for field in order))
+        yield day
 
 
 def _email(text: str, cipher: Permutation) -> str:
@@ -137,7 +200,7 @@ def _email(text: str, cipher: Permutation) -> str:
     new_name = _rewritten(name, [digits, ascii_lowercase], cipher, "host")
     kind = f"mailbox at {new_name if cipher.reverse else name}"
     image = f"{_rewritten(mailbox, [digits, ascii_lowercase], cipher, kind)}@{new_name}.{top}"
-    return "".join(new.upper() if old.isupper() else new for old, new in zip(text, image))
+    return _cased_like(text, image)
 
 
 def _secret(text: str, cipher: Permutation) -> str:
@@ -151,6 +214,16 @@ def _number(pattern: str) -> str:
     return rf"(?<!\w)(?<!\d[./-])({pattern})(?!\w|[./-]\d)"
 
 
+def _grouped_iban(length: int, countries: str) -> str:
+    """In groups of four, only the country tells where the number ends and the next word begins."""
+    groups = "".join(rf" [A-Z\d]{{{len(group)}}}" for group in batched(range(4, length), 4))
+    return rf"(?:{'|'.join(countries.split())})\d\d{groups}"
+
+
+_GROUPED_IBAN = "|".join(starmap(_grouped_iban, _IBAN_COUNTRIES.items()))
+_MONTH = rf"(?:{'|'.join(_MONTHS + _SHORT_MONTHS)})\.?"
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
+
 # Each kind's pattern, whose one group is the value, and its permutation. Earlier kinds win.
 KINDS: dict[str, tuple[str, Callable[[str, Permutation], str]]] = {
     "secret": (
@@ -161,13 +234,22 @@ KINDS: dict[str, tuple[str, Callable[[str, Permutation], str]]] = {
     "access_key": (r"\b(?:AKIA|ASIA|gh[opsu]_|sk-|xox[abp]-)([\w-]{16,})", _secret),
     "email": (r"(?<![\w.%+-])([\w.%+-]++@(?:[A-Za-z\d-]++\.)+[A-Za-z]{2,})", _email),
     "iban": (
-        r"\b([A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: \d{4}){1,6}(?: \d{1,3})?))\b",
+        rf"\b(?=[A-Z]{{2}}\d)({_GROUPED_IBAN}"
+        r"|[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: \d{4}){1,6}(?: \d{1,3})?))\b",
         _iban,
     ),
+    "ipv6_address": (
+        r"(?i)\b((?:[23][\da-f]|f[cde])[\da-f]{2}(?:::?[\da-f]{1,4}){2,7}+)(?!\w|\.\d)",
+        _ipv6_address,
+    ),
+    "written_date": (
+        rf"\b(?=[A-S\d])((?:{_DAY}[ -]{_MONTH}|{_MONTH} {_DAY}),?[ -]\d{{4}})(?!\w|[./-]\d)",
+        _written_date,
+    ),
     "phone": (
         _number(
             r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
-            r"|\+1 ?\(?\d{3}\)? ?\d{3} ?\d{4}|\+[2-9]\d{0,3}(?:[ .-]?\d{1,4}){1,5}"
+            r"|\+1 ?\(?\d{3}\)? ?\d{3} ?\d{4}|\+[2-9](?:[ .-]?\d){7,14}"
         ),
         _phone,
     ),
@@ -175,7 +257,7 @@ KINDS: dict[str, tuple[str, Callable[[str, Permutation], str]]] = {
     "social_security": (_number(r"\d{3}-\d\d-\d{4}"), _social_security),
     "ip_address": (r"(?<!\w)(?<!\d\.)(\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d)", _ip_address),
     "date": (
-        r"(?<!\w)(?<!\d[./-])(\d{4}[./-]\d\d[./-]\d\d|\d\d[./-]\d\d[./-]\d{4})(?![./-]?\d)",
+        r"(?<!\w)(?<!\d[./-])(\d{4}[./-]\d\d[./-]\d\d|\d\d?[./-]\d\d?[./-]\d{4})(?![./-]?\d)",
         _date,
     ),
 }
@@ -197,16 +279,17 @@ def replacements(text: str, cipher: Permutation) -> list[tuple[int, int, str, st
 
 
 def _in_line(line: str, cipher: Permutation) -> Iterator[tuple[int, int, str, str]]:
-    taken = bytearray(len(line))
+    """Each kind blanks out its values, so that no match of a later kind can run into one."""
     for kind, (_, permute) in KINDS.items():
-        at = 0
+        pieces, done, at = [], 0, 0
         while match := _PATTERNS[kind].search(line, at):
             start, end = match.span(1)
             try:
-                _require(taken.find(1, start, end) < 0)
                 pseudonym = permute(match[1], cipher)
             except ValueError:
                 at = match.start() + 1
                 continue
-            taken[start:end], at = b"\x01" * (end - start), end
             yield start, end - start, pseudonym, kind
+            pieces += line[done:start], "\n" * (end - start)
+            done = at = end
+        line = "".join([*pieces, line[done:]])
