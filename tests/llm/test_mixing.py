@@ -87,6 +87,21 @@ def test_texts_with_one_keyword_share_a_topic(spark, counter):
     assert topics[0] is not None and topics[1:] == (topics[0], None, None, None)
 
 
+def test_a_column_of_topic_labels_replaces_the_stand_in(spark, counter):
+    docs = spark.range(4000).selectExpr(
+        "id AS doc_id",
+        "'the same keyword everywhere' AS text",
+        "'web' AS source",
+        "'en' AS lang",
+        "array('law', 'art', 'art', 'art', NULL)[id % 5] AS subject",
+    )
+    targets = {"topic": Target({"law": 1, "art": 1})}
+    sample = mixed(docs, counter, targets, token_share=0.3, topic="subject")
+    assert sample.columns == docs.columns
+    sizes = dict(sample.groupBy("subject").count().collect())
+    assert sizes == pytest.approx({"law": 600, "art": 600}, rel=0.1)
+
+
 def test_the_query_lifts_small_languages_and_the_stage_keeps_its_sample(spark, sample_dir, counter):
     drawn = source_mixture(spark, sample_dir)
     sums = drawn.groupBy("lang").agg(F.sum("n_tokens"), F.expr("sum(n_tokens * probability)"))

@@ -56,16 +56,17 @@ class Mixture:
 
 
 def profiled(rows: DataFrame, counter: TokenCounter, seed: int = 0) -> DataFrame:
-    """Add `n_tokens`, `topic` and `draw` to rows with `doc_id` and `text` that have none of them.
+    """Add `n_tokens` and `draw` to rows with `doc_id` and `text`, and `topic` unless they have it.
 
-    The topic is a stand-in for corpora without topic labels: one of eight classes of the text's
+    That topic is a stand-in for corpora without topic labels: one of eight classes of the text's
     keyword, its most frequent word of seven bytes or more, with ties settled by hash. A null or
     empty text has no tokens, and one without such a word a null topic.
     """
+    stand_in = text_function(rows.sparkSession, "string", _topics)("text").alias("topic")
     return rows.select(
         "*",
         token_count(rows.sparkSession, counter).alias("n_tokens"),
-        text_function(rows.sparkSession, "string", _topics)("text").alias("topic"),
+        *([] if "topic" in rows.columns else [stand_in]),
         uniform_draw(F.lit(seed), "doc_id", "text").alias("draw"),
     )
 
@@ -141,15 +142,19 @@ def mixed(
     targets: Mapping[str, Target] | None = None,
     token_share: float = TOKEN_SHARE,
     seed: int = 0,
+    topic: str | None = None,
 ) -> DataFrame:
     """The sampled documents with all their columns; by default to `tempered_targets`.
 
+    `topic` names a column of topic labels. Without it, the stand-in of `profiled` is used.
+
     A null label belongs to the rest of its dimension. A null or empty text is sampled with its
     cell, so it goes if one of its labels has no tokens at all.
 
     Texts are read twice, tokenised once and never shuffled.
     """
-    rows = profiled(packed(docs, "doc_id", "text", "source", "lang"), counter, seed)
+    labels = ["source", "lang", *([F.col(topic).alias("topic")] if topic else [])]
+    rows = profiled(packed(docs, "doc_id", "text", *labels), counter, seed)
     with temporary_scratch():
         totals = rows.groupBy(*DIMENSIONS).agg(*exprs("sum(n_tokens) AS n_tokens"))
         totals = materialize(totals, "token_totals")
