@@ -56,6 +56,13 @@ def test_query_returns_the_stated_rows(results, input_dirs, name, inputs):
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize("query", ["silver_sessions", "silver_ad_impressions"])
+def test_a_delivery_that_is_spread_over_all_cores_gives_the_stated_rows(spark, data_dir, query):
+    input_dir = f"{data_dir}/sf0.1"
+    expected = run_duckdb(input_dir, expected_sql(query))
+    assert_same_rows(QUERIES[query](spark, input_dir).toArrow(), expected)
+
+
 def test_only_estimates_and_models_lack_a_statement():
     assert all(name.startswith(("approx_", "learn_")) for name in QUERIES.keys() - STATED.keys())
 

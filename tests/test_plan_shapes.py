@@ -7,10 +7,10 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import settings
+from tests.support import assert_same_rows, settings
 from watchlake.layers import Layer
 from watchlake.model import DEFINITIONS, Model
-from watchlake.operators.frames import compute_once
+from watchlake.operators.frames import compute_once, spread_if_small
 from watchlake.operators.joins import lookup
 from watchlake.plans.silver_load import load_silver
 
@@ -55,6 +55,19 @@ def test_logs_and_impression_times_are_parsed_once_per_query(model, name):
     assert executed.count("RLIKE(timestamp_inicio") == executed.count("RLIKE(impression_time") == 1
 
 
+def test_only_a_small_delivery_is_shuffled_before_parsing(spark, data_dir, monkeypatch):
+    def is_shuffled(rows: DataFrame) -> bool:
+        return "Exchange" in plan_of(spread_if_small(rows, "raw_log_id"))
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    logs = Model(spark, f"{data_dir}/sf0.1")["raw_streaming_logs"]
+    assert is_shuffled(logs) and not is_shuffled(logs.limit(10))
+    assert not is_shuffled(spark.range(10**9).toDF("raw_log_id"))
+    summary = "count(*)", "bit_xor(xxhash64(*))"
+    spread = spread_if_small(logs, "raw_log_id")
+    assert_same_rows(spread.selectExpr(*summary), logs.selectExpr(*summary))
+
+
 def test_a_load_and_its_quarantine_share_one_parse(spark, data_dir, monkeypatch):
     parsed = []
     monkeypatch.setattr(

@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 
 from watchlake.functions.text import literal
 
+# The stored bytes that make a task worth starting, and those per core from which a scan is left be.
+LEAST_TASK_BYTES = 256 * 1024
+BUSY_CORE_BYTES = 16 * 1024 * 1024
+
 
 def exprs(*sql: str) -> list[Column]:
     """SQL expressions as columns, for `agg` and `groupBy`."""
@@ -61,6 +65,20 @@ def reusable(rows: DataFrame) -> DataFrame:
     return packed.repartition("packed").selectExpr("inline(packed)")
 
 
+def spread_if_small(rows: DataFrame, unique: str) -> DataFrame:
+    """The same rows, dealt out by a unique column if their scan would leave most cores idle.
+
+    A scan can't split a Parquet row group, so costly work on a small delivery would run in one or
+    two tasks. Large inputs, those of unknown size and streams are never shuffled.
+    """
+    if rows.isStreaming:
+        return rows
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // LEAST_TASK_BYTES)
+    return rows.repartition(tasks, unique) if tasks > 3 and size < cores * BUSY_CORE_BYTES else rows
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The row with the lowest `order` per key; rows that tie must be equal.
 

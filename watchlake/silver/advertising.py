@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from watchlake.functions import ad_metadata, readings
 from watchlake.functions.times import instant
-from watchlake.operators.frames import compute_once
+from watchlake.operators.frames import compute_once, spread_if_small
 from watchlake.operators.intervals import interval_join
 from watchlake.silver import screens
 from watchlake.silver.playback import SESSION_KEY, with_user_and_content
@@ -72,7 +72,7 @@ def ads(raw_impressions: DataFrame) -> DataFrame:
 def typed_impressions(raw_impressions: DataFrame) -> DataFrame:
     """Every impression with an ad id, parsed and screened but not linked yet."""
     return screens.IMPRESSIONS.screened(
-        raw_impressions,
+        spread_if_small(raw_impressions, "raw_impression_id"),
         "raw_impression_id",
         "ad_id AS source_ad_id",
         "user_id AS source_user_id",

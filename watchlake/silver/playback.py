@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from watchlake.functions.times import written_micros
+from watchlake.operators.frames import spread_if_small
 from watchlake.silver import screens
 
 SESSION_KEY = ("raw_log_id", "user_key", "content_key")
@@ -31,7 +32,7 @@ def typed_logs(logs: DataFrame) -> DataFrame:
     start = written_micros("timestamp_inicio", "start_ts")
     end = written_micros("timestamp_fin", "end_ts")
     return screens.LOGS.screened(
-        logs,
+        spread_if_small(logs, "raw_log_id"),
         "raw_log_id",
         "user_id AS source_user_id",
         "content_id AS source_content_id",
