@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import re
 import zlib
@@ -10,10 +11,14 @@ from contextlib import suppress
 from typing import BinaryIO
 from urllib.parse import quote
 
+# A few crawled megabytes can inflate to gigabytes, so a body larger than this stays compressed.
+MOST_INFLATED_BYTES = 128 << 20
+
 _LONGEST_LINE = 1 << 26
 _SKIP_BYTES = 1 << 20
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 _STATUS = re.compile(rb"HTTP/[\d.]+ +(\d{3})")
+_TRAILERS = re.compile(rb"(?:[\w-]++:.*+\n?)*+\s*+")
 
 
 class CorruptArchive(ValueError):
@@ -61,15 +66,16 @@ def skip_block(stream: BinaryIO, length: int) -> None:
 def decoded(body: bytes, http_headers: dict[str, str]) -> bytes:
     """Undo chunking and gzip or deflate, and take each undone encoding out of the headers.
 
-    Crawlers often store a decoded body under its old headers, so one that doesn't decode is kept.
+    Crawlers often store a decoded body under its old headers, so one that doesn't decode to its
+    very end is kept as it is. So is one that would exceed `MOST_INFLATED_BYTES`.
     """
     with suppress(ValueError):
         if http_headers.get("transfer-encoding", "").lower() == "chunked":
             body = _unchunked(body)
             del http_headers["transfer-encoding"]
-    with suppress(zlib.error):
-        if http_headers.get("content-encoding", "").lower() in ("gzip", "deflate"):
-            body = zlib.decompress(body, zlib.MAX_WBITS | 32)
+    with suppress(ValueError, EOFError, zlib.error, gzip.BadGzipFile):
+        if http_headers.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
+            body = _inflated(body)
             del http_headers["content-encoding"]
             http_headers["content-length"] = str(len(body))
     return body
@@ -103,6 +109,24 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
 def _unchunked(body: bytes) -> bytes:
     stream, chunks = io.BytesIO(body), []
     while size := int(stream.readline().partition(b";")[0], 16):
-        chunks.append(stream.read(min(size, len(body))))
-        stream.readline()
+        chunks.append(stream.read(min(abs(size), len(body))))
+        if len(chunks[-1]) != size or stream.readline().strip():
+            raise ValueError("a chunk doesn't have its stated size")
+    if not _TRAILERS.fullmatch(stream.read()):
+        raise ValueError("the body goes on after the last chunk")
     return b"".join(chunks)
+
+
+def _inflated(body: bytes) -> bytes:
+    """Servers mix up gzip, zlib and bare deflate, so the first two bytes decide."""
+    if body.startswith(b"\x1f\x8b"):
+        plain, is_whole = gzip.GzipFile(fileobj=io.BytesIO(body)).read(MOST_INFLATED_BYTES + 1), True
+    else:
+        head = int.from_bytes(body[:2])
+        has_header = head & 0x0F00 == 0x0800 and head % 31 == 0
+        inflater = zlib.decompressobj(zlib.MAX_WBITS if has_header else -zlib.MAX_WBITS)
+        plain = inflater.decompress(body, MOST_INFLATED_BYTES + 1)
+        is_whole = inflater.eof and not inflater.unused_data.strip()
+    if not is_whole or len(plain) > MOST_INFLATED_BYTES:
+        raise ValueError("the body can't be inflated whole")
+    return plain
