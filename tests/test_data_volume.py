@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,7 @@ from watchlake.operators.merge import missing_by_serial_id
 from watchlake.operators.sieve import sift
 from watchlake.plans.refresh import refresh_aggregate
 from watchlake.plans.silver_load import load_silver
+from watchlake.sources.plain_files import save_plain
 from watchlake.streaming.warehouse import without_repeats
 
 NO_SHORTCUTS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -62,3 +64,12 @@ def test_genre_popularity_is_not_computed_again_without_news(spark, awkward_dir)
     for _ in range(2):
         refresh_aggregate(silver, aggregates, "content_popularity_by_genre")
     assert aggregates["content_popularity_by_genre"].version == 1
+
+
+def test_exports_and_tables_are_compressed_with_zstd(spark, tmp_path):
+    rows = spark.range(100, numPartitions=1)
+    save_plain(spark, str(tmp_path), {"exported": rows})
+    Layer(spark, str(tmp_path))["stored"].append(rows)
+    files = [pq.ParquetFile(path) for path in tmp_path.rglob("*.parquet")]
+    assert [file.metadata.row_group(0).column(0).compression for file in files] == ["ZSTD"] * 2
+    assert all(rows_of(file.read()) == rows_of(rows) for file in files)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchlake.defaults import CUT, WIDER_CALENDAR
 from watchlake.gold.facts import fact_coverage
 from watchlake.layers import Layer
-from watchlake.model import GOLD, SILVER, Model, upstream_of
+from watchlake.model import GOLD, SILVER, VIEWS, Model, upstream_of
 from watchlake.operators.frames import row_counts, union_all
 from watchlake.plans.gold_load import FACT_DIMENSIONS, load_gold
 from watchlake.plans.silver_load import load_silver
@@ -77,7 +77,9 @@ def export_gold(spark: SparkSession, input_dir: str, output_dir: str | None = No
     """Build a warehouse, export it twice to one place, and total the files of the second export."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     warehouse.build(input_dir)
-    model, output_dir = warehouse.settled_model(), output_dir or scratch_folder(spark, "export")
+    # Every audience gets the views, so their joins are worked out once for all.
+    model = warehouse.settled_model().sharing(*VIEWS)
+    output_dir = output_dir or scratch_folder(spark, "export")
     for _ in range(2):
         exported = {audience: export(model, audience, output_dir) for audience in AUDIENCES}
     return union_all(

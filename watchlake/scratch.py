@@ -11,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.files import Folder
+from watchlake.session import COMPACT_PARQUET
 
 _made_in_block: ContextVar[list[Folder]] = ContextVar("made_in_block")
 
@@ -31,7 +32,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 def saved(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows to a new folder that stays, and read them from there."""
-    rows.write.parquet(path)
+    rows.write.options(**COMPACT_PARQUET).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

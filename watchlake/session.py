@@ -31,6 +31,11 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Writer options for files that outside tools open, and for those that only the library reads.
+# The second format version stores rising ids and times as differences.
+PLAIN_PARQUET = {"compression": "zstd"}
+COMPACT_PARQUET = {**PLAIN_PARQUET, "parquet.writer.version": "v2"}
+
 # These can be set only when a session starts.
 STARTUP_SETTINGS = {
     "spark.app.name": "watchlake",

@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.files import Folder
-from watchlake.session import run_together
+from watchlake.session import PLAIN_PARQUET, run_together
 
 
 def save_plain(
@@ -22,7 +22,10 @@ def save_plain(
     """
     output, run = Folder(spark, output_dir.rstrip("/")), uuid4().hex
     drafts = Folder(spark, f"{output.path}/_drafts-{run}")
-    jobs = [partial(rows.write.parquet, f"{drafts.path}/{name}") for name, rows in results.items()]
+    jobs = [
+        partial(rows.write.options(**PLAIN_PARQUET).parquet, f"{drafts.path}/{name}")
+        for name, rows in results.items()
+    ]
     run_together(spark, jobs)
     for name in results:
         if output.has(name):

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from watchlake.files import Folder
 from watchlake.operators.frames import empty_frame, union_all
+from watchlake.session import COMPACT_PARQUET
 
 # The time in one partition where a layout leaves it open: 'month', the default, or 'day'.
 PARTITION_UNIT_SETTING = "spark.watchlake.partitionUnit"
@@ -243,7 +244,7 @@ class Table:
     ) -> tuple[list[Part], StructType]:
         if self.layout.day is None:
             rows = self._with_ids(rows, next_id)
-            rows.write.parquet(f"{self.path}/{folder}")
+            rows.write.options(**COMPACT_PARQUET).parquet(f"{self.path}/{folder}")
             return [Part(folder, version, "")], rows.schema
 
         # Every task would write a file for every period. Rebalancing gathers a small period in one
@@ -251,7 +252,7 @@ class Table:
         period = self.layout.day if self._unit == "day" else f"trunc({self.layout.day}, 'month')"
         rows = rows.selectExpr("*", f"{period} AS period").hint("rebalance", "period")
         rows = self._with_ids(rows, next_id)
-        rows.write.partitionBy("period").parquet(f"{self.path}/{folder}")
+        rows.write.options(**COMPACT_PARQUET).partitionBy("period").parquet(f"{self.path}/{folder}")
         parts = [
             Part(f"{folder}/{name}", version, name.removeprefix("period="))
             for name in self._folder.names(f"{folder}/period=*")
