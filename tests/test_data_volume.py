@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tests.support import frame, rows_of, settings
 from watchlake.layers import Layer
 from watchlake.model import Model
+from watchlake.operators.joins import naming_any
 from watchlake.operators.merge import missing_by_serial_id
 from watchlake.operators.sieve import sift
 from watchlake.plans.refresh import refresh_aggregate
@@ -73,3 +74,11 @@ def test_exports_and_tables_are_compressed_with_zstd(spark, tmp_path):
     files = [pq.ParquetFile(path) for path in tmp_path.rglob("*.parquet")]
     assert [file.metadata.row_group(0).column(0).compression for file in files] == ["ZSTD"] * 2
     assert all(rows_of(file.read()) == rows_of(rows) for file in files)
+
+
+def test_a_few_new_names_do_not_shuffle_all_of_history(spark):
+    history = spark.range(1000).selectExpr("id", "string(id) AS account", "id + 1 AS title")
+    accounts, titles = frame(spark, "account string", [("3",), (None,)]), history.where("id = 9")
+    found = naming_any(history, account=accounts, title=titles)
+    assert rows_of(found) == [(3, "3", 4), (9, "9", 10)]
+    assert shuffled(found, "id") == [2, 2]
