@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.support import frame, rows_of, settings
+from watchlake.bronze.ingest import ingest
 from watchlake.layers import Layer
 from watchlake.model import Model
 from watchlake.operators.joins import naming_any
@@ -15,6 +16,7 @@ from watchlake.operators.sieve import sift
 from watchlake.plans.refresh import refresh_aggregate
 from watchlake.plans.silver_load import load_silver
 from watchlake.sources.plain_files import save_plain
+from watchlake.sources.tables import PARTITION_UNIT_SETTING
 from watchlake.streaming.warehouse import without_repeats
 
 NO_SHORTCUTS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -34,6 +36,19 @@ def shuffled(rows: DataFrame, column: str) -> list[int]:
     return counts
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Gives the frames that were written so far to paths that contain a text."""
+    writes, parquet = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str, **options) -> None:
+        writes.append((path, writer._df))
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return lambda text: [rows for path, rows in writes if text in path]
+
+
 @pytest.mark.parametrize("words", [1, 2**18])
 def test_a_sieve_loses_no_row_however_full_it_is(spark, monkeypatch, words):
     monkeypatch.setattr("watchlake.operators.sieve.SIEVE_WORDS", words)
@@ -82,3 +97,12 @@ def test_a_few_new_names_do_not_shuffle_all_of_history(spark):
     found = naming_any(history, account=accounts, title=titles)
     assert rows_of(found) == [(3, "3", 4), (9, "9", 10)]
     assert shuffled(found, "id") == [2, 2]
+
+
+@pytest.mark.parametrize("unit, shuffles", [("month", 0), ("day", 1)])
+def test_logs_are_stored_by_month_without_a_shuffle(spark, awkward_dir, written, unit, shuffles):
+    name = "raw_streaming_logs"
+    with settings(spark, {PARTITION_UNIT_SETTING: unit}):
+        ingest(Layer.scratch(spark, "bronze"), {name: Model(spark, awkward_dir)[name]})
+    (rows,) = written(name)
+    assert len(shuffled(rows, "metadata_raw")) == shuffles

@@ -23,8 +23,8 @@ LAYOUTS = {
     # Bronze
     "user_registrations": Layout(("raw_id",)),
     "raw_catalog_data": Layout(("raw_catalog_id",)),
-    "raw_streaming_logs": Layout(("raw_log_id",), _ARRIVAL_DAY),
-    "raw_ad_impressions": Layout(("raw_impression_id",), _ARRIVAL_DAY),
+    "raw_streaming_logs": Layout(("raw_log_id",), _ARRIVAL_DAY, gather=False),
+    "raw_ad_impressions": Layout(("raw_impression_id",), _ARRIVAL_DAY, gather=False),
     "raw_subscription_data": Layout(("raw_subscription_id",)),
     # Silver, each table with the name and first value of its id
     "countries": Layout(("country_name",), None, "country_id", 1),
@@ -39,7 +39,7 @@ LAYOUTS = {
         ("content_key", "artist_name", "role_description"), None, "content_artist_id", 7001
     ),
     "devices": Layout(("device_type",), None, "device_id", 8001),
-    "streaming_sessions": Layout(SESSION_KEY, SESSION_DAY, "session_id", 9001),
+    "streaming_sessions": Layout(SESSION_KEY, SESSION_DAY, "session_id", 9001, gather=False),
     "ad_campaigns": Layout(("advertiser",), None, "campaign_id", 12001),
     "ads": Layout(AD_KEY, None, "ad_id", 13001),
     "ad_impressions": Layout(
@@ -50,7 +50,7 @@ LAYOUTS = {
         unit="day",
     ),
     "typed_logs": Layout(("raw_log_id",)),
-    "typed_impressions": Layout(("raw_impression_id",), IMPRESSION_DAY),
+    "typed_impressions": Layout(("raw_impression_id",), IMPRESSION_DAY, gather=False),
     "lasting_sessions": Layout(SESSION_KEY),
     **{name: Layout((serial_id(name),)) for name in TYPED_TABLES},
     **{f"quarantined_{name}": Layout((serial_id(name),)) for name in RAW_TABLES},
@@ -65,7 +65,7 @@ LAYOUTS = {
     "fact_content_popularity": Layout(day="activity_date", unit="day"),
     "fact_ad_performance": Layout(day="impression_date", unit="day"),
     # Aggregates
-    "monthly_user_activity": Layout(("user_key", "activity_month"), "activity_month"),
+    "monthly_user_activity": Layout(("user_key", "activity_month"), "activity_month", gather=False),
     "content_popularity_by_genre": Layout(("genre_name", "content_type")),
     "ad_performance_metrics": Layout(AD_KEY),
     "daily_platform_metrics": Layout(("metric_date",), "metric_date", unit="day"),

@@ -29,6 +29,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Unlike the default encoding this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that writes to a few periods then needn't sort its rows, and perhaps spill them, first.
+    "spark.sql.maxConcurrentOutputFileWriters": "24",
 }
 
 # Writer options for files that outside tools open, and for those that only the library reads.

@@ -69,6 +69,8 @@ class Layout:
     day: SQL for a row's date, if the table is partitioned by time.
     id_column: a number that the table gives each new row, starting at `first_id`.
     unit: the time in one partition, 'day' or 'month'. A table keeps the unit it began with.
+    gather: whether a write first shuffles each period's rows together. If not, a task writes a file
+        for each period that it holds, which suits months, and rows that come in order of time.
     """
 
     key: tuple[str, ...] = ()
@@ -76,6 +78,7 @@ class Layout:
     id_column: str | None = None
     first_id: int = 1
     unit: str | None = None
+    gather: bool = True
 
 
 class Part(NamedTuple):
@@ -200,7 +203,7 @@ class Table:
             rows, next_id = self._scan(merged), self._next_id()
             rows = rows if self.layout.day else rows.hint("rebalance")
             version = max(part.version for part in merged)
-            written, schema = self._write_files(rows, self._new_folder(), version, next_id)
+            written, schema = self._write_files(rows, self._new_folder(), version, next_id, True)
             self._publish(sorted(set(self.parts) - set(merged)) + written, schema, next_id, None)
 
     def _write(
@@ -212,7 +215,9 @@ class Table:
         if_any: bool = False,
     ) -> None:
         folder, next_id = self._new_folder(), self._next_id()
-        written, schema = self._write_files(rows, folder, self.version + 1, next_id)
+        # A layout that leaves the unit open counts on months; days would be too many files.
+        gather = self.layout.gather or self._unit != (self.layout.unit or "month")
+        written, schema = self._write_files(rows, folder, self.version + 1, next_id, gather)
         if if_any and self._scan(written, schema).isEmpty():
             Folder(self.spark, f"{self.path}/{folder}").remove()
             written = []
@@ -240,7 +245,7 @@ class Table:
         return f"v{self.version + 1}-{uuid4().hex}"
 
     def _write_files(
-        self, rows: DataFrame, folder: str, version: int, next_id: int
+        self, rows: DataFrame, folder: str, version: int, next_id: int, gather: bool
     ) -> tuple[list[Part], StructType]:
         if self.layout.day is None:
             rows = self._with_ids(rows, next_id)
@@ -250,7 +255,10 @@ class Table:
         # Every task would write a file for every period. Rebalancing gathers a small period in one
         # task and spreads a large one over many.
         period = self.layout.day if self._unit == "day" else f"trunc({self.layout.day}, 'month')"
-        rows = rows.selectExpr("*", f"{period} AS period").hint("rebalance", "period")
+        rows = rows.selectExpr("*", f"{period} AS period")
+        if gather:
+            # In the order of their key, rows take less room.
+            rows = rows.hint("rebalance", "period").sortWithinPartitions("period", *self.layout.key)
         rows = self._with_ids(rows, next_id)
         rows.write.options(**COMPACT_PARQUET).partitionBy("period").parquet(f"{self.path}/{folder}")
         parts = [
