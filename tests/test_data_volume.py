@@ -15,6 +15,7 @@ from watchlake.operators.merge import missing_by_serial_id
 from watchlake.operators.sieve import sift
 from watchlake.plans.refresh import refresh_aggregate
 from watchlake.plans.silver_load import load_silver
+from watchlake.serving.queries import refresh_all_aggregates
 from watchlake.sources.plain_files import save_plain
 from watchlake.sources.tables import PARTITION_UNIT_SETTING
 from watchlake.streaming.warehouse import without_repeats
@@ -106,3 +107,9 @@ def test_logs_are_stored_by_month_without_a_shuffle(spark, awkward_dir, written,
         ingest(Layer.scratch(spark, "bronze"), {name: Model(spark, awkward_dir)[name]})
     (rows,) = written(name)
     assert len(shuffled(rows, "metadata_raw")) == shuffles
+
+
+def test_two_refreshes_link_each_log_once(spark, awkward_dir, written):
+    refresh_all_aggregates(spark, awkward_dir)
+    linked = sum(rows.count() for rows in written("streaming_sessions"))
+    assert linked == Model(spark, awkward_dir)["streaming_sessions"].count()

@@ -72,8 +72,12 @@ def refresh_all_aggregates(spark: SparkSession, input_dir: str, cut: date = CUT)
     """Publish the four aggregates with the events up to the cut, refresh them, and report."""
     model = Model(spark, input_dir).sharing("users", "content")
     aggregates = Layer.scratch(spark, "aggregates")
-    for seen in (model.arrived_before(cut, *_EVENT_INPUTS), model):
-        silver = seen.sharing("streaming_sessions", "typed_impressions", "ads")
+    early = model.arrived_before(cut, *_EVENT_INPUTS).sharing("streaming_sessions")
+    late = model.arrived_since(cut, *_EVENT_INPUTS).sharing("streaming_sessions")
+    # A log's sessions don't depend on other logs, so none has to be linked a second time.
+    sessions = early["streaming_sessions"].union(late["streaming_sessions"])
+    for seen in (early, model.using(streaming_sessions=sessions)):
+        silver = seen.sharing("typed_impressions", "ads")
         report = refresh_aggregates(silver.sharing("ad_impressions"), aggregates)
     return report
 
