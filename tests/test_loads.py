@@ -16,6 +16,7 @@ from watchlake.operators.constraints import ConstraintViolation
 from watchlake.plans.gold_load import load_gold
 from watchlake.plans.refresh import refresh_aggregate
 from watchlake.plans.silver_load import load_silver, store_typed_inputs
+from watchlake.sources import writes
 from watchlake.sources.inputs import serial_id
 
 
@@ -107,6 +108,32 @@ def test_other_days_of_the_month_keep_their_rows_and_ids(spark, layer):
     assert len(second) == 2 and second[:1] == first
 
 
+def test_a_late_log_has_only_its_own_impressions_attributed_again(spark, layer, monkeypatch):
+    day, attributed, loaded, synchronize = "2024-05-01", [], [], writes.synchronize
+
+    def count_and_synchronize(table, rows, *more) -> None:
+        attributed.append(rows.count())
+        synchronize(table, rows, *more)
+
+    monkeypatch.setattr(writes, "synchronize", count_and_synchronize)
+    logs = [log(day), log(day, "v"), log("2024-04-30", "v", end=None)]
+    for seen in (logs[:2], logs):
+        raw = raw_model(
+            spark,
+            user_registrations=[user("u"), user("v")],
+            raw_catalog_data=[title("c")],
+            raw_streaming_logs=seen,
+            raw_ad_impressions=[impression(day, account=name) for name in ("u", None, "v")],
+        )
+        tables = ["users", "content", "streaming_sessions", "ads", "ad_impressions"]
+        loaded.append(load_silver(raw, layer("silver"), tables)["ad_impressions"])
+    first, second = loaded
+    assert attributed == [3, 2]
+    assert set(rows_of(first)) < set(rows_of(second))
+    links = rows_of(second.select("raw_impression_id", "raw_log_id"))
+    assert links == [(0, 0), (1, None), (2, 1), (2, 2)]
+
+
 def test_a_stored_user_is_not_displaced_by_an_earlier_registration(spark, layer):
     stored, earlier = user("stored", raw_id=9), user("earlier", email=" STORED@example.org")
     for rows in ([stored], [earlier, stored]):

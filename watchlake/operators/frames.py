@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,6 +66,15 @@ def reusable(rows: DataFrame) -> DataFrame:
     return packed.repartition("packed").selectExpr("inline(packed)")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The same rows, computed once for all the jobs inside the block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def spread_if_small(rows: DataFrame, unique: str) -> DataFrame:
     """The same rows, dealt out by a unique column if their scan would leave most cores idle.
 

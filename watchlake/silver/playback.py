@@ -14,6 +14,9 @@ SESSION_KEY = ("raw_log_id", "user_key", "content_key")
 SESSION_DAY = "CAST(start_ts AS DATE)"
 SESSION_MONTH = f"trunc({SESSION_DAY}, 'month')"
 
+# Whether a session can cover a moment of a later day than its own.
+IS_LASTING = f"(end_ts IS NULL OR date(end_ts) > {SESSION_DAY})"
+
 # The watched percentage from which a playback counts as completed.
 IS_COMPLETED = "watched_pct >= 90"
 
@@ -53,8 +56,7 @@ def sessions(typed: DataFrame, users: DataFrame, content: DataFrame) -> DataFram
 
 def lasting_sessions(sessions: DataFrame) -> DataFrame:
     """The few sessions that can cover a moment of a later day than their own."""
-    reaches_on = f"end_ts IS NULL OR date(end_ts) > {SESSION_DAY}"
-    return sessions.where(reaches_on).select(*SESSION_KEY, "start_ts", "end_ts")
+    return sessions.where(IS_LASTING).select(*SESSION_KEY, "start_ts", "end_ts")
 
 
 def with_user_and_content(

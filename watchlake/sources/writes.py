@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -97,13 +97,22 @@ def merge_delivery(
 
 
 def synchronize(
-    table: Table, rows: DataFrame, days: Days, progress: Progress = None, check: Check = None
+    table: Table,
+    rows: DataFrame,
+    days: Days,
+    progress: Progress = None,
+    check: Check = None,
+    split: Callable[[DataFrame], tuple[DataFrame, DataFrame]] | None = None,
 ) -> None:
-    """Make the table, or some days of it, hold just these rows. Rows that stay keep their ids."""
+    """Make the table, or some days of it, hold just these rows. Rows that stay keep their ids.
+
+    `split` parts the stored rows of those days into the ones to replace and the ones to copy along.
+    """
     columns, rows = rows.columns, stamped(rows, table)
     if table.exists:
         key, id_column = table.layout.key, table.layout.id_column
-        earlier = table.read(days).selectExpr(
+        replaced, copied = split(table.read(days)) if split else (table.read(days), None)
+        earlier = replaced.selectExpr(
             *key, id_column, *(f"{name} AS earlier_{name}" for name in _CREATED)
         )
         rows = null_safe_join(rows, earlier, key, "left").selectExpr(
@@ -111,6 +120,7 @@ def synchronize(
             *(f"coalesce(earlier_{name}, {name}) AS {name}" for name in _CREATED),
             id_column,
         )
+        rows = rows if copied is None else rows.unionByName(copied)
     table.replace(rows, days, progress, check)
 
 
