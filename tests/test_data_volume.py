@@ -113,3 +113,8 @@ def test_two_refreshes_link_each_log_once(spark, awkward_dir, written):
     refresh_all_aggregates(spark, awkward_dir)
     linked = sum(rows.count() for rows in written("streaming_sessions"))
     assert linked == Model(spark, awkward_dir)["streaming_sessions"].count()
+
+
+def test_history_does_not_shuffle_a_name_for_every_session(spark, awkward_dir):
+    model = Model(spark, awkward_dir).sharing("users")
+    assert shuffled(model["view_playback_history"], "user_name") == [model["users"].count()]

@@ -113,12 +113,15 @@ def content_catalog(content_totals: DataFrame) -> DataFrame:
 def playback_history(
     sessions: DataFrame, users: DataFrame, content: DataFrame, content_genres: DataFrame
 ) -> DataFrame:
-    """One row per session, with its user, content, device and genres."""
+    """One row per session, with its user, content, device and genres.
+
+    Users are joined last, so their names are never shuffled, and nor is a summary per user.
+    """
     viewers = users.selectExpr("user_key", "full_name AS user_name", "email AS user_email")
     titles = content.join(_genre_lists(content_genres), "content_key", "left").selectExpr(
         "content_key", "title", "content_type", "duration_minutes", "genres"
     )
-    return lookup(sessions.join(viewers, "user_key"), titles, ["content_key"]).selectExpr(
+    return lookup(sessions, titles, ["content_key"]).join(viewers, "user_key").selectExpr(
         *SESSION_KEY,
         "user_name",
         "user_email",
