@@ -13,6 +13,7 @@ from watchlake.model import Model
 from watchlake.operators.joins import naming_any
 from watchlake.operators.merge import missing_by_serial_id
 from watchlake.operators.sieve import sift
+from watchlake.plans.gold_load import load_gold
 from watchlake.plans.refresh import refresh_aggregate
 from watchlake.plans.silver_load import load_silver
 from watchlake.serving.queries import refresh_all_aggregates
@@ -118,3 +119,9 @@ def test_two_refreshes_link_each_log_once(spark, awkward_dir, written):
 def test_history_does_not_shuffle_a_name_for_every_session(spark, awkward_dir):
     model = Model(spark, awkward_dir).sharing("users")
     assert shuffled(model["view_playback_history"], "user_name") == [model["users"].count()]
+
+
+def test_popularity_is_stored_where_it_is_added_up(spark, awkward_dir, written):
+    load_gold(Model(spark, awkward_dir), Layer.scratch(spark, "gold"), ["fact_content_popularity"])
+    (rows,) = written("fact_content_popularity")
+    assert shuffled(rows, "total_views") == shuffled(rows, "count") == []

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from watchlake.functions.numbers import percent, percent_mean, rounded_ratio
 from watchlake.operators.frames import exprs
+from watchlake.operators.joins import lookup
 from watchlake.silver.advertising import AD_KEY, IMPRESSION_DAY
 from watchlake.silver.playback import IS_COMPLETED, SESSION_DAY
 
@@ -45,11 +46,17 @@ def content_popularity(
 ) -> DataFrame:
     """Sessions by content and day, repeated under each genre of the content, or under null.
 
-    Genres are joined after grouping: they multiply a hit title's days, not its sessions.
+    Genres travel as one list per content: they multiply a hit title's days, not its sessions.
+    Ranges of day and content bring each group together, and leave the rows ready to store by day.
     """
+    genres = content_genres.groupBy("content_key").agg(
+        *exprs("sort_array(collect_list(genre_name)) AS genres")
+    )
+    dated = in_calendar(sessions, SESSION_DAY, "activity_date", dim_date)
     daily = (
-        in_calendar(sessions, SESSION_DAY, "activity_date", dim_date)
-        .groupBy("content_key", "activity_date")
+        lookup(dated, genres, ["content_key"], "left")
+        .repartitionByRange("activity_date", "content_key")
+        .groupBy("content_key", "genres", "activity_date")
         .agg(
             *exprs(
                 "count(*) AS total_views",
@@ -60,9 +67,11 @@ def content_popularity(
             )
         )
     )
-    genres = content_genres.selectExpr("content_key", "genre_name")
-    return daily.join(genres, "content_key", "left").selectExpr(
-        "content_key", "genre_name", *daily.columns[1:], "total_views AS total_sessions"
+    return daily.selectExpr(
+        "content_key",
+        "explode_outer(genres) AS genre_name",
+        *daily.columns[2:],
+        "total_views AS total_sessions",
     )
 
 

@@ -62,7 +62,7 @@ LAYOUTS = {
     "dim_devices": Layout(("device_type",)),
     "dim_genres": Layout(("genre_name",)),
     "fact_user_activity": Layout(day="activity_date", unit="day"),
-    "fact_content_popularity": Layout(day="activity_date", unit="day"),
+    "fact_content_popularity": Layout(day="activity_date", unit="day", gather=False),
     "fact_ad_performance": Layout(day="impression_date", unit="day"),
     # Aggregates
     "monthly_user_activity": Layout(("user_key", "activity_month"), "activity_month", gather=False),
