@@ -125,3 +125,13 @@ def test_popularity_is_stored_where_it_is_added_up(spark, awkward_dir, written):
     load_gold(Model(spark, awkward_dir), Layer.scratch(spark, "gold"), ["fact_content_popularity"])
     (rows,) = written("fact_content_popularity")
     assert shuffled(rows, "total_views") == shuffled(rows, "count") == []
+
+
+@pytest.mark.parametrize(
+    "fact, measure",
+    [("fact_user_activity", "total_sessions"), ("fact_ad_performance", "total_impressions")],
+)
+def test_facts_are_stored_where_they_are_added_up(spark, awkward_dir, written, fact, measure):
+    load_gold(Model(spark, awkward_dir), Layer.scratch(spark, "gold"), [fact])
+    (rows,) = written(fact)
+    assert shuffled(rows, measure) == shuffled(rows, "count") == []

@@ -1,6 +1,9 @@
 """The facts: user activity, content popularity and ad performance.
 
 A fact covers the days of the calendar dimension; events on other days are left out.
+
+Activity and ad performance have nearly a row per event. Their events are shuffled once, into ranges
+that begin with the day: that brings each group together, and leaves the rows ready to store by day.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ def user_activity(sessions: DataFrame, dim_date: DataFrame) -> DataFrame:
     return (
         in_calendar(sessions, SESSION_DAY, "activity_date", dim_date)
         .selectExpr("*", "hour(start_ts) AS activity_hour")
+        .repartitionByRange("activity_date", "activity_hour", "user_key", "content_key")
         .groupBy("user_key", "content_key", "device_type", "activity_date", "activity_hour")
         .agg(
             *exprs(
@@ -79,6 +83,7 @@ def ad_performance(impressions: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Impressions by ad, content and day."""
     return (
         in_calendar(impressions, IMPRESSION_DAY, "impression_date", dim_date)
+        .repartitionByRange("impression_date", "source_ad_id", "content_key")
         .groupBy(*AD_KEY, "content_key", "impression_date")
         .agg(
             *exprs(

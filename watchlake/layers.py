@@ -61,9 +61,9 @@ LAYOUTS = {
     "dim_content": Layout(("content_key",)),
     "dim_devices": Layout(("device_type",)),
     "dim_genres": Layout(("genre_name",)),
-    "fact_user_activity": Layout(day="activity_date", unit="day"),
+    "fact_user_activity": Layout(day="activity_date", unit="day", gather=False),
     "fact_content_popularity": Layout(day="activity_date", unit="day", gather=False),
-    "fact_ad_performance": Layout(day="impression_date", unit="day"),
+    "fact_ad_performance": Layout(day="impression_date", unit="day", gather=False),
     # Aggregates
     "monthly_user_activity": Layout(("user_key", "activity_month"), "activity_month", gather=False),
     "content_popularity_by_genre": Layout(("genre_name", "content_type")),

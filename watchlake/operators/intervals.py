@@ -47,8 +47,10 @@ def interval_join(
 
     def matches(some_points: DataFrame) -> DataFrame:
         return (
-            some_points.selectExpr("*", f"posexplode({buckets(at)}) AS (_class, _bucket)")
-            .join(placed, [*key, "_class", "_bucket"])
+            some_points.selectExpr("*", f"explode(sequence(0, {len(classes)})) AS _class")
+            .join(placed, [*key, "_class"])
+            # This becomes a join key, without being a column that every point has to carry.
+            .where(f"_bucket = {buckets(at)}[_class]")
             .where(f"{start} <= {at} AND ({end} IS NULL OR {at} <= {end})")
         )
 

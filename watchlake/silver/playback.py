@@ -48,9 +48,20 @@ def typed_logs(logs: DataFrame) -> DataFrame:
 
 
 def sessions(typed: DataFrame, users: DataFrame, content: DataFrame) -> DataFrame:
-    """One session per sound log and per user and content that have the log's source ids."""
-    return with_user_and_content(typed.where("NOT is_faulty"), users, content, "inner").selectExpr(
-        *SESSION_KEY, "device_type", "start_ts", "end_ts", "duration_seconds", "watched_pct"
+    """One session per sound log and per user and content that have the log's source ids.
+
+    The end passes the joins as its distance from start plus duration, which is mostly zero and so
+    takes next to no room in a shuffle.
+    """
+    due = "(unix_micros(start_ts) + nvl(try_cast(duration_seconds * 1000000 AS BIGINT), 0))"
+    logs = typed.where("NOT is_faulty").selectExpr("*", f"unix_micros(end_ts) - {due} AS overrun")
+    return with_user_and_content(logs, users, content, "inner").selectExpr(
+        *SESSION_KEY,
+        "device_type",
+        "start_ts",
+        f"timestamp_micros({due} + overrun) AS end_ts",
+        "duration_seconds",
+        "watched_pct",
     )
 
 
