@@ -17,6 +17,7 @@ from watchlake.plans.gold_load import load_gold
 from watchlake.plans.refresh import refresh_aggregate
 from watchlake.plans.silver_load import load_silver
 from watchlake.serving.queries import refresh_all_aggregates
+from watchlake.silver.queries import append_new_sessions
 from watchlake.sources.plain_files import save_plain
 from watchlake.sources.tables import PARTITION_UNIT_SETTING
 from watchlake.streaming.warehouse import without_repeats
@@ -135,3 +136,10 @@ def test_facts_are_stored_where_they_are_added_up(spark, awkward_dir, written, f
     load_gold(Model(spark, awkward_dir), Layer.scratch(spark, "gold"), [fact])
     (rows,) = written(fact)
     assert shuffled(rows, measure) == shuffled(rows, "count") == []
+
+
+def test_new_sessions_are_found_without_comparing_all_stored_ones(spark, awkward_dir, written):
+    append_new_sessions(spark, awkward_dir)
+    (added,) = written("streaming_sessions/v2")
+    assert not added.isEmpty()
+    assert not any("streaming_sessions" in file for file in added.inputFiles())

@@ -90,8 +90,10 @@ def append_new_users(spark: SparkSession, input_dir: str, cut: date = CUT) -> Da
 def append_new_sessions(spark: SparkSession, input_dir: str, cut: date = CUT) -> DataFrame:
     """Load sessions as of the cut and again with everything, late logs and contents included."""
     model, silver = Model(spark, input_dir), Layer.scratch(spark, "silver")
+    # With users and contents stored too, the second run knows which of them are new.
+    tables = ["users", "content", "streaming_sessions"]
     for seen in (model.arrived_before(cut, "raw_streaming_logs", "raw_catalog_data"), model):
-        loaded = load_silver(seen, silver, ["streaming_sessions"], keep_rejects=False)
+        loaded = load_silver(seen, silver, tables, keep_rejects=False)
     return loaded["streaming_sessions"].selectExpr(
         *SESSION_KEY,
         "start_ts",
