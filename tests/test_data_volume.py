@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from tests.support import frame, rows_of, settings
 from watchlake.bronze.ingest import ingest
 from watchlake.layers import Layer
+from watchlake.learning.queries import learn_content_recommendations
 from watchlake.model import Model
 from watchlake.operators.joins import naming_any
 from watchlake.operators.merge import missing_by_serial_id
@@ -143,3 +144,9 @@ def test_new_sessions_are_found_without_comparing_all_stored_ones(spark, awkward
     (added,) = written("streaming_sessions/v2")
     assert not added.isEmpty()
     assert not any("streaming_sessions" in file for file in added.inputFiles())
+
+
+def test_candidates_are_merged_and_ranked_in_one_shuffle(spark, awkward_dir, written):
+    learn_content_recommendations(spark, awkward_dir)
+    (rows,) = written("recommendations")
+    assert len(shuffled(rows, "score") + shuffled(rows, "max")) == 1

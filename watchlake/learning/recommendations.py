@@ -48,11 +48,15 @@ def recommend(
     played = materialize(_played(sessions, before), "played")
     shelves = materialize(_shelves(played, content_genres), "shelves")
     likings = materialize(_likings(played, shelves, count), "likings")
+    # Played contents come along without a score, so one shuffle merges, excludes and ranks.
     scored = (
         _candidates(likings, shelves)
+        .unionByName(played.select("user_key", "content_key"), allowMissingColumns=True)
+        .repartition("user_key")
         .groupBy("user_key", "content_key")
-        .agg(*exprs("max(score) AS score"))
-        .join(played, ["user_key", "content_key"], "left_anti")
+        .agg(*exprs("max(score) AS score", "bool_or(score IS NULL) AS is_played"))
+        .where("NOT is_played")
+        .drop("is_played")
     )
     return top_per_group(scored, "user_key", [F.desc("score"), F.asc("content_key")], count)
 
@@ -78,50 +82,52 @@ def _shelves(played: DataFrame, content_genres: DataFrame) -> DataFrame:
 
 
 def _likings(played: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
-    """Per user and shelf that they like, the liking and the places that hold their best."""
+    """Per user and shelf that they like, the liking and the places that hold their best.
+
+    The shelf of all contents supplies enough by itself, so nothing that scores below the last of
+    its places can be among the best. That is the user's `lowest`; shelves wholly below it go.
+    """
     (total,) = played.selectExpr("coalesce(sum(weight), 1)").first()
     extents = shelves.groupBy("shelf").agg(
         *exprs(
             "min(place) AS first_place",
             "max(place) AS end_of_shelf",
+            "max(popularity) AS highest",
             f"sum(popularity) / {total} AS share",
         )
     )
     per_shelf = (
         played.join(shelves, "content_key")
+        .repartition("user_key")
         .groupBy("user_key", "shelf")
         .agg(*exprs("count(*) AS played_here"))
     )
     per_user = played.groupBy("user_key").agg(*exprs("count(*) AS played_in_all"))
+
+    def last_place(played_there: str) -> str:
+        return f"least(first_place + {played_there} + {count - 1}, end_of_shelf) AS last_place"
+
+    floors = (
+        per_user.crossJoin(F.broadcast(extents.where(f"shelf = {_ALL}")))
+        .selectExpr(*per_user.columns, last_place("played_in_all"))
+        .join(shelves.selectExpr("place AS last_place", "popularity AS lowest"), "last_place")
+        .drop("last_place")
+    )
     prior = f"{LIKING_PRIOR}D"
     return (
-        lookup(lookup(per_shelf, extents, ["shelf"]), per_user, ["user_key"])
-        .selectExpr(
-            "user_key",
-            "shelf",
-            f"(played_here + {prior}) / (played_in_all * share + {prior}) AS liking",
-            "first_place",
-            f"least(first_place + played_here + {count - 1}, end_of_shelf) AS last_place",
-        )
-        .where("liking >= 1")
+        lookup(per_shelf.join(floors, "user_key"), extents, ["shelf"])
+        .selectExpr("*", f"(played_here + {prior}) / (played_in_all * share + {prior}) AS liking")
+        .where("liking >= 1 AND liking * highest >= lowest")
+        .selectExpr("user_key", "liking", "lowest", "first_place", last_place("played_here"))
     )
 
 
 def _candidates(likings: DataFrame, shelves: DataFrame) -> DataFrame:
-    """Scored contents from the liked places, less those below the user's floor.
-
-    The shelf of all contents supplies enough by itself, so nothing that scores below the last of
-    its places can be among the best.
-    """
-    floors = (
-        likings.where(f"shelf = {_ALL}")
-        .join(shelves.selectExpr("place AS last_place", "popularity AS lowest"), "last_place")
-        .select("user_key", "lowest")
-    )
+    """Scored contents from the liked places, less those below the user's `lowest`."""
     pages = shelves.groupBy(*exprs(f"place div {_PAGE} AS page")).agg(
         *exprs("collect_list(struct(place, content_key, popularity)) AS entries")
     )
-    wanted = likings.join(floors, "user_key").selectExpr(
+    wanted = likings.selectExpr(
         "*", f"explode(sequence(first_place div {_PAGE}, last_place div {_PAGE})) AS page"
     )
     return (
