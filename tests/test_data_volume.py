@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.support import frame, rows_of, settings
+from tests.support import frame, land, rows_of, settings
 from watchlake.bronze.ingest import ingest
 from watchlake.layers import Layer
 from watchlake.learning.queries import learn_content_recommendations
@@ -21,6 +21,7 @@ from watchlake.serving.queries import refresh_all_aggregates
 from watchlake.silver.queries import append_new_sessions
 from watchlake.sources.plain_files import save_plain
 from watchlake.sources.tables import PARTITION_UNIT_SETTING
+from watchlake.streaming.advertising import AttributionStream
 from watchlake.streaming.warehouse import without_repeats
 
 NO_SHORTCUTS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -150,3 +151,21 @@ def test_candidates_are_merged_and_ranked_in_one_shuffle(spark, awkward_dir, wri
     learn_content_recommendations(spark, awkward_dir)
     (rows,) = written("recommendations")
     assert len(shuffled(rows, "score") + shuffled(rows, "max")) == 1
+
+
+def test_a_late_log_meets_only_the_impressions_of_its_viewer(spark, tmp_path, written):
+    def seen(number: int) -> dict:
+        return {"user_id": f"u{number}", "content_id": "c"}
+
+    shown = {"ad_id": "a", "impression_time": "2024-05-02 00:30:00"}
+    impressions = [{"raw_impression_id": n, **shown, **seen(n)} for n in range(50)]
+    land(tmp_path / "landing", "raw_ad_impressions", impressions)
+    job = AttributionStream(spark, str(tmp_path / "stream"))
+    for n in range(2):
+        log = {"raw_log_id": n, "timestamp_inicio": "2024-05-01 23:00:00", **seen(n)}
+        land(tmp_path / "landing", "raw_streaming_logs", [log])
+        job.catch_up(str(tmp_path / "landing"))
+    links = dict(rows_of(job.result().select("raw_impression_id", "raw_log_id")))
+    assert links == {**dict.fromkeys(range(50)), 0: 0, 1: 1} and job.result().count() == 50
+    # One match is stored, after one impression has looked into its three buckets.
+    assert shuffled(written("/matches/")[-1], "raw_impression_id") == [1, 3]

@@ -8,6 +8,7 @@ from watchlake.functions.numbers import percent
 from watchlake.functions.times import instant
 from watchlake.operators.frames import compute_once, exprs
 from watchlake.operators.intervals import interval_join
+from watchlake.operators.sieve import day_slot, sift
 from watchlake.quality.checks import LONGEST_SESSION_SECONDS
 from watchlake.scratch import materialize, temporary_scratch
 from watchlake.silver.advertising import IMPRESSION_DAY, timed_impressions
@@ -15,6 +16,8 @@ from watchlake.silver.playback import SESSION_DAY
 from watchlake.sources.tables import Table, days_of
 from watchlake.streaming.runner import StreamJob, append_once, by_day, lacks
 
+_PAIR = ("user_id", "content_id")
+
 
 class HourlyCtrStream(StreamJob):
     """Adds each batch's impressions and clicks to the stored counts of their ad and hour."""
@@ -101,15 +104,28 @@ class AttributionStream(StreamJob):
         return matches.unionByName(self.unmatched.read(), allowMissingColumns=True)
 
     def _new_matches(self, days: list[str]) -> DataFrame:
+        """Late rows can reach most days, so old rows are sifted by the new ones before the join."""
         new_impressions = self.impressions.last_written()
+        new_playbacks = self.playbacks.last_written()
         earliest_start = f"impression_ts - INTERVAL {LONGEST_SESSION_SECONDS} SECONDS"
-        start_days = days_of(
-            new_impressions.selectExpr(f"explode(array({earliest_start}, impression_ts))")
-        )
-        old_impressions = self.impressions.written_up_to(self.impressions.version - 1, days)
-        return _covered(new_impressions, self.playbacks.read(start_days)).unionByName(
-            _covered(old_impressions, self.playbacks.last_written())
-        )
+        starts = _reach(new_impressions, earliest_start, "impression_ts")
+        covered = _reach(new_playbacks, "start_ts", "covered_until")
+        impressions = _within_reach(self.impressions, "impression_ts", covered, days)
+        playbacks = _within_reach(self.playbacks, "start_ts", starts, days_of(starts.select("at")))
+        return _covered(impressions, playbacks)
+
+
+def _reach(rows: DataFrame, first: str, last: str) -> DataFrame:
+    """Each row's user and content `at` two moments (SQL), which are less than a day apart."""
+    return rows.selectExpr(*_PAIR, f"explode(array({first}, {last})) AS at")
+
+
+def _within_reach(table: Table, moment: str, reach: DataFrame, days: list[str]) -> DataFrame:
+    """The latest batch, marked `new_<table>`, and old rows whose pair and day may be reached."""
+    slots = reach.selectExpr(day_slot("at", *_PAIR))
+    old, _ = sift(table.written_up_to(table.version - 1, days), day_slot(moment, *_PAIR), slots)
+    new = table.last_written().selectExpr("*", f"true AS new_{table.name}")
+    return new.unionByName(old.selectExpr("*", f"false AS new_{table.name}"))
 
 
 def _timed_playbacks(logs: DataFrame) -> DataFrame:
@@ -132,13 +148,13 @@ def _covered(impressions: DataFrame, playbacks: DataFrame) -> DataFrame:
     pairs = interval_join(
         impressions,
         playbacks,
-        ["user_id", "content_id"],
+        _PAIR,
         at="impression_ts",
         start="start_ts",
         end="covered_until",
         how="inner",
     )
-    return pairs.selectExpr(
+    return pairs.where("new_impressions OR new_playbacks").selectExpr(
         "raw_impression_id",
         "raw_log_id",
         "ad_id",
