@@ -11,6 +11,7 @@ from watchlake.bronze.ingest import ingest
 from watchlake.layers import Layer
 from watchlake.learning.queries import learn_content_recommendations
 from watchlake.model import Model
+from watchlake.operators.intervals import interval_join
 from watchlake.operators.joins import naming_any
 from watchlake.operators.merge import missing_by_serial_id
 from watchlake.operators.sieve import sift
@@ -169,3 +170,11 @@ def test_a_late_log_meets_only_the_impressions_of_its_viewer(spark, tmp_path, wr
     assert links == {**dict.fromkeys(range(50)), 0: 0, 1: 1} and job.result().count() == 50
     # One match is stored, after one impression has looked into its three buckets.
     assert shuffled(written("/matches/")[-1], "raw_impression_id") == [1, 3]
+
+
+def test_a_left_interval_join_shuffles_its_points_once(spark):
+    points = spark.range(100).selectExpr("id", "id % 7 AS key", "timestamp_seconds(id) AS at")
+    spans = points.where("id < 50").selectExpr("key", "at AS opens", "at AS closes")
+    joined = interval_join(points, spans, ["key"], at="at", start="opens", end="closes")
+    assert tuple(joined.selectExpr("count(*)", "count(opens)").first()) == (100, 50)
+    assert shuffled(joined, "packed") + shuffled(joined, "id") == [100]

@@ -56,14 +56,17 @@ def compute_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return fence(added, list(columns))
 
 
-def reusable(rows: DataFrame) -> DataFrame:
+def reusable(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The same rows behind a shuffle, which every branch of one plan then reads instead of them.
 
     Spark reuses a shuffle only between branches that need the same rows and columns from it. Packed
-    behind a generator, as in `fence`, they always do.
+    behind a generator, as in `fence`, they always do. The columns to shuffle `by` stay visible, so
+    that joining or grouping by them needs no other shuffle; a branch must `fence` them to filter.
     """
-    packed = rows.selectExpr("array(struct(*)) AS packed")
-    return packed.repartition("packed").selectExpr("inline(packed)")
+    others = ", ".join(name for name in rows.columns if name not in by) or "true"
+    packed = rows.selectExpr(*by, f"array(struct({others})) AS packed")
+    shuffled = packed.repartition(*(by or ["packed"]))
+    return shuffled.selectExpr(*by, "inline(packed)").select(rows.columns)
 
 
 @contextmanager

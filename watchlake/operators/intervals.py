@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from watchlake.operators.frames import reusable
+from watchlake.operators.frames import fence, reusable
 
 # Per class of interval, the seconds that its longest lasts and the width of its buckets in seconds.
 # Longer intervals, and those without an end, form a last class in which all time is one bucket.
@@ -57,6 +57,8 @@ def interval_join(
     if how == "inner":
         joined = matches(points)
     else:
-        points = reusable(points)
-        joined = points.join(matches(points.select(*key, at).distinct()), [*key, at], how)
+        place = [*key, at]
+        points = reusable(points, by=place)
+        found = matches(fence(points.select(place).distinct(), place))
+        joined = fence(points.join(found, place, how), place)
     return joined.select(*points.columns, *(name for name in intervals.columns if name not in key))
